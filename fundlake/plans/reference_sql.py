@@ -1,14 +1,403 @@
-"""DuckDB reference SQL for the jobs whose result SQL can state.
+"""DuckDB reference SQL for the jobs whose result plain SQL can state.
 
-Each constant is a complete query over the landed tables (registered as views
-under their table names). Tests run both engines on the same folder and
-compare. Shared cleaning steps are common table expressions defined once.
+Each entry of :data:`SQL` is a complete query over the landed tables
+(registered as views under their table names). The tests run the Spark job
+and its SQL twin on the same folder and compare results. Shared cleaning steps
+are common table expressions written once below and prefixed to each query.
 """
 
 from __future__ import annotations
 
-SQL: dict[str, str] = {}
+
+def _strip(x: str) -> str:
+    # Leading/trailing Unicode white space: ASCII spaces and controls, U+0085 and separators.
+    return rf"regexp_replace({x}, '^[\s\x{{0B}}\x{{85}}\p{{Z}}]+|[\s\x{{0B}}\x{{85}}\p{{Z}}]+$', '', 'g')"
+
+
+def _iso_date(x: str) -> str:
+    t = _strip(x)
+    return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END")
+
+
+def _month(x: str) -> str:
+    t = _strip(x)
+    return (f"strftime(CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}') "
+            f"THEN try_strptime({t} || '-01', '%Y-%m-%d') "
+            f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN try_strptime({t}, '%Y-%m-%d') END, '%Y-%m')")
+
+
+FUND_TEXT = ["fund_house", "scheme_name", "category", "sub_category", "plan", "benchmark", "fund_manager",
+             "risk_category", "sebi_category_code"]
+
+CTE_FUNDS = f"""
+fm_raw AS (
+  SELECT amfi_code, {', '.join(f'{_strip(c)} AS {c}' for c in FUND_TEXT)},
+         {_iso_date('launch_date')} AS launch_date, expense_ratio_pct, exit_load_pct, min_sip_amount,
+         min_lumpsum_amount, ingest_seq,
+         row_number() OVER (PARTITION BY amfi_code ORDER BY ingest_seq) AS rn
+  FROM fund_master WHERE amfi_code IS NOT NULL),
+funds AS (
+  SELECT amfi_code, fund_house, scheme_name, category, sub_category, plan, launch_date, benchmark,
+         expense_ratio_pct, exit_load_pct, min_sip_amount, min_lumpsum_amount, fund_manager, risk_category,
+         sebi_category_code
+  FROM fm_raw WHERE rn = 1)"""
+
+CTE_NAV = CTE_FUNDS + f""",
+nav_tagged AS (
+  SELECT amfi_code, {_iso_date('date')} AS date, nav, ingest_seq FROM nav_history
+  WHERE amfi_code IN (SELECT amfi_code FROM funds)),
+nav_first AS (
+  SELECT *, row_number() OVER (PARTITION BY amfi_code, date ORDER BY ingest_seq) AS rn
+  FROM nav_tagged WHERE date IS NOT NULL),
+nav AS (SELECT amfi_code, date, nav FROM nav_first WHERE rn = 1 AND nav > 0)"""
+
+CTE_BENCH = f"""
+bench_first AS (
+  SELECT {_iso_date('date')} AS date, {_strip('index_name')} AS index_name, close_value, ingest_seq
+  FROM benchmark_indices),
+bench_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date, index_name ORDER BY ingest_seq) AS rn
+  FROM bench_first WHERE date IS NOT NULL AND index_name IS NOT NULL),
+bench AS (SELECT date, index_name, close_value FROM bench_ranked WHERE rn = 1)"""
+
+CTE_RETURNS = CTE_NAV + """,
+returns AS (
+  SELECT date, amfi_code, nav, nav / lag(nav) OVER (PARTITION BY amfi_code ORDER BY date) - 1 AS daily_return
+  FROM nav)"""
+
+CTE_TX = CTE_FUNDS + f""",
+tx AS (
+  SELECT investor_id, {_iso_date('transaction_date')} AS transaction_date, amfi_code,
+         CASE WHEN upper({_strip('transaction_type')}) IN ('SIP', 'LUMPSUM', 'REDEMPTION')
+              THEN upper({_strip('transaction_type')}) ELSE 'SIP' END AS transaction_type,
+         amount_inr, state, city, city_tier, age_group, gender, annual_income_lakh, payment_mode,
+         CASE WHEN {_strip('kyc_status')} IN ('Verified', 'Pending') THEN {_strip('kyc_status')}
+              ELSE 'Pending' END AS kyc_status
+  FROM investor_transactions
+  WHERE amfi_code IN (SELECT amfi_code FROM funds) AND amount_inr > 0
+    AND {_iso_date('transaction_date')} IS NOT NULL)"""
+
+CTE_PERF = CTE_FUNDS + """,
+perf_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY ingest_seq) AS rn
+  FROM scheme_performance WHERE amfi_code IN (SELECT amfi_code FROM funds)),
+perf AS (
+  SELECT amfi_code, scheme_name, fund_house, category, plan, return_1yr_pct, return_3yr_pct, return_5yr_pct,
+         benchmark_3yr_pct, alpha, beta, sharpe_ratio, sortino_ratio, std_dev_ann_pct, max_drawdown_pct,
+         aum_crore, expense_ratio_pct, morningstar_rating, risk_grade,
+         CASE WHEN sharpe_ratio < 0 THEN 1 ELSE 0 END AS negative_sharpe_flag
+  FROM perf_ranked WHERE rn = 1)"""
+
+CTE_HOLDINGS = CTE_FUNDS + f""",
+holdings AS (
+  SELECT amfi_code, {_strip('stock_symbol')} AS stock_symbol, {_strip('stock_name')} AS stock_name,
+         {_strip('sector')} AS sector, weight_pct, market_value_cr, current_price_inr,
+         {_iso_date('portfolio_date')} AS portfolio_date
+  FROM portfolio_holdings
+  WHERE amfi_code IN (SELECT amfi_code FROM funds) AND {_strip('stock_symbol')} IS NOT NULL
+    AND {_iso_date('portfolio_date')} IS NOT NULL)"""
+
+
+def _monthly(table: str, cols: list[str], extra_key: str | None = None) -> str:
+    key = f", {_strip(extra_key)} AS {extra_key}" if extra_key else ""
+    part = f", {extra_key}" if extra_key else ""
+    nn = f" AND {extra_key} IS NOT NULL" if extra_key else ""
+    return f"""
+m_first AS (SELECT {_month('month')} AS month{key}, {', '.join(cols)}, ingest_seq FROM {table}),
+m_ranked AS (SELECT *, row_number() OVER (PARTITION BY month{part} ORDER BY ingest_seq) AS rn
+             FROM m_first WHERE month IS NOT NULL{nn})"""
+
+
+SIP_COLS = ["sip_inflow_crore", "active_sip_accounts_crore", "new_sip_accounts_lakh", "sip_aum_lakh_crore",
+            "yoy_growth_pct"]
+FOLIO_COLS = ["total_folios_crore", "equity_folios_crore", "debt_folios_crore", "hybrid_folios_crore",
+              "others_folios_crore"]
+
+D = "CAST(0.065 AS DOUBLE) / 252"
+
+CTE_STATS = CTE_RETURNS + ",\n" + CTE_BENCH + f""",
+idx AS (
+  SELECT date, close_value / lag(close_value) OVER (ORDER BY date) - 1 AS index_return FROM (
+    SELECT date, last_value(close_value IGNORE NULLS) OVER (ORDER BY date ROWS UNBOUNDED PRECEDING) AS close_value
+    FROM bench WHERE index_name = 'NIFTY100')),
+ends AS (SELECT amfi_code, max(date) AS end_date, arg_max(nav, date) AS end_nav, count(*) AS n_rows
+         FROM nav GROUP BY amfi_code),
+horizons AS (SELECT * FROM (VALUES (1), (3), (5)) AS h(years)),
+starts AS (
+  SELECT e.amfi_code, h.years, e.end_date, e.end_nav,
+         arg_min(n.date, abs(date_diff('day', CAST(e.end_date - to_years(h.years) AS DATE), n.date)) * 1000000
+                 + date_diff('day', DATE '1900-01-01', n.date)) AS start_date,
+         arg_min(n.nav, abs(date_diff('day', CAST(e.end_date - to_years(h.years) AS DATE), n.date)) * 1000000
+                 + date_diff('day', DATE '1900-01-01', n.date)) AS start_nav
+  FROM ends e CROSS JOIN horizons h JOIN nav n ON n.amfi_code = e.amfi_code
+  WHERE e.n_rows >= 2
+  GROUP BY e.amfi_code, h.years, e.end_date, e.end_nav),
+cagr AS (
+  SELECT amfi_code,
+    max(CASE WHEN years = 1 THEN c END) AS cagr_1y, max(CASE WHEN years = 3 THEN c END) AS cagr_3y,
+    max(CASE WHEN years = 5 THEN c END) AS cagr_5y
+  FROM (SELECT amfi_code, years,
+          CASE WHEN date_diff('day', start_date, end_date) / 365.25 > 0.1
+               THEN pow(end_nav / start_nav, 1.0 / (date_diff('day', start_date, end_date) / 365.25)) - 1 END AS c
+        FROM starts) GROUP BY amfi_code),
+mom AS (
+  SELECT amfi_code, count(daily_return) AS n, avg(daily_return) AS m, stddev_samp(daily_return) AS sd,
+         avg(daily_return - {D}) AS mex,
+         avg(CASE WHEN daily_return - {D} < 0 THEN pow(daily_return - {D}, 2) ELSE 0 END)
+           FILTER (WHERE daily_return IS NOT NULL) AS ds
+  FROM returns GROUP BY amfi_code),
+sharpe AS (
+  SELECT amfi_code, m * 252 AS annualized_return, sd * sqrt(252) AS annualized_volatility,
+         mex / CASE WHEN sd = 0 THEN 1e-6 ELSE sd END * sqrt(252) AS sharpe_ratio
+  FROM mom WHERE n >= 30),
+sortino AS (
+  SELECT amfi_code, sqrt(ds) * sqrt(252) AS downside_deviation,
+         CASE WHEN ds > 0 THEN (m * 252 - 0.065) / (sqrt(ds) * sqrt(252)) END AS sortino_ratio
+  FROM mom WHERE n >= 30),
+pairs AS (SELECT r.amfi_code, r.daily_return AS y, i.index_return AS x FROM returns r
+          JOIN idx i ON i.date = r.date WHERE r.daily_return IS NOT NULL AND i.index_return IS NOT NULL),
+reg AS (SELECT amfi_code, regr_count(y, x) AS k, regr_slope(y, x) AS slope, regr_intercept(y, x) AS icp,
+               var_pop(x) AS vx FROM pairs GROUP BY amfi_code),
+ab AS (
+  SELECT e.amfi_code, CASE WHEN k >= 30 AND vx > 0 THEN icp * 252 END AS alpha,
+         CASE WHEN k >= 30 AND vx > 0 THEN slope END AS beta
+  FROM ends e LEFT JOIN reg USING (amfi_code)),
+ddser AS (
+  SELECT amfi_code, date, nav, max(nav) OVER (PARTITION BY amfi_code ORDER BY date ROWS UNBOUNDED PRECEDING) AS pk
+  FROM nav),
+trough AS (
+  SELECT amfi_code, date AS trough_date, nav / CASE WHEN pk = 0 THEN 1e-6 ELSE pk END - 1 AS max_drawdown, pk,
+         row_number() OVER (PARTITION BY amfi_code ORDER BY nav / CASE WHEN pk = 0 THEN 1e-6 ELSE pk END - 1, date) AS rn
+  FROM ddser),
+dd AS (
+  SELECT t.amfi_code, t.max_drawdown, min(n.date) AS peak_date, t.trough_date
+  FROM trough t JOIN nav n ON n.amfi_code = t.amfi_code AND n.date <= t.trough_date AND n.nav = t.pk
+  WHERE t.rn = 1 AND t.amfi_code IN (SELECT amfi_code FROM ends WHERE n_rows >= 2)
+  GROUP BY t.amfi_code, t.max_drawdown, t.trough_date)"""
+
+CTE_SCORECARD = CTE_STATS + """,
+base AS (
+  SELECT f.amfi_code, f.scheme_name, f.fund_house, f.category, f.sub_category, f.expense_ratio_pct,
+         c.cagr_3y, s.sharpe_ratio, a.alpha, d.max_drawdown
+  FROM funds f LEFT JOIN cagr c USING (amfi_code) LEFT JOIN sharpe s USING (amfi_code)
+  LEFT JOIN ab a USING (amfi_code) LEFT JOIN dd d USING (amfi_code)),
+med AS (SELECT median(expense_ratio_pct) AS m_e, median(cagr_3y) AS m_c, median(sharpe_ratio) AS m_s,
+               median(alpha) AS m_a, median(max_drawdown) AS m_d FROM base),
+filled AS (
+  SELECT amfi_code, scheme_name, fund_house, category, sub_category,
+         coalesce(expense_ratio_pct, m_e) AS expense_ratio_pct, coalesce(cagr_3y, m_c) AS cagr_3y,
+         coalesce(sharpe_ratio, m_s) AS sharpe_ratio, coalesce(alpha, m_a) AS alpha,
+         coalesce(max_drawdown, m_d) AS max_drawdown
+  FROM base CROSS JOIN med),
+ranked AS (
+  SELECT *,
+    (rank() OVER (ORDER BY cagr_3y) + (count(*) OVER (PARTITION BY cagr_3y) - 1) / 2.0) / count(*) OVER () AS p_c,
+    (rank() OVER (ORDER BY sharpe_ratio) + (count(*) OVER (PARTITION BY sharpe_ratio) - 1) / 2.0) / count(*) OVER () AS p_s,
+    (rank() OVER (ORDER BY alpha) + (count(*) OVER (PARTITION BY alpha) - 1) / 2.0) / count(*) OVER () AS p_a,
+    (rank() OVER (ORDER BY expense_ratio_pct DESC) + (count(*) OVER (PARTITION BY expense_ratio_pct) - 1) / 2.0)
+      / count(*) OVER () AS p_e,
+    (rank() OVER (ORDER BY max_drawdown) + (count(*) OVER (PARTITION BY max_drawdown) - 1) / 2.0) / count(*) OVER () AS p_d
+  FROM filled),
+scored AS (
+  SELECT amfi_code, scheme_name, fund_house, category, sub_category, expense_ratio_pct, cagr_3y, sharpe_ratio,
+         alpha, max_drawdown,
+         CASE WHEN cagr_3y IS NULL OR sharpe_ratio IS NULL OR alpha IS NULL OR expense_ratio_pct IS NULL
+                   OR max_drawdown IS NULL THEN NULL
+              ELSE ((((CAST(0.30 AS DOUBLE) * p_c + CAST(0.25 AS DOUBLE) * p_s) + CAST(0.20 AS DOUBLE) * p_a)
+                     + CAST(0.15 AS DOUBLE) * p_e) + CAST(0.10 AS DOUBLE) * p_d) * 100 END AS composite_score
+  FROM ranked),
+scorecard AS (
+  SELECT *, CASE WHEN composite_score >= 90 THEN 'A+' WHEN composite_score >= 80 THEN 'A'
+                 WHEN composite_score >= 70 THEN 'B+' WHEN composite_score >= 60 THEN 'B' ELSE 'C' END AS grade
+  FROM scored)"""
+
+
+def _with(cte: str, body: str) -> str:
+    return "WITH " + cte.strip() + "\n" + body.strip()
+
+
+SQL: dict[str, str] = {
+    "clean_fund_master": _with(CTE_FUNDS, "SELECT * FROM funds"),
+    "clean_nav_history": _with(CTE_NAV, "SELECT * FROM nav"),
+    "nav_history_filled": _with(CTE_FUNDS + f""",
+nav_tagged AS (SELECT amfi_code, {_iso_date('date')} AS date, nav, ingest_seq FROM nav_history
+               WHERE amfi_code IN (SELECT amfi_code FROM funds)),
+nav_first AS (SELECT *, row_number() OVER (PARTITION BY amfi_code, date ORDER BY ingest_seq) AS rn
+              FROM nav_tagged WHERE date IS NOT NULL),
+kept AS (SELECT amfi_code, date, nav FROM nav_first WHERE rn = 1 AND (nav IS NULL OR nav > 0))""",
+        """SELECT amfi_code, date, last_value(nav IGNORE NULLS) OVER (PARTITION BY amfi_code ORDER BY date
+             ROWS UNBOUNDED PRECEDING) AS nav FROM kept"""),
+    "clean_aum": _with(f"""
+a_first AS (SELECT {_iso_date('date')} AS date, {_strip('fund_house')} AS fund_house, aum_lakh_crore, aum_crore,
+                   num_schemes, ingest_seq FROM aum_by_fund_house),
+a_ranked AS (SELECT *, row_number() OVER (PARTITION BY date, fund_house ORDER BY ingest_seq) AS rn
+             FROM a_first WHERE date IS NOT NULL AND fund_house IS NOT NULL)""",
+        "SELECT date, fund_house, aum_lakh_crore, aum_crore, num_schemes FROM a_ranked WHERE rn = 1"),
+    "clean_sip_inflows": _with(_monthly("monthly_sip_inflows", SIP_COLS),
+                               f"SELECT month, {', '.join(SIP_COLS)} FROM m_ranked WHERE rn = 1"),
+    "clean_category_inflows": _with(_monthly("category_inflows", ["net_inflow_crore"], "category"),
+                                    "SELECT month, category, net_inflow_crore FROM m_ranked WHERE rn = 1"),
+    "clean_folio_counts": _with(_monthly("industry_folio_count", FOLIO_COLS),
+                                f"SELECT month, {', '.join(FOLIO_COLS)} FROM m_ranked WHERE rn = 1"),
+    "clean_scheme_performance": _with(CTE_PERF, "SELECT * FROM perf"),
+    "clean_transactions": _with(CTE_TX, "SELECT * FROM tx"),
+    "clean_holdings": _with(CTE_HOLDINGS, "SELECT * FROM holdings"),
+    "clean_benchmarks": _with(CTE_BENCH, "SELECT * FROM bench"),
+    "daily_returns": _with(CTE_RETURNS, "SELECT * FROM returns"),
+    "fund_return_summary": _with(CTE_RETURNS, """
+SELECT amfi_code, count(daily_return) AS n, avg(daily_return) AS mean_return,
+       stddev_samp(daily_return) AS std_return, min(daily_return) AS min_return, max(daily_return) AS max_return
+FROM returns GROUP BY amfi_code"""),
+    "return_summary": _with(CTE_RETURNS, """
+SELECT count(daily_return) AS n, avg(daily_return) AS mean_return, stddev_samp(daily_return) AS std_return,
+       min(daily_return) AS min_return, max(daily_return) AS max_return FROM returns"""),
+    "return_box_stats": _with(CTE_RETURNS + """,
+x AS (SELECT daily_return AS x FROM returns WHERE daily_return IS NOT NULL),
+q AS (SELECT count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM x),
+w AS (SELECT min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS whisker_high FROM x CROSS JOIN q)""", """
+SELECT n, q1, median, q3, whisker_low, whisker_high,
+       (SELECT count(*) FROM x WHERE x < whisker_low) AS outliers_low,
+       (SELECT count(*) FROM x WHERE x > whisker_high) AS outliers_high
+FROM q CROSS JOIN w"""),
+    "check_first_return_null": _with(CTE_RETURNS, """
+SELECT amfi_code, min(date) AS first_date, bool_and(daily_return IS NULL) FILTER (WHERE rk = 1) AS first_return_null
+FROM (SELECT *, row_number() OVER (PARTITION BY amfi_code ORDER BY date) AS rk FROM returns) GROUP BY amfi_code"""),
+    "benchmark_returns": _with(CTE_BENCH, """
+SELECT index_name, date, close_value, lvl / lag(lvl) OVER (PARTITION BY index_name ORDER BY date) - 1 AS daily_return
+FROM (SELECT *, last_value(close_value IGNORE NULLS) OVER (PARTITION BY index_name ORDER BY date
+        ROWS UNBOUNDED PRECEDING) AS lvl FROM bench)"""),
+    "cagr_summary": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, f.fund_house, f.category, f.sub_category, c.cagr_1y, c.cagr_3y, c.cagr_5y
+FROM cagr c JOIN funds f USING (amfi_code)"""),
+    "sharpe_ratio": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, f.fund_house, f.sub_category, s.annualized_return, s.annualized_volatility,
+       s.sharpe_ratio FROM sharpe s JOIN funds f USING (amfi_code)"""),
+    "sortino_ratio": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, f.fund_house, s.downside_deviation, s.sortino_ratio
+FROM sortino s JOIN funds f USING (amfi_code)"""),
+    "alpha_beta": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, f.fund_house, a.alpha, a.beta FROM ab a JOIN funds f USING (amfi_code)"""),
+    "max_drawdown": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, f.fund_house, d.max_drawdown, d.peak_date, d.trough_date
+FROM dd d JOIN funds f USING (amfi_code)"""),
+    "fund_scorecard": _with(CTE_SCORECARD, "SELECT * FROM scorecard"),
+    "top_scorecard_funds": _with(CTE_SCORECARD, """
+SELECT CAST(row_number() OVER (ORDER BY composite_score DESC NULLS LAST, amfi_code) AS INTEGER) AS rank_no,
+       amfi_code, scheme_name, composite_score, grade
+FROM scorecard ORDER BY composite_score DESC NULLS LAST, amfi_code LIMIT 15"""),
+    "top_sharpe_funds": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, f.fund_house, f.sub_category, s.annualized_return, s.annualized_volatility,
+       s.sharpe_ratio FROM sharpe s JOIN funds f USING (amfi_code)
+ORDER BY s.sharpe_ratio DESC NULLS LAST, f.amfi_code LIMIT 5"""),
+    "worst_drawdowns": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, f.fund_house, d.max_drawdown, d.peak_date, d.trough_date
+FROM dd d JOIN funds f USING (amfi_code) ORDER BY d.max_drawdown NULLS LAST, f.amfi_code LIMIT 10"""),
+    "sharpe_vs_sortino": _with(CTE_STATS, """
+SELECT f.amfi_code, f.scheme_name, s.sharpe_ratio, o.sortino_ratio
+FROM sharpe s JOIN sortino o USING (amfi_code) JOIN funds f USING (amfi_code)
+ORDER BY o.sortino_ratio DESC NULLS LAST, f.amfi_code LIMIT 5"""),
+    "nav_series_endpoints": _with(CTE_NAV, """
+SELECT amfi_code, min(date) AS first_date, max(date) AS last_date, arg_max(nav, date) AS last_nav,
+       count(*) AS rows FROM nav GROUP BY amfi_code"""),
+    "nearest_nav_on_date": _with(CTE_NAV, """
+SELECT amfi_code, DATE '2024-12-31' AS target_date,
+       arg_min(date, abs(date_diff('day', DATE '2024-12-31', date)) * 1000000
+               + date_diff('day', DATE '1900-01-01', date)) AS nav_date,
+       arg_min(nav, abs(date_diff('day', DATE '2024-12-31', date)) * 1000000
+               + date_diff('day', DATE '1900-01-01', date)) AS nav,
+       CAST(date_diff('day', DATE '2024-12-31', arg_min(date, abs(date_diff('day', DATE '2024-12-31', date)) * 1000000
+               + date_diff('day', DATE '1900-01-01', date))) AS INTEGER) AS days_off
+FROM nav GROUP BY amfi_code"""),
+    "rebased_nav": _with(CTE_NAV, """
+SELECT amfi_code, date, nav / first_value(nav) OVER (PARTITION BY amfi_code ORDER BY date) * 100 AS rebased FROM nav"""),
+    "drawdown_series": _with(CTE_NAV + """,
+r AS (SELECT *, max(nav) OVER (PARTITION BY amfi_code ORDER BY date ROWS UNBOUNDED PRECEDING) AS running_peak
+      FROM nav)""", """
+SELECT r.amfi_code, r.date, r.nav, r.running_peak, r.nav / r.running_peak - 1 AS drawdown,
+       (SELECT min(n.date) FROM nav n WHERE n.amfi_code = r.amfi_code AND n.date <= r.date
+          AND n.nav = r.running_peak) AS peak_date
+FROM r"""),
+    "benchmark_wide_panel": _with(CTE_BENCH, """
+SELECT date,
+  max(close_value) FILTER (WHERE index_name = 'NIFTY50') AS NIFTY50,
+  max(close_value) FILTER (WHERE index_name = 'NIFTY100') AS NIFTY100,
+  max(close_value) FILTER (WHERE index_name = 'BROAD500') AS BROAD500,
+  max(close_value) FILTER (WHERE index_name = 'MIDSMALL400') AS MIDSMALL400,
+  max(close_value) FILTER (WHERE index_name = 'BONDCOMP') AS BONDCOMP,
+  max(close_value) FILTER (WHERE index_name = 'GILT10') AS GILT10,
+  max(close_value) FILTER (WHERE index_name = 'HYBRID6535') AS HYBRID6535
+FROM bench GROUP BY date"""),
+    "top_funds_by_aum": _with(CTE_PERF, """
+SELECT p.amfi_code, f.scheme_name, f.fund_house, p.aum_crore FROM perf p JOIN funds f USING (amfi_code)
+WHERE p.aum_crore IS NOT NULL ORDER BY p.aum_crore DESC, p.amfi_code LIMIT 5"""),
+    "top_funds_by_return": _with(CTE_PERF, """
+SELECT p.amfi_code, f.scheme_name, f.fund_house, p.return_3yr_pct, p.return_5yr_pct, p.morningstar_rating,
+       p.risk_grade FROM perf p JOIN funds f USING (amfi_code)
+WHERE p.return_3yr_pct IS NOT NULL ORDER BY p.return_3yr_pct DESC, p.amfi_code LIMIT 10"""),
+    "monthly_average_nav": _with(CTE_NAV, """
+SELECT n.amfi_code, f.scheme_name, CAST(year(n.date) AS INTEGER) AS year, CAST(month(n.date) AS INTEGER) AS month,
+       strftime(make_date(CAST(year(n.date) AS INTEGER), CAST(month(n.date) AS INTEGER), 1), '%B') AS month_name,
+       CAST(round(avg(CAST(n.nav AS DECIMAL(38,10))), 4) AS DOUBLE) AS avg_nav
+FROM nav n JOIN funds f USING (amfi_code) GROUP BY 1, 2, 3, 4, 5 ORDER BY 2 NULLS FIRST, 3, 4, 1"""),
+    "sip_yoy_trend": _with(_monthly("monthly_sip_inflows", SIP_COLS), """
+SELECT CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month_date, sip_inflow_crore,
+       active_sip_accounts_crore, sip_aum_lakh_crore, yoy_growth_pct
+FROM m_ranked WHERE rn = 1 ORDER BY month_date"""),
+    "transactions_by_state": _with(CTE_TX, """
+SELECT state, count(*) AS total_transactions, CAST(round(sum(CAST(amount_inr AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_amount_inr,
+       CAST(round(avg(CAST(amount_inr AS DECIMAL(38,10))), 2) AS DOUBLE) AS avg_amount_inr FROM tx GROUP BY state
+ORDER BY total_amount_inr DESC NULLS LAST, state NULLS FIRST"""),
+    "investment_by_age_group": _with(CTE_TX, """
+SELECT age_group, count(*) AS transaction_count, CAST(round(sum(CAST(amount_inr AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_amount_inr,
+       CAST(round(avg(CAST(amount_inr AS DECIMAL(38,10))), 2) AS DOUBLE) AS avg_amount_inr FROM tx GROUP BY age_group ORDER BY age_group NULLS FIRST"""),
+    "redemptions_by_city_tier": _with(CTE_TX, """
+SELECT city_tier, count(*) AS redemption_count, CAST(round(sum(CAST(amount_inr AS DECIMAL(38,10))), 2) AS DOUBLE) AS total_redemption_inr,
+       CAST(round(avg(CAST(amount_inr AS DECIMAL(38,10))), 2) AS DOUBLE) AS avg_redemption_inr FROM tx WHERE transaction_type = 'REDEMPTION'
+GROUP BY city_tier"""),
+    "low_cost_funds": _with(CTE_FUNDS, """
+SELECT amfi_code, scheme_name, fund_house, category, plan, expense_ratio_pct FROM funds
+WHERE expense_ratio_pct < 1.0 ORDER BY expense_ratio_pct, amfi_code"""),
+    "risk_distribution": _with(CTE_FUNDS, """
+SELECT risk_category, count(*) AS scheme_count, CAST(round(avg(CAST(expense_ratio_pct AS DECIMAL(38,10))), 3) AS DOUBLE) AS avg_expense_ratio_pct
+FROM funds WHERE risk_category IS NOT NULL GROUP BY risk_category ORDER BY scheme_count DESC, risk_category"""),
+    "fund_house_comparison": _with(CTE_PERF, """
+SELECT f.fund_house, count(DISTINCT f.amfi_code) AS total_schemes,
+       CAST(round(sum(CAST(p.aum_crore AS DECIMAL(38,10))), 2) AS DOUBLE) AS aggregated_schemes_aum_crore,
+       CAST(round(avg(CAST(p.return_3yr_pct AS DECIMAL(38,10))), 2) AS DOUBLE) AS avg_3yr_return_pct,
+       CAST(round(avg(CAST(p.expense_ratio_pct AS DECIMAL(38,10))), 3) AS DOUBLE) AS avg_expense_ratio_pct
+FROM funds f JOIN perf p USING (amfi_code) GROUP BY f.fund_house
+ORDER BY aggregated_schemes_aum_crore DESC NULLS LAST, f.fund_house NULLS FIRST"""),
+    "holdings_sector_exposure": _with(CTE_HOLDINGS, """
+SELECT amfi_code, portfolio_date, sector, count(*) AS positions, sum(weight_pct) AS weight_pct,
+       sum(market_value_cr) AS market_value_cr FROM holdings GROUP BY amfi_code, portfolio_date, sector"""),
+    "fund_net_flows": _with(CTE_TX, """
+SELECT amfi_code, strftime(transaction_date, '%Y-%m') AS month,
+       coalesce(sum(amount_inr) FILTER (WHERE transaction_type <> 'REDEMPTION'), 0) AS inflow,
+       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'REDEMPTION'), 0) AS outflow,
+       coalesce(sum(amount_inr) FILTER (WHERE transaction_type <> 'REDEMPTION'), 0)
+         - coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'REDEMPTION'), 0) AS net_flow,
+       count(*) AS transactions
+FROM tx GROUP BY 1, 2"""),
+    "distinct_investors_by_fund": _with(CTE_TX, """
+SELECT amfi_code, count(DISTINCT investor_id) AS investors, count(*) AS transactions FROM tx GROUP BY amfi_code"""),
+    "fund_orphans": """
+WITH valid AS (SELECT DISTINCT amfi_code FROM fund_master WHERE amfi_code IS NOT NULL),
+src AS (
+  SELECT 'nav_history' AS table_name, amfi_code FROM nav_history
+  UNION ALL SELECT 'investor_transactions', amfi_code FROM investor_transactions
+  UNION ALL SELECT 'scheme_performance', amfi_code FROM scheme_performance
+  UNION ALL SELECT 'portfolio_holdings', amfi_code FROM portfolio_holdings
+  UNION ALL SELECT 'nav_feed', amfi_code FROM nav_feed)
+SELECT table_name, amfi_code, count(*) AS orphan_rows FROM src
+WHERE amfi_code IS NULL OR amfi_code NOT IN (SELECT amfi_code FROM valid)
+GROUP BY table_name, amfi_code""",
+}
 
 
 def load_all() -> dict[str, str]:
+    """All reference queries by job name."""
     return dict(SQL)

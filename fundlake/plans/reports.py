@@ -15,6 +15,21 @@ from fundlake.functions.dates import month_start
 from fundlake.functions.numeric import round_half_away
 from fundlake.operators.relational import top_k
 
+#: Exact decimal type for report sums and means. A double's shortest decimal form
+#: converts exactly, so rounding a total or a mean never depends on the order in
+#: which partitions were added up.
+EXACT = "decimal(38,10)"
+
+
+def exact_sum(c: str, digits: int):
+    """Sum in exact decimal arithmetic, rounded half away from zero, as a double."""
+    return round_half_away(F.sum(F.col(c).cast(EXACT)), digits).cast("double")
+
+
+def exact_avg(c: str, digits: int):
+    """Mean in exact decimal arithmetic, rounded half away from zero, as a double."""
+    return round_half_away(F.avg(F.col(c).cast(EXACT)), digits).cast("double")
+
 
 def top_funds_by_aum(performance: DataFrame, funds: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` funds with the largest reported AUM (names from the fund master)."""
@@ -26,11 +41,11 @@ def top_funds_by_aum(performance: DataFrame, funds: DataFrame, k: int = 5) -> Da
 def monthly_average_nav(nav: DataFrame, funds: DataFrame) -> DataFrame:
     """Average NAV per fund and calendar month (4 decimals, halves away from zero)."""
     monthly = (nav.groupBy("amfi_code", F.year("date").alias("year"), F.month("date").alias("month"))
-               .agg(F.avg("nav").alias("avg_nav")))
+               .agg(exact_avg("nav", 4).alias("avg_nav")))
     return (monthly.join(funds.select("amfi_code", "scheme_name"), "amfi_code")
             .select("amfi_code", "scheme_name", "year", "month",
                     F.date_format(F.make_date("year", "month", F.lit(1)), "MMMM").alias("month_name"),
-                    round_half_away("avg_nav", 4).alias("avg_nav"))
+                    "avg_nav")
             .orderBy(F.col("scheme_name").asc_nulls_first(), "year", "month", "amfi_code"))
 
 
@@ -44,8 +59,8 @@ def sip_yoy_trend(sip: DataFrame) -> DataFrame:
 def _amount_summary(df: DataFrame, key: str, count_name: str, total_name: str, avg_name: str) -> DataFrame:
     return df.groupBy(key).agg(
         F.count(F.lit(1)).alias(count_name),
-        round_half_away(F.sum("amount_inr"), 2).alias(total_name),
-        round_half_away(F.avg("amount_inr"), 2).alias(avg_name))
+        exact_sum("amount_inr", 2).alias(total_name),
+        exact_avg("amount_inr", 2).alias(avg_name))
 
 
 def transactions_by_state(tx: DataFrame) -> DataFrame:
@@ -88,7 +103,7 @@ def risk_distribution(funds: DataFrame) -> DataFrame:
     return (funds.where(F.col("risk_category").isNotNull())
             .groupBy("risk_category")
             .agg(F.count(F.lit(1)).alias("scheme_count"),
-                 round_half_away(F.avg("expense_ratio_pct"), 3).alias("avg_expense_ratio_pct"))
+                 exact_avg("expense_ratio_pct", 3).alias("avg_expense_ratio_pct"))
             .orderBy(F.col("scheme_count").desc(), "risk_category"))
 
 
@@ -98,9 +113,9 @@ def fund_house_comparison(funds: DataFrame, performance: DataFrame) -> DataFrame
         performance.select("amfi_code", "aum_crore", "return_3yr_pct", "expense_ratio_pct"), "amfi_code")
     return (joined.groupBy("fund_house").agg(
         F.count_distinct("amfi_code").alias("total_schemes"),
-        round_half_away(F.sum("aum_crore"), 2).alias("aggregated_schemes_aum_crore"),
-        round_half_away(F.avg("return_3yr_pct"), 2).alias("avg_3yr_return_pct"),
-        round_half_away(F.avg("expense_ratio_pct"), 3).alias("avg_expense_ratio_pct"))
+        exact_sum("aum_crore", 2).alias("aggregated_schemes_aum_crore"),
+        exact_avg("return_3yr_pct", 2).alias("avg_3yr_return_pct"),
+        exact_avg("expense_ratio_pct", 3).alias("avg_expense_ratio_pct"))
         .orderBy(F.col("aggregated_schemes_aum_crore").desc_nulls_last(), F.col("fund_house").asc_nulls_first()))
 
 
