@@ -16,16 +16,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_iso_date(c: Column | str, fmt: str = ISO_DATE, shape: str = _ISO_DATE_SHAPE,
-                   strip: bool = True) -> Column:
+def parse_iso_date(c: Column | str, fmt: str = ISO_DATE, strip: bool = True) -> Column:
     """Text -> date when it is a valid calendar date in ``fmt``; otherwise NULL.
 
-    The shape check rejects layouts the lenient parser would otherwise accept
-    (five-digit years, single-digit months); the strict parser rejects impossible
-    days such as 2023-02-30.
+    The strict parser rejects impossible days (2023-02-30), short fields
+    (2024-1-05) and non-ASCII digits; requiring the exact text length of the
+    layout rejects extra leading or trailing characters such as five-digit years.
     """
     text = strip_text(_col(c)) if strip else _col(c)
-    return F.when(text.rlike(shape), F.try_to_date(text, fmt))
+    return F.when(F.length(text) == len(fmt), F.try_to_date(text, fmt))
 
 
 def to_month(c: Column | str) -> Column:

@@ -85,7 +85,10 @@ class FundData:
 
     @property
     def panel(self) -> DataFrame:
-        return self._get("panel", lambda: scorecard.comparison_panel(self.nav, self.bench, self.scorecard))
+        # Calendar x (top funds + two indices): a few thousand rows per year of
+        # history, read several times by the comparison and tracking error.
+        return self._get("panel", lambda: scorecard.comparison_panel(
+            self.nav, self.bench, self.scorecard).checkpoint(eager=True))
 
     @property
     def returns(self) -> DataFrame:

@@ -13,7 +13,7 @@ unique, so a key repeated many times never concentrates in one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,18 +31,45 @@ ORPHAN, BAD_KEY, DUPLICATE, NON_POSITIVE = "orphan", "bad_key", "duplicate", "no
 
 @dataclass
 class Cleaned:
-    """A cleaned dataset: all landed rows tagged with their fate."""
+    """A cleaned dataset.
+
+    ``pre`` holds every landed row tagged by the rules that precede
+    deduplication; ``keys`` is the dedup key (None when the dataset keeps
+    repeats); ``post`` applies the rules that follow deduplication.
+    """
 
     dataset: str
-    tagged: DataFrame
+    pre: DataFrame
     columns: list[str]
     rules: list[str]
+    keys: list[str] | None = None
+    post: Callable[[DataFrame], DataFrame] | None = None
     extra_metrics: dict[str, Column] = field(default_factory=dict)
 
+    def _post(self, df: DataFrame) -> DataFrame:
+        return self.post(df) if self.post is not None else df
+
+    @property
+    def tagged(self) -> DataFrame:
+        """Every landed row with ``_reject`` set to the first rule it fails (NULL when kept)."""
+        df = _dedup_step(self.pre, self.keys) if self.keys else self.pre
+        return self._post(df)
+
     @property
     def clean(self) -> DataFrame:
-        """The kept rows in the clean schema."""
-        return self.tagged.where(F.col(REJECT).isNull()).select(*self.columns)
+        """The kept rows in the clean schema.
+
+        Deduplication here is a filter on ``row_number() == 1`` per key, which
+        Spark plans with a map-side group limit: each input partition forwards at
+        most one row per key, so even a key repeated across a third of the table
+        reaches the shuffle as a handful of rows.
+        """
+        survivors = self.pre.where(F.col(REJECT).isNull())
+        if self.keys:
+            w = Window.partitionBy(*self.keys).orderBy("ingest_seq")
+            survivors = (survivors.withColumn("_rn", F.row_number().over(w))
+                         .where(F.col("_rn") == 1).drop("_rn"))
+        return self._post(survivors).where(F.col(REJECT).isNull()).select(*self.columns)
 
     def audit(self) -> DataFrame:
         """Rows (dataset, metric, value) from one aggregate over the tagged rows."""
@@ -104,9 +131,9 @@ def clean_fund_master(raw: DataFrame) -> Cleaned:
         parse_iso_date("launch_date").alias("launch_date"),
         "expense_ratio_pct", "exit_load_pct", "min_sip_amount", "min_lumpsum_amount", "ingest_seq")
     df = _tag(df, (BAD_KEY, F.col("amfi_code").isNull()))
-    df = _dedup_step(df, ["amfi_code"])
     extra = {"distinct_ids": F.count_distinct("amfi_code")}
-    return Cleaned("fund_master", df, FUND_MASTER_COLUMNS, [BAD_KEY, DUPLICATE], extra)
+    return Cleaned("fund_master", df, FUND_MASTER_COLUMNS, [BAD_KEY, DUPLICATE], ["amfi_code"],
+                   extra_metrics=extra)
 
 
 def clean_nav_history(raw: DataFrame, funds: DataFrame, fill_missing: bool = False) -> Cleaned:
@@ -119,11 +146,13 @@ def clean_nav_history(raw: DataFrame, funds: DataFrame, fill_missing: bool = Fal
     df = raw.select("amfi_code", parse_iso_date("date").alias("date"), "nav", "ingest_seq")
     df = _orphan_step(df, funds)
     df = _tag(df, (BAD_KEY, F.col("date").isNull()))
-    df = _dedup_step(df, ["amfi_code", "date"])
     bad_nav = (F.col("nav") <= 0) if fill_missing else (F.col("nav").isNull() | (F.col("nav") <= 0))
-    df = _tag(df, (NON_POSITIVE, bad_nav))
     extra = {"orphan_ids": _orphan_ids(), "filled": F.lit(0), "still_null": F.lit(0)}
-    if fill_missing:
+
+    def post(d: DataFrame) -> DataFrame:
+        d = _tag(d, (NON_POSITIVE, bad_nav))
+        if not fill_missing:
+            return d
         # Carry the last kept NAV forward within each fund. Removed rows sit in
         # their own one-row window partitions, so they neither feed the fill nor
         # pile up in one task.
@@ -131,13 +160,14 @@ def clean_nav_history(raw: DataFrame, funds: DataFrame, fill_missing: bool = Fal
         w = (Window.partitionBy("amfi_code", F.when(~kept, F.col("ingest_seq")))
              .orderBy("date", "ingest_seq").rowsBetween(Window.unboundedPreceding, Window.currentRow))
         carried = F.last(F.when(kept, F.col("nav")), ignorenulls=True).over(w)
-        df = df.withColumn("_filled_nav", F.when(kept, carried).otherwise(F.col("nav")))
-        was_null = kept & F.col("nav").isNull()
-        extra["filled"] = F.count_if(was_null & F.col("_filled_nav").isNotNull())
-        extra["still_null"] = F.count_if(was_null & F.col("_filled_nav").isNull())
-        df = df.withColumn("nav", F.col("_filled_nav")).drop("_filled_nav")
+        return (d.withColumn("_was_null", kept & F.col("nav").isNull())
+                .withColumn("nav", F.when(kept, carried).otherwise(F.col("nav"))))
+
+    if fill_missing:
+        extra["filled"] = F.count_if(F.col("_was_null") & F.col("nav").isNotNull())
+        extra["still_null"] = F.count_if(F.col("_was_null") & F.col("nav").isNull())
     return Cleaned("nav_history", df, ["amfi_code", "date", "nav"],
-                   [ORPHAN, BAD_KEY, DUPLICATE, NON_POSITIVE], extra)
+                   [ORPHAN, BAD_KEY, DUPLICATE, NON_POSITIVE], ["amfi_code", "date"], post, extra)
 
 
 def clean_aum(raw: DataFrame) -> Cleaned:
@@ -145,10 +175,9 @@ def clean_aum(raw: DataFrame) -> Cleaned:
     df = raw.select(parse_iso_date("date").alias("date"), strip_text("fund_house").alias("fund_house"),
                     "aum_lakh_crore", "aum_crore", "num_schemes", "ingest_seq")
     df = _tag(df, (BAD_KEY, F.col("date").isNull() | F.col("fund_house").isNull()))
-    df = _dedup_step(df, ["date", "fund_house"])
     return Cleaned("aum_by_fund_house", df,
                    ["date", "fund_house", "aum_lakh_crore", "aum_crore", "num_schemes"],
-                   [BAD_KEY, DUPLICATE])
+                   [BAD_KEY, DUPLICATE], ["date", "fund_house"])
 
 
 SIP_COLUMNS = ["month", "sip_inflow_crore", "active_sip_accounts_crore", "new_sip_accounts_lakh",
@@ -162,10 +191,10 @@ def clean_sip_inflows(raw: DataFrame) -> Cleaned:
     """
     df = raw.select(to_month("month").alias("month"), *SIP_COLUMNS[1:], "ingest_seq")
     df = _tag(df, (BAD_KEY, F.col("month").isNull()))
-    df = _dedup_step(df, ["month"])
     kept = F.col(REJECT).isNull()
     extra = {"null_growth": F.count_if(kept & F.col("yoy_growth_pct").isNull())}
-    return Cleaned("monthly_sip_inflows", df, SIP_COLUMNS, [BAD_KEY, DUPLICATE], extra)
+    return Cleaned("monthly_sip_inflows", df, SIP_COLUMNS, [BAD_KEY, DUPLICATE], ["month"],
+                   extra_metrics=extra)
 
 
 def clean_category_inflows(raw: DataFrame) -> Cleaned:
@@ -173,9 +202,8 @@ def clean_category_inflows(raw: DataFrame) -> Cleaned:
     df = raw.select(to_month("month").alias("month"), strip_text("category").alias("category"),
                     "net_inflow_crore", "ingest_seq")
     df = _tag(df, (BAD_KEY, F.col("month").isNull() | F.col("category").isNull()))
-    df = _dedup_step(df, ["month", "category"])
     return Cleaned("category_inflows", df, ["month", "category", "net_inflow_crore"],
-                   [BAD_KEY, DUPLICATE])
+                   [BAD_KEY, DUPLICATE], ["month", "category"])
 
 
 FOLIO_COLUMNS = ["month", "total_folios_crore", "equity_folios_crore", "debt_folios_crore",
@@ -186,8 +214,7 @@ def clean_folio_counts(raw: DataFrame) -> Cleaned:
     """Normalise the month, drop bad months, keep the first row per month."""
     df = raw.select(to_month("month").alias("month"), *FOLIO_COLUMNS[1:], "ingest_seq")
     df = _tag(df, (BAD_KEY, F.col("month").isNull()))
-    df = _dedup_step(df, ["month"])
-    return Cleaned("industry_folio_count", df, FOLIO_COLUMNS, [BAD_KEY, DUPLICATE])
+    return Cleaned("industry_folio_count", df, FOLIO_COLUMNS, [BAD_KEY, DUPLICATE], ["month"])
 
 
 PERFORMANCE_COLUMNS = ["amfi_code", "scheme_name", "fund_house", "category", "plan", "return_1yr_pct",
@@ -205,14 +232,14 @@ def clean_scheme_performance(raw: DataFrame, funds: DataFrame) -> Cleaned:
     """
     df = raw.withColumn("negative_sharpe_flag", flag_negative("sharpe_ratio"))
     df = _orphan_step(df, funds)
-    df = _dedup_step(df, ["amfi_code"])
     kept = F.col(REJECT).isNull()
     extra = {
         "orphan_ids": _orphan_ids(),
         "negative_sharpe": F.count_if(kept & (F.col("negative_sharpe_flag") == 1)),
         "expense_out_of_range": F.count_if(kept & out_of_range("expense_ratio_pct", 0.0, 5.0)),
     }
-    return Cleaned("scheme_performance", df, PERFORMANCE_COLUMNS, [ORPHAN, BAD_KEY, DUPLICATE], extra)
+    return Cleaned("scheme_performance", df, PERFORMANCE_COLUMNS, [ORPHAN, BAD_KEY, DUPLICATE], ["amfi_code"],
+                   extra_metrics=extra)
 
 
 TRANSACTION_COLUMNS = ["investor_id", "transaction_date", "amfi_code", "transaction_type", "amount_inr",
@@ -245,7 +272,8 @@ def clean_transactions(raw: DataFrame, funds: DataFrame) -> Cleaned:
         "kyc_coerced": F.count_if(F.col("_kyc_coerced")),
         "type_defaulted": F.count_if(F.col("_type_defaulted")),
     }
-    return Cleaned("investor_transactions", df, TRANSACTION_COLUMNS, [ORPHAN, BAD_KEY, NON_POSITIVE], extra)
+    return Cleaned("investor_transactions", df, TRANSACTION_COLUMNS, [ORPHAN, BAD_KEY, NON_POSITIVE],
+                   extra_metrics=extra)
 
 
 HOLDING_COLUMNS = ["amfi_code", "stock_symbol", "stock_name", "sector", "weight_pct", "market_value_cr",
@@ -261,7 +289,7 @@ def clean_holdings(raw: DataFrame, funds: DataFrame) -> Cleaned:
     df = _orphan_step(df, funds)
     df = _tag(df, (BAD_KEY, F.col("stock_symbol").isNull() | F.col("portfolio_date").isNull()))
     return Cleaned("portfolio_holdings", df, HOLDING_COLUMNS, [ORPHAN, BAD_KEY],
-                   {"orphan_ids": _orphan_ids()})
+                   extra_metrics={"orphan_ids": _orphan_ids()})
 
 
 def clean_benchmarks(raw: DataFrame) -> Cleaned:
@@ -272,8 +300,8 @@ def clean_benchmarks(raw: DataFrame) -> Cleaned:
     df = raw.select(parse_iso_date("date").alias("date"), strip_text("index_name").alias("index_name"),
                     "close_value", "ingest_seq")
     df = _tag(df, (BAD_KEY, F.col("date").isNull() | F.col("index_name").isNull()))
-    df = _dedup_step(df, ["date", "index_name"])
-    return Cleaned("benchmark_indices", df, ["date", "index_name", "close_value"], [BAD_KEY, DUPLICATE])
+    return Cleaned("benchmark_indices", df, ["date", "index_name", "close_value"], [BAD_KEY, DUPLICATE],
+                   ["date", "index_name"])
 
 
 CLEANERS = {

@@ -64,7 +64,12 @@ def return_histogram(x: DataFrame, bins: int = 100) -> DataFrame:
 
 
 def return_box_stats(x: DataFrame) -> DataFrame:
-    """Exact quartiles, 1.5 IQR whiskers and outlier counts."""
+    """Exact quartiles, 1.5 IQR whiskers and outlier counts.
+
+    The values are read several times (ordering, whiskers, outliers), so their
+    lineage is cut once with a checkpoint.
+    """
+    x = x.checkpoint(eager=True)
     q = exact_quantiles(x, "x", [0.25, 0.5, 0.75]).select(
         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = q.select("q1", "median", "q3",
@@ -117,6 +122,7 @@ def return_kde(x: DataFrame, points: int = 200) -> DataFrame:
 
 def return_qq(x: DataFrame) -> DataFrame:
     """Ordered returns against normal quantiles at Filliben plotting positions, with the LS line."""
+    x = x.checkpoint(eager=True)
     n = x.agg(F.count(F.lit(1)).alias("n"))
     ranked = global_positions(x.select("x", spread_hash(x).alias("_tie")), ["x", "_tie"], out="rank_no")
     nn = F.col("n").cast("double")

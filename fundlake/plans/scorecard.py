@@ -31,6 +31,15 @@ SCORECARD_COLUMNS = ["amfi_code", "scheme_name", "fund_house", "category", "sub_
                      "composite_score", "grade"]
 
 
+def composite_score(ranks: list[Column], weights=tuple(w for _, w in SCORE_WEIGHTS)) -> Column:
+    """Weighted sum of percentile ranks times 100, added left to right in double arithmetic."""
+    score: Column | None = None
+    for rank, w in zip(ranks, weights):
+        term = F.lit(w) * rank
+        score = term if score is None else score + term
+    return score * F.lit(100.0)
+
+
 def fund_scorecard(funds: DataFrame, cagr: DataFrame, sharpe: DataFrame, alpha: DataFrame,
                    drawdown: DataFrame) -> DataFrame:
     """Grade every fund from five percentile ranks after median imputation.
@@ -58,11 +67,7 @@ def fund_scorecard(funds: DataFrame, cagr: DataFrame, sharpe: DataFrame, alpha:
     ranked = ranked.crossJoin(F.broadcast(n_funds)).withColumn("_pct", F.col("_rank") / F.col("_n"))
     wide = ranked.groupBy("amfi_code").pivot("metric", metrics).agg(
         F.first("value").alias("v"), F.first("_pct").alias("p"))
-    score: Column | None = None
-    for m, w in SCORE_WEIGHTS:
-        term = F.lit(w) * F.col(f"{m}_p")
-        score = term if score is None else score + term
-    score = score * F.lit(100.0)
+    score = composite_score([F.col(f"{m}_p") for m, _ in SCORE_WEIGHTS])
     attrs = base.select("amfi_code", "scheme_name", "fund_house", "category", "sub_category")
     out = attrs.join(wide, "amfi_code", "left").select(
         "amfi_code", "scheme_name", "fund_house", "category", "sub_category",
