@@ -13,7 +13,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans import cleaning, distribution, metrics, quality, reports, scorecard, warehouse
-from fundlake.session import new_run_dir
+from fundlake.session import materialize, new_run_dir
 from fundlake.sources import feed
 from fundlake.sources.landed import CLEANED_DATASETS, Landed
 from fundlake.streaming.nav_feed import run_nav_feed_stream
@@ -22,10 +22,13 @@ from fundlake.streaming.nav_feed import run_nav_feed_stream
 class FundData:
     """Cleaned tables and per-fund statistics of one data folder, built lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, fill_missing: bool = False):
+    def __init__(self, spark: SparkSession, data_dir: str, fill_missing: bool = False, reuse: bool = False):
+        """``reuse`` materialises the clean fund master and NAV history once (with a
+        checkpoint) for jobs that read them several times."""
         self.spark = spark
         self.landed = Landed(spark, data_dir)
         self.fill_missing = fill_missing
+        self.reuse = reuse
         self._cache: dict[str, object] = {}
 
     def _get(self, name, build):
@@ -35,18 +38,31 @@ class FundData:
 
     @property
     def cleaned(self) -> cleaning.CleanSet:
-        return self._get("cleaned", lambda: cleaning.clean_all(self.landed, self.fill_missing))
+        def build():
+            ids = self.funds.select("amfi_code") if self.reuse else None
+            return cleaning.clean_all(self.landed, self.fill_missing, ids)
+        return self._get("cleaned", build)
 
     def clean(self, name: str) -> DataFrame:
+        if name == "fund_master":
+            return self.funds
+        if name == "nav_history":
+            return self.nav
         return self.cleaned[name].clean
 
     @property
     def funds(self) -> DataFrame:
-        return self.clean("fund_master")
+        def build():
+            master = cleaning.clean_fund_master(self.landed.fund_master).clean
+            return materialize(master, "clean_fund_master") if self.reuse else master
+        return self._get("funds", build)
 
     @property
     def nav(self) -> DataFrame:
-        return self.clean("nav_history")
+        def build():
+            nav = self.cleaned["nav_history"].clean
+            return materialize(nav, "clean_nav_history") if self.reuse else nav
+        return self._get("nav", build)
 
     @property
     def bench(self) -> DataFrame:
@@ -87,21 +103,21 @@ class FundData:
     def panel(self) -> DataFrame:
         # Calendar x (top funds + two indices): a few thousand rows per year of
         # history, read several times by the comparison and tracking error.
-        return self._get("panel", lambda: scorecard.comparison_panel(
-            self.nav, self.bench, self.scorecard).checkpoint(eager=True))
+        return self._get("panel", lambda: materialize(scorecard.comparison_panel(
+            self.nav, self.bench, self.scorecard), "comparison_panel"))
 
     @property
     def returns(self) -> DataFrame:
         return self._get("returns", lambda: metrics.daily_returns(self.nav))
 
     def materialize_statistics(self) -> None:
-        """Cut the lineage of the per-fund statistics (one row per fund) with a checkpoint.
+        """Cut the lineage of the per-fund statistics (one row per fund) by materialising them.
 
         Used by composite jobs that read the statistics many times.
         """
         if self._cache.get("stats_materialized"):
             return
-        self._cache["stats"] = self.stats.checkpoint(eager=True)
+        self._cache["stats"] = materialize(self.stats, "fund_statistics")
         self._cache["stats_materialized"] = True
         for key in ("cagr", "sharpe", "sortino", "alpha", "drawdown", "panel"):
             self._cache.pop(key, None)
@@ -154,7 +170,7 @@ def clean_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(FundData(spark, data_dir).cleaned)
+    return cleaning.cleaning_audit(FundData(spark, data_dir, reuse=True).cleaned)
 
 
 # --- metrics --------------------------------------------------------------------
@@ -188,11 +204,11 @@ def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).scorecard
+    return FundData(spark, data_dir, reuse=True).scorecard
 
 
 def sharpe_vs_sortino(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    fd = FundData(spark, data_dir)
+    fd = FundData(spark, data_dir, reuse=True)
     fd.materialize_statistics()
     both = fd.sharpe.select("amfi_code", "scheme_name", "sharpe_ratio").join(
         fd.sortino.select("amfi_code", "sortino_ratio"), "amfi_code")
@@ -208,7 +224,7 @@ def top_sharpe_funds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def top_cagr_by_horizon(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     from pyspark.sql import functions as F
     from fundlake.operators.relational import top_k_ranked
-    fd = FundData(spark, data_dir)
+    fd = FundData(spark, data_dir, reuse=True)
     fd.materialize_statistics()
     parts = []
     for label, col in (("1Y", "cagr_1y"), ("3Y", "cagr_3y"), ("5Y", "cagr_5y")):
@@ -226,7 +242,7 @@ def worst_drawdowns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 def top_alpha_beta_funds(spark: SparkSession, data_dir: str, k_alpha: int = 5, k_beta: int = 2) -> DataFrame:
     from pyspark.sql import functions as F
     from fundlake.operators.relational import top_k_ranked
-    fd = FundData(spark, data_dir)
+    fd = FundData(spark, data_dir, reuse=True)
     fd.materialize_statistics()
     both = fd.alpha.where(F.col("alpha").isNotNull() & F.col("beta").isNotNull())
     a = top_k_ranked(both, "alpha", k_alpha).select(F.lit("alpha").alias("ranking"), F.col("rank_no").cast("int"),
@@ -237,19 +253,19 @@ def top_alpha_beta_funds(spark: SparkSession, data_dir: str, k_alpha: int = 5, k
 
 
 def top_scorecard_funds(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    return scorecard.top_scorecard_funds(FundData(spark, data_dir).scorecard, k)
+    return scorecard.top_scorecard_funds(FundData(spark, data_dir, reuse=True).scorecard, k)
 
 
 def performance_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.performance_highlights(FundData(spark, data_dir).scorecard)
+    return scorecard.performance_highlights(FundData(spark, data_dir, reuse=True).scorecard)
 
 
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.benchmark_comparison(FundData(spark, data_dir).panel)
+    return scorecard.benchmark_comparison(FundData(spark, data_dir, reuse=True).panel)
 
 
 def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    fd = FundData(spark, data_dir)
+    fd = FundData(spark, data_dir, reuse=True)
     return scorecard.tracking_error(fd.panel, fd.funds)
 
 
@@ -266,8 +282,8 @@ def category_median_cagr_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def performance_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    fd = FundData(spark, data_dir)
-    card = fd.scorecard.checkpoint(eager=True)
+    fd = FundData(spark, data_dir, reuse=True)
+    card = materialize(fd.scorecard, "scorecard")
     return scorecard.performance_insights(
         fd.cagr, fd.sharpe, fd.sortino, fd.drawdown, fd.alpha, card,
         scorecard.category_median_cagr(fd.cagr), scorecard.tracking_error(fd.panel, fd.funds))
@@ -434,7 +450,7 @@ class Warehouse:
     """A warehouse written by one load, with its validation results."""
 
     def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
-        self.fd = FundData(spark, data_dir)
+        self.fd = FundData(spark, data_dir, reuse=True)
         self.location = location or new_run_dir(spark, "warehouse")
         self.clean = {name: self.fd.clean(name) for name in CLEANED_DATASETS}
         self.stored = warehouse.write_warehouse(spark, self.clean, self.location)
@@ -476,7 +492,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all ten datasets, write each clean table and the audit; return row counts."""
     from pyspark.sql import functions as F
-    fd = FundData(spark, data_dir)
+    fd = FundData(spark, data_dir, reuse=True)
     out = new_run_dir(spark, "clean")
     for name in CLEANED_DATASETS:
         clean = fd.clean(name)

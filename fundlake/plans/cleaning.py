@@ -324,14 +324,18 @@ class CleanSet:
     The cleaned fund master's ids feed every orphan check.
     """
 
-    def __init__(self, landed: Landed, fill_missing: bool = False):
+    def __init__(self, landed: Landed, fill_missing: bool = False, fund_ids: DataFrame | None = None):
         self.landed = landed
         self.fill_missing = fill_missing
+        self.fund_ids = fund_ids
         self._built: dict[str, Cleaned] = {}
 
     def __getitem__(self, name: str) -> Cleaned:
         if name not in self._built:
-            funds = None if name == "fund_master" else self["fund_master"].clean.select("amfi_code")
+            funds = None
+            if name != "fund_master":
+                funds = (self.fund_ids if self.fund_ids is not None
+                         else self["fund_master"].clean.select("amfi_code"))
             self._built[name] = CLEANERS[name](self.landed[name], funds, self.fill_missing)
         return self._built[name]
 
@@ -342,9 +346,13 @@ class CleanSet:
         return [(name, self[name]) for name in CLEANERS]
 
 
-def clean_all(landed: Landed, fill_missing: bool = False) -> CleanSet:
-    """All ten cleaners (built lazily, in dependency order)."""
-    return CleanSet(landed, fill_missing)
+def clean_all(landed: Landed, fill_missing: bool = False, fund_ids: DataFrame | None = None) -> CleanSet:
+    """All ten cleaners (built lazily, in dependency order).
+
+    ``fund_ids`` may supply the valid fund codes (for example a materialised
+    clean fund master); by default they come from cleaning the landed master.
+    """
+    return CleanSet(landed, fill_missing, fund_ids)
 
 
 def cleaning_audit(cleaned) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.normal import normal_inverse_cdf
 from fundlake.operators.order_stats import exact_quantiles, global_positions, spread_hash
+from fundlake.session import materialize
 
 #: Probabilities reported by the approximate quantile table.
 APPROX_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -69,7 +70,7 @@ def return_box_stats(x: DataFrame) -> DataFrame:
     The values are read several times (ordering, whiskers, outliers), so their
     lineage is cut once with a checkpoint.
     """
-    x = x.checkpoint(eager=True)
+    x = materialize(x, "pooled_returns")
     q = exact_quantiles(x, "x", [0.25, 0.5, 0.75]).select(
         F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     fences = q.select("q1", "median", "q3",
@@ -122,7 +123,7 @@ def return_kde(x: DataFrame, points: int = 200) -> DataFrame:
 
 def return_qq(x: DataFrame) -> DataFrame:
     """Ordered returns against normal quantiles at Filliben plotting positions, with the LS line."""
-    x = x.checkpoint(eager=True)
+    x = materialize(x, "pooled_returns")
     n = x.agg(F.count(F.lit(1)).alias("n"))
     ranked = global_positions(x.select("x", spread_hash(x).alias("_tie")), ["x", "_tie"], out="rank_no")
     nn = F.col("n").cast("double")

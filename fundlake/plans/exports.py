@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans import metrics, quality, scorecard
+from fundlake.session import materialize
 from fundlake.sources.landed import Landed
 from fundlake.sources.sinks import round_doubles, write_csv, write_table
 
@@ -27,7 +28,7 @@ def run_analytics(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     profile = quality.data_profile({name: landed[name] for name in
                                     ("fund_master", "nav_history", "scheme_performance", "benchmark_indices")})
     write_table(profile, f"{out}/data_profile")
-    fd = FundData(spark, data_dir)
+    fd = FundData(spark, data_dir, reuse=True)
     returns = fd.returns
     write_table(metrics.check_first_return_null(returns), f"{out}/check_first_return_null")
     write_csv(returns, f"{out}/daily_returns", RETURN_DIGITS)
@@ -35,7 +36,7 @@ def run_analytics(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     for name, table in (("cagr_summary", fd.cagr), ("sharpe_ratio", fd.sharpe), ("sortino_ratio", fd.sortino),
                         ("alpha_beta", fd.alpha), ("max_drawdown", fd.drawdown)):
         write_csv(table, f"{out}/{name}", EXPORT_DIGITS, single_file=True)
-    card = fd.scorecard.checkpoint(eager=True)
+    card = materialize(fd.scorecard, "scorecard")
     export = round_doubles(card, EXPORT_DIGITS, {"composite_score": SCORE_DIGITS})
     write_csv(export, f"{out}/fund_scorecard", single_file=True)
     insights = scorecard.performance_insights(

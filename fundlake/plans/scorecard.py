@@ -12,6 +12,7 @@ from fundlake.functions.dates import years_back
 from fundlake.operators.order_stats import exact_median, grouped_average_rank
 from fundlake.operators.relational import arg_extreme, top_k, top_k_ranked
 from fundlake.operators.timeseries import forward_fill, rebase
+from fundlake.session import materialize
 
 #: Scorecard weights, applied left to right in this order to the percentile ranks.
 SCORE_WEIGHTS = (("cagr_3y", 0.30), ("sharpe_ratio", 0.25), ("alpha", 0.20),
@@ -55,13 +56,13 @@ def fund_scorecard(funds: DataFrame, cagr: DataFrame, sharpe: DataFrame, alpha:
             .join(alpha.select("amfi_code", "alpha"), "amfi_code", "left")
             .join(drawdown.select("amfi_code", "max_drawdown"), "amfi_code", "left"))
     # One row per fund; read several times below, so cut its lineage once.
-    base = base.checkpoint(eager=True)
+    base = materialize(base, "scorecard_base")
     metrics = [m for m, _ in SCORE_WEIGHTS]
     long = base.select("amfi_code", *metrics).unpivot("amfi_code", metrics, "metric", "value")
     medians = exact_median(long, "value", ["metric"], out="_median")
     filled = (long.join(F.broadcast(medians), "metric", "left")
-              .withColumn("value", F.coalesce(F.col("value"), F.col("_median"))).drop("_median")
-              .checkpoint(eager=True))
+              .withColumn("value", F.coalesce(F.col("value"), F.col("_median"))).drop("_median"))
+    filled = materialize(filled, "scorecard_filled")
     ranked = grouped_average_rank(filled, "metric", "value", "_rank", DESCENDING_METRICS)
     n_funds = base.agg(F.count(F.lit(1)).cast("double").alias("_n"))
     ranked = ranked.crossJoin(F.broadcast(n_funds)).withColumn("_pct", F.col("_rank") / F.col("_n"))

@@ -71,3 +71,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The configured shuffle partition count (used to size range buckets)."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` once as Parquet under a fresh folder in the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but computes the plan only once
+    (an un-cached RDD checkpoint evaluates it twice), and the result reads back
+    in parallel with column statistics. The folder lives on the shared
+    checkpoint file system, so it survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -20,6 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.session import materialize
 from fundlake.sources.feed import classify_fetches, feed_entries, latest_series
 from fundlake.sources.landed import conform, struct_type
 
@@ -75,7 +76,7 @@ def read_rejects(spark: SparkSession, store: NavFeedStore) -> DataFrame | None:
 def upsert_batch(batch: DataFrame, batch_id: int, store: NavFeedStore) -> None:
     """Process one micro-batch: quarantine rejects, log fetches that beat the current series."""
     spark = batch.sparkSession
-    classified = classify_fetches(batch).checkpoint(eager=True)
+    classified = materialize(classify_fetches(batch), "nav_stream_batch")
     rejected = (classified.where(F.col("reason").isNotNull())
                 .select("fetch_id", "amfi_code", "fetched_at", "http_status", "attempts", "reason"))
     if not rejected.isEmpty():
