@@ -532,3 +532,17 @@ def refresh_nav_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_nav_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed feed file into a fresh store and return the maintained series."""
     return run_nav_feed_stream(spark, data_dir, new_run_dir(spark, "nav_stream"), file_pattern="nav_feed.parquet")
+
+
+# --- industry trends -----------------------------------------------------------------
+
+def aum_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.aum_market_share(FundData(spark, data_dir).clean("aum_by_fund_house"))
+
+
+def category_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_flow_trend(FundData(spark, data_dir).clean("category_inflows"))
+
+
+def folio_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.folio_mix(FundData(spark, data_dir).clean("industry_folio_count"))

@@ -397,6 +397,32 @@ WHERE amfi_code IS NULL OR amfi_code NOT IN (SELECT amfi_code FROM valid)
 GROUP BY table_name, amfi_code""",
 }
 
+SQL["aum_market_share"] = _with(f"""
+a_first AS (SELECT {_iso_date('date')} AS date, {_strip('fund_house')} AS fund_house, aum_crore, ingest_seq
+            FROM aum_by_fund_house),
+a_ranked AS (SELECT *, row_number() OVER (PARTITION BY date, fund_house ORDER BY ingest_seq) AS rn
+             FROM a_first WHERE date IS NOT NULL AND fund_house IS NOT NULL),
+aum AS (SELECT date, fund_house, aum_crore FROM a_ranked WHERE rn = 1)""", """
+SELECT date, fund_house, aum_crore, aum_crore / sum(aum_crore) OVER (PARTITION BY date) AS market_share,
+       CAST(CASE WHEN aum_crore IS NOT NULL THEN rank() OVER (PARTITION BY date ORDER BY aum_crore DESC NULLS LAST,
+            fund_house) END AS INTEGER) AS house_rank
+FROM aum""")
+
+SQL["category_flow_trend"] = _with(_monthly("category_inflows", ["net_inflow_crore"], "category") + """,
+c AS (SELECT month, category, net_inflow_crore,
+             CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m
+      FROM m_ranked WHERE rn = 1)""", """
+SELECT a.category, a.month, a.net_inflow_crore, sum(b.net_inflow_crore) AS trailing_net_inflow_crore,
+       count(b.net_inflow_crore) AS months_in_window
+FROM c a JOIN c b ON a.category = b.category AND b.m BETWEEN a.m - 11 AND a.m
+GROUP BY a.category, a.month, a.net_inflow_crore""")
+
+SQL["folio_mix"] = _with(_monthly("industry_folio_count", FOLIO_COLS), """
+SELECT CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month_date, total_folios_crore,
+       equity_folios_crore / total_folios_crore AS equity_share, debt_folios_crore / total_folios_crore AS debt_share,
+       hybrid_folios_crore / total_folios_crore AS hybrid_share, others_folios_crore / total_folios_crore AS others_share
+FROM m_ranked WHERE rn = 1 ORDER BY month_date""")
+
 
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""

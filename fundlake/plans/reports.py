@@ -154,3 +154,43 @@ def distinct_investors_by_fund_approx(tx: DataFrame, rsd: float = 0.01) -> DataF
     return tx.groupBy("amfi_code").agg(
         F.approx_count_distinct("investor_id", rsd).alias("investors_estimate"),
         F.count(F.lit(1)).alias("transactions"))
+
+
+def aum_market_share(aum: DataFrame) -> DataFrame:
+    """Each fund house's share of the industry AUM reported on the same date, with its rank.
+
+    Shares are fractions of the date's total aum_crore (houses with NULL AUM get
+    NULL share and no rank). Grouping is by report date, a low-cardinality key,
+    and the per-date window holds one row per house.
+    """
+    from pyspark.sql import Window
+    totals = aum.groupBy("date").agg(F.sum("aum_crore").alias("_total"))
+    w = Window.partitionBy("date").orderBy(F.col("aum_crore").desc(), F.col("fund_house"))
+    return (aum.join(totals, "date")
+            .select("date", "fund_house", "aum_crore",
+                    F.try_divide(F.col("aum_crore"), F.col("_total")).alias("market_share"),
+                    F.when(F.col("aum_crore").isNotNull(), F.rank().over(w)).cast("int").alias("house_rank")))
+
+
+def category_flow_trend(flows: DataFrame, months: int = 12) -> DataFrame:
+    """Net inflow per category and month with the trailing ``months``-month sum.
+
+    The trailing window covers calendar months (month index range), so a
+    missing month does not stretch it; NULL inflows are skipped in the sum.
+    """
+    from pyspark.sql import Window
+    month_index = F.year(month_start("month")) * 12 + F.month(month_start("month"))
+    w = Window.partitionBy("category").orderBy("_m").rangeBetween(-(months - 1), 0)
+    return (flows.withColumn("_m", month_index)
+            .select("category", "month", "net_inflow_crore",
+                    F.sum("net_inflow_crore").over(w).alias("trailing_net_inflow_crore"),
+                    F.count("net_inflow_crore").over(w).alias("months_in_window")))
+
+
+def folio_mix(folios: DataFrame) -> DataFrame:
+    """Share of equity, debt, hybrid and other folios in the month's total folios."""
+    parts = ["equity", "debt", "hybrid", "others"]
+    return folios.select(
+        month_start("month").alias("month_date"), "total_folios_crore",
+        *[F.try_divide(F.col(f"{p}_folios_crore"), F.col("total_folios_crore")).alias(f"{p}_share")
+          for p in parts]).orderBy("month_date")
