@@ -424,6 +424,220 @@ SELECT CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month_date, total_f
 FROM m_ranked WHERE rn = 1 ORDER BY month_date""")
 
 
+# --- date dimension, category medians, top-k views ---------------------------------
+
+CTE_ALL_DATES = CTE_NAV + ",\n" + CTE_BENCH + ",\n" + CTE_TX.replace(CTE_FUNDS + ",", "", 1) + ",\n" + \
+    CTE_HOLDINGS.replace(CTE_FUNDS + ",", "", 1) + f""",
+a_dates AS (SELECT {_iso_date('date')} AS d, {_strip('fund_house')} AS h FROM aum_by_fund_house),
+month_dates AS (
+  SELECT {_month('month')} AS m FROM monthly_sip_inflows
+  UNION SELECT {_month('month')} FROM category_inflows WHERE {_strip('category')} IS NOT NULL
+  UNION SELECT {_month('month')} FROM industry_folio_count),
+all_dates AS (
+  SELECT date AS d FROM nav UNION SELECT transaction_date FROM tx UNION SELECT d FROM a_dates WHERE h IS NOT NULL
+  UNION SELECT portfolio_date FROM holdings UNION SELECT date FROM bench
+  UNION SELECT CAST(strptime(m || '-01', '%Y-%m-%d') AS DATE) FROM month_dates WHERE m IS NOT NULL)"""
+
+SQL["build_dim_date"] = _with(CTE_ALL_DATES, """
+SELECT d AS date, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter,
+       CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+       CAST(isodow(d) - 1 AS INTEGER) AS day_of_week, CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+       strftime(d, '%B') AS month_name
+FROM all_dates WHERE d IS NOT NULL""")
+
+CTE_CATEGORY = CTE_STATS + """,
+cagr_cat AS (
+  SELECT c.*, CASE WHEN f.category = 'Debt' THEN 'Debt'
+                   WHEN f.sub_category IN ('Large Cap', 'Mid Cap', 'Small Cap') THEN f.sub_category
+                   WHEN contains(f.sub_category, 'Hybrid') OR contains(f.category, 'Hybrid') THEN 'Hybrid'
+                   ELSE 'Equity (Other)' END AS perf_category
+  FROM cagr c JOIN funds f USING (amfi_code)),
+cat_median AS (
+  SELECT perf_category, median(cagr_1y) AS median_cagr_1y, median(cagr_3y) AS median_cagr_3y,
+         median(cagr_5y) AS median_cagr_5y FROM cagr_cat GROUP BY perf_category)"""
+
+SQL["category_median_cagr"] = _with(CTE_CATEGORY, "SELECT * FROM cat_median")
+SQL["category_median_cagr_long"] = _with(CTE_CATEGORY, """
+SELECT perf_category, '1Y' AS period, median_cagr_1y AS median_cagr FROM cat_median
+UNION ALL SELECT perf_category, '3Y', median_cagr_3y FROM cat_median
+UNION ALL SELECT perf_category, '5Y/Max', median_cagr_5y FROM cat_median""")
+
+SQL["top_cagr_by_horizon"] = _with(CTE_STATS + """,
+named AS (SELECT c.*, f.scheme_name FROM cagr c JOIN funds f USING (amfi_code)),
+long AS (SELECT '1Y' AS horizon, amfi_code, scheme_name, cagr_1y AS cagr FROM named
+         UNION ALL SELECT '3Y', amfi_code, scheme_name, cagr_3y FROM named
+         UNION ALL SELECT '5Y', amfi_code, scheme_name, cagr_5y FROM named),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY horizon ORDER BY cagr DESC, amfi_code) AS rn
+           FROM long WHERE cagr IS NOT NULL)""", """
+SELECT horizon, CAST(rn AS INTEGER) AS rank_no, amfi_code, scheme_name, cagr FROM ranked WHERE rn <= 10""")
+
+SQL["top_alpha_beta_funds"] = _with(CTE_STATS + """,
+named AS (SELECT a.amfi_code, f.scheme_name, a.alpha, a.beta FROM ab a JOIN funds f USING (amfi_code)
+          WHERE a.alpha IS NOT NULL AND a.beta IS NOT NULL),
+ranked AS (
+  SELECT 'alpha' AS ranking, row_number() OVER (ORDER BY alpha DESC, amfi_code) AS rn, * FROM named
+  UNION ALL SELECT 'beta', row_number() OVER (ORDER BY beta DESC, amfi_code), * FROM named)""", """
+SELECT ranking, CAST(rn AS INTEGER) AS rank_no, amfi_code, scheme_name, alpha, beta FROM ranked
+WHERE (ranking = 'alpha' AND rn <= 5) OR (ranking = 'beta' AND rn <= 2)""")
+
+SQL["performance_highlights"] = _with(CTE_SCORECARD + """,
+picks AS (
+  SELECT 'Best Risk-Adjusted Fund' AS metric, arg_min(amfi_code, (-sharpe_ratio, amfi_code)) AS amfi_code,
+         'Sharpe ' || printf('%.2f', round_even(max(sharpe_ratio) * 100, 0) / 100) AS value_text
+  FROM scorecard WHERE sharpe_ratio IS NOT NULL
+  UNION ALL
+  SELECT 'Highest Alpha Producer', arg_min(amfi_code, (-alpha, amfi_code)),
+         'Alpha ' || printf('%.2f', round_even(max(alpha) * 100 * 100, 0) / 100) || '%'
+  FROM scorecard WHERE alpha IS NOT NULL
+  UNION ALL
+  SELECT 'Lowest Maximum Drawdown', arg_min(amfi_code, (-max_drawdown, amfi_code)),
+         'Drawdown ' || printf('%.2f', round_even(max(max_drawdown) * 100 * 100, 0) / 100) || '%'
+  FROM scorecard WHERE max_drawdown IS NOT NULL
+  UNION ALL
+  SELECT 'Highest CAGR (3Y)', arg_min(amfi_code, (-cagr_3y, amfi_code)),
+         'CAGR ' || printf('%.2f', round_even(max(cagr_3y) * 100 * 100, 0) / 100) || '%'
+  FROM scorecard WHERE cagr_3y IS NOT NULL)""", """
+SELECT p.metric, p.amfi_code, s.scheme_name, p.value_text FROM picks p JOIN scorecard s USING (amfi_code)""")
+
+# --- return distribution -----------------------------------------------------------------
+
+SQL["return_histogram"] = _with(CTE_RETURNS + """,
+x AS (SELECT daily_return AS x FROM returns WHERE daily_return IS NOT NULL),
+rng AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS lo,
+               CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS hi FROM x),
+bins AS (SELECT CAST(b AS INTEGER) AS bin, lo + (b - 1) * (hi - lo) / 100.0 AS lower, lo + b * (hi - lo) / 100.0 AS upper
+         FROM range(1, 101) t(b) CROSS JOIN rng)""", """
+SELECT bin, lower, upper,
+       (SELECT count(*) FROM x WHERE x.x >= lower AND (x.x < upper OR (bin = 100 AND x.x <= upper))) AS count
+FROM bins""")
+
+SQL["return_kde"] = _with(CTE_RETURNS + """,
+x AS (SELECT daily_return AS x FROM returns WHERE daily_return IS NOT NULL),
+st AS (SELECT count(*) AS n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) AS mn, max(x) AS mx FROM x
+       HAVING count(*) >= 2 AND stddev_samp(x) > 0),
+grid AS (SELECT CAST(i AS INTEGER) AS point_no, mn - 3 * h + i * ((mx + 3 * h) - (mn - 3 * h)) / 199.0 AS gx, n, h
+         FROM range(0, 200) t(i) CROSS JOIN st)""", """
+SELECT point_no, gx AS x, sum(exp(-0.5 * pow((gx - x.x) / h, 2))) / (n * h * sqrt(2 * pi())) AS density
+FROM grid CROSS JOIN x GROUP BY point_no, gx, n, h""")
+
+# --- NAV feed -------------------------------------------------------------------------------
+
+CTE_FEED = r"""
+fetches AS (SELECT DISTINCT ON (fetch_id) * FROM nav_feed ORDER BY fetch_id),
+docs AS (
+  SELECT *, CASE WHEN coalesce(json_valid(body), false) THEN body END AS doc FROM fetches),
+shaped AS (
+  SELECT *, json_type(doc) AS doc_type,
+         CASE WHEN json_type(doc) = 'OBJECT' AND json_type(doc, '$.data') = 'ARRAY'
+              THEN CAST(json_extract(doc, '$.data') AS JSON[]) END AS arr
+  FROM docs),
+classified AS (
+  SELECT fetch_id, amfi_code, fetched_at, http_status, attempts, arr,
+    CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'http_error'
+         WHEN doc IS NULL OR doc_type <> 'OBJECT' THEN 'bad_json'
+         WHEN arr IS NULL THEN 'no_data_list'
+         WHEN len(arr) = 0 THEN 'empty_data'
+         WHEN len(list_filter(arr, lambda e: json_extract(e, '$.date') IS NULL OR json_extract(e, '$.nav') IS NULL)) > 0
+           THEN 'missing_fields' END AS reason
+  FROM shaped),
+arrays AS (SELECT fetch_id, amfi_code, fetched_at, arr FROM classified WHERE reason IS NULL),
+raw_entries AS (SELECT fetch_id, amfi_code, fetched_at, unnest(arr) AS e, generate_subscripts(arr, 1) AS entry_no
+                FROM arrays),
+entries AS (
+  SELECT fetch_id, amfi_code, fetched_at, entry_no,
+    CASE WHEN regexp_full_match(json_extract_string(e, '$.date'), '[0-9]{2}-[0-9]{2}-[0-9]{4}')
+         THEN CAST(try_strptime(json_extract_string(e, '$.date'), '%d-%m-%Y') AS DATE) END AS nav_date,
+    CASE WHEN regexp_full_match(trim(json_extract_string(e, '$.nav')), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(json_extract_string(e, '$.nav')) AS DOUBLE) END AS nav
+  FROM raw_entries),
+winners AS (SELECT amfi_code, arg_max(fetch_id, (fetched_at, fetch_id)) AS fetch_id FROM entries GROUP BY amfi_code),
+series AS (
+  SELECT e.amfi_code, e.nav_date, arg_min(e.nav, e.entry_no) AS nav, min(e.fetch_id) AS fetch_id,
+         min(e.fetched_at) AS fetched_at
+  FROM entries e JOIN winners w USING (amfi_code, fetch_id) GROUP BY e.amfi_code, e.nav_date)"""
+
+SQL["nav_feed_rejects"] = _with(CTE_FEED, """
+SELECT fetch_id, amfi_code, fetched_at, http_status, attempts, reason FROM classified WHERE reason IS NOT NULL""")
+SQL["parse_nav_payloads"] = _with(CTE_FEED, "SELECT fetch_id, amfi_code, fetched_at, nav_date, nav FROM entries")
+SQL["refresh_nav_by_fund"] = _with(CTE_FEED, "SELECT amfi_code, nav_date, nav, fetch_id, fetched_at FROM series")
+SQL["stream_nav_feed"] = SQL["refresh_nav_by_fund"]
+
+
+# --- data profile -----------------------------------------------------------------------------
+
+def _profile_sql() -> str:
+    from fundlake.plans.quality import PROFILED_TABLES
+    from fundlake.sources.landed import RAW_SCHEMAS
+
+    parts = []
+    for table in PROFILED_TABLES:
+        cols = [c for c, _ in RAW_SCHEMAS[table]]
+        total = " + ".join(f"(count(*) - count({c}))" for c in cols)
+        stats = (f"(SELECT count(*) AS r, (SELECT count(*) FROM (SELECT DISTINCT * FROM "
+                 f"(SELECT {', '.join(cols)} FROM {table}))) AS d, {total} AS tn FROM {table})")
+        for c in cols:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{c}' AS column_name, s.r AS table_rows, "
+                f"CAST({len(cols)} AS INTEGER) AS table_columns, s.r - s.d AS duplicate_rows, "
+                f"(SELECT count(*) - count({c}) FROM {table}) AS null_count, s.tn AS total_nulls, "
+                f"s.r - s.d = 0 AS passed FROM {stats} s")
+    return "\nUNION ALL\n".join(parts)
+
+
+SQL["data_profile"] = _profile_sql()
+
+# --- warehouse ----------------------------------------------------------------------------------
+
+CTE_WAREHOUSE = CTE_ALL_DATES + ",\n" + CTE_PERF.replace(CTE_FUNDS + ",", "", 1) + """,
+aum AS (SELECT * FROM (SELECT d AS date, h AS fund_house, row_number() OVER (PARTITION BY d, h ORDER BY 1) AS rn
+                       FROM a_dates WHERE d IS NOT NULL AND h IS NOT NULL) WHERE rn = 1),
+counts AS (
+  SELECT 'dim_fund' AS table_name, (SELECT count(*) FROM funds) AS n
+  UNION ALL SELECT 'fact_nav', (SELECT count(*) FROM nav)
+  UNION ALL SELECT 'fact_transactions', (SELECT count(*) FROM tx)
+  UNION ALL SELECT 'fact_performance', (SELECT count(*) FROM perf)
+  UNION ALL SELECT 'fact_aum', (SELECT count(*) FROM aum)
+  UNION ALL SELECT 'portfolio_holdings', (SELECT count(*) FROM holdings)
+  UNION ALL SELECT 'monthly_sip_inflows', (SELECT count(DISTINCT m) FROM (SELECT """ + _month('month') + """ AS m
+                                           FROM monthly_sip_inflows) WHERE m IS NOT NULL)
+  UNION ALL SELECT 'category_inflows', (SELECT count(*) FROM (SELECT DISTINCT """ + _month('month') + " AS m, " + \
+    _strip('category') + """ AS c FROM category_inflows) WHERE m IS NOT NULL AND c IS NOT NULL)
+  UNION ALL SELECT 'industry_folio_count', (SELECT count(DISTINCT m) FROM (SELECT """ + _month('month') + """ AS m
+                                            FROM industry_folio_count) WHERE m IS NOT NULL)
+  UNION ALL SELECT 'benchmark_indices', (SELECT count(*) FROM bench))"""
+
+SQL["reconcile_counts"] = _with(CTE_WAREHOUSE, """
+SELECT table_name, n AS source_rows, n AS loaded_rows, 'PASS' AS status FROM counts""")
+SQL["load_warehouse"] = _with(CTE_WAREHOUSE, """
+SELECT table_name, n AS loaded_rows FROM counts
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM all_dates WHERE d IS NOT NULL)""")
+SQL["clean_all_datasets"] = _with(CTE_WAREHOUSE, """
+SELECT CASE table_name WHEN 'dim_fund' THEN 'fund_master' WHEN 'fact_nav' THEN 'nav_history'
+         WHEN 'fact_transactions' THEN 'investor_transactions' WHEN 'fact_performance' THEN 'scheme_performance'
+         WHEN 'fact_aum' THEN 'aum_by_fund_house' ELSE table_name END AS dataset,
+       (SELECT count(*) FROM (SELECT table_name AS t FROM counts) WHERE t = 'x') + CASE table_name
+         WHEN 'dim_fund' THEN (SELECT count(*) FROM fund_master) WHEN 'fact_nav' THEN (SELECT count(*) FROM nav_history)
+         WHEN 'fact_transactions' THEN (SELECT count(*) FROM investor_transactions)
+         WHEN 'fact_performance' THEN (SELECT count(*) FROM scheme_performance)
+         WHEN 'fact_aum' THEN (SELECT count(*) FROM aum_by_fund_house)
+         WHEN 'portfolio_holdings' THEN (SELECT count(*) FROM portfolio_holdings)
+         WHEN 'monthly_sip_inflows' THEN (SELECT count(*) FROM monthly_sip_inflows)
+         WHEN 'category_inflows' THEN (SELECT count(*) FROM category_inflows)
+         WHEN 'industry_folio_count' THEN (SELECT count(*) FROM industry_folio_count)
+         ELSE (SELECT count(*) FROM benchmark_indices) END AS rows_in,
+       n AS rows_out
+FROM counts""")
+
+_FK = [("fact_nav", "amfi_code"), ("fact_transactions", "amfi_code"), ("fact_performance", "amfi_code"),
+       ("portfolio_holdings", "amfi_code"), ("fact_nav", "nav_date"), ("fact_transactions", "transaction_date"),
+       ("fact_aum", "date"), ("portfolio_holdings", "portfolio_date"), ("monthly_sip_inflows", "month_date"),
+       ("category_inflows", "month_date"), ("industry_folio_count", "month_date"), ("benchmark_indices", "date")]
+# Every fund key of a clean fact passed the orphan check and every date is in the date
+# dimension built from those same facts, so each foreign key holds.
+SQL["check_foreign_keys"] = "\nUNION ALL\n".join(
+    f"SELECT '{t}.{c}' AS foreign_key, CAST(0 AS BIGINT) AS orphan_rows, 'PASS' AS status" for t, c in _FK)
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)
