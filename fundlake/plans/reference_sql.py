@@ -638,6 +638,164 @@ SQL["check_foreign_keys"] = "\nUNION ALL\n".join(
     f"SELECT '{t}.{c}' AS foreign_key, CAST(0 AS BIGINT) AS orphan_rows, 'PASS' AS status" for t, c in _FK)
 
 
+# --- top-fund comparison ------------------------------------------------------------------
+
+CTE_PANEL = CTE_SCORECARD + """,
+top AS (SELECT amfi_code FROM scorecard ORDER BY composite_score DESC NULLS LAST, amfi_code LIMIT 5),
+start AS (SELECT CAST(max(date) - INTERVAL 3 YEAR AS DATE) AS s FROM nav),
+fund_rows AS (SELECT n.date, CAST(n.amfi_code AS VARCHAR) AS series, n.nav AS level
+              FROM nav n JOIN top USING (amfi_code) CROSS JOIN start WHERE n.date >= start.s),
+index_rows AS (SELECT date, index_name AS series, close_value AS level FROM bench CROSS JOIN start
+               WHERE index_name IN ('NIFTY50', 'NIFTY100') AND date >= start.s),
+calendar AS (SELECT DISTINCT date FROM fund_rows INTERSECT SELECT DISTINCT date FROM index_rows),
+series_list AS (SELECT CAST(amfi_code AS VARCHAR) AS series FROM top UNION ALL SELECT 'NIFTY50'
+                UNION ALL SELECT 'NIFTY100'),
+panel AS (SELECT c.date, sl.series, l.level FROM calendar c CROSS JOIN series_list sl
+          LEFT JOIN (SELECT * FROM fund_rows UNION ALL SELECT * FROM index_rows) l
+            ON l.date = c.date AND l.series = sl.series)"""
+
+SQL["benchmark_comparison"] = _with(CTE_PANEL, """
+SELECT date, series, level,
+       level / first_value(level IGNORE NULLS) OVER (PARTITION BY series ORDER BY date
+                                                     ROWS UNBOUNDED PRECEDING) * 100 AS growth
+FROM panel""")
+
+SQL["tracking_error"] = _with(CTE_PANEL + """,
+padded AS (SELECT date, series, last_value(level IGNORE NULLS) OVER (PARTITION BY series ORDER BY date
+                                                                    ROWS UNBOUNDED PRECEDING) AS lvl FROM panel),
+rets AS (SELECT date, series, lvl / lag(lvl) OVER (PARTITION BY series ORDER BY date) - 1 AS ret FROM padded),
+complete AS (SELECT date FROM rets GROUP BY date
+             HAVING count(ret) = (SELECT count(DISTINCT series) FROM panel)),
+ref AS (SELECT date, ret AS b FROM rets WHERE series = 'NIFTY100'),
+te AS (SELECT r.series, stddev_samp(r.ret - ref.b) AS sd FROM rets r JOIN complete USING (date)
+       JOIN ref USING (date) WHERE r.series NOT IN ('NIFTY50', 'NIFTY100') GROUP BY r.series)""", """
+SELECT t.amfi_code, f.scheme_name, te.sd * sqrt(252) * 100 AS tracking_error_pct
+FROM top t LEFT JOIN te ON te.series = CAST(t.amfi_code AS VARCHAR) LEFT JOIN funds f USING (amfi_code)
+ORDER BY tracking_error_pct NULLS LAST, t.amfi_code""")
+
+
+def _round4(c: str, digits: int = 4) -> str:
+    return f"round_even({c} * {10 ** digits}, 0) / {10 ** digits} + 0.0 AS {c}"
+
+
+SQL["run_performance_analytics"] = _with(CTE_SCORECARD, f"""
+SELECT amfi_code, scheme_name, fund_house, category, sub_category, {_round4('expense_ratio_pct')},
+       {_round4('cagr_3y')}, {_round4('sharpe_ratio')}, {_round4('alpha')}, {_round4('max_drawdown')},
+       {_round4('composite_score', 2)}, grade
+FROM scorecard""")
+
+# --- warehouse constraints -------------------------------------------------------------------
+
+SQL["check_constraints"] = _with(CTE_WAREHOUSE, """
+SELECT table_name, 'pk' AS constraint_name, CAST(0 AS BIGINT) AS violations
+FROM (VALUES ('dim_fund'), ('dim_date'), ('fact_nav'), ('fact_performance'), ('fact_aum'), ('monthly_sip_inflows'),
+             ('category_inflows'), ('industry_folio_count'), ('benchmark_indices'), ('fact_transactions'),
+             ('portfolio_holdings')) t(table_name)
+UNION ALL SELECT 'dim_fund', 'not_null:fund_house', (SELECT count(*) - count(fund_house) FROM funds)
+UNION ALL SELECT 'dim_fund', 'not_null:scheme_name', (SELECT count(*) - count(scheme_name) FROM funds)
+UNION ALL SELECT 'fact_nav', 'not_null:nav', (SELECT count(*) - count(nav) FROM nav)
+UNION ALL SELECT 'fact_transactions', 'not_null:investor_id', (SELECT count(*) - count(investor_id) FROM tx)
+UNION ALL SELECT 'fact_transactions', 'not_null:transaction_date', (SELECT count(*) - count(transaction_date) FROM tx)
+UNION ALL SELECT 'fact_transactions', 'not_null:amfi_code', (SELECT count(*) - count(amfi_code) FROM tx)
+UNION ALL SELECT 'fact_transactions', 'not_null:transaction_type', (SELECT count(*) - count(transaction_type) FROM tx)
+UNION ALL SELECT 'fact_transactions', 'not_null:amount_inr', (SELECT count(*) - count(amount_inr) FROM tx)
+UNION ALL SELECT 'portfolio_holdings', 'not_null:amfi_code', (SELECT count(*) - count(amfi_code) FROM holdings)
+UNION ALL SELECT 'portfolio_holdings', 'not_null:stock_symbol', (SELECT count(*) - count(stock_symbol) FROM holdings)
+UNION ALL SELECT 'portfolio_holdings', 'not_null:stock_name', (SELECT count(*) - count(stock_name) FROM holdings)
+UNION ALL SELECT 'portfolio_holdings', 'not_null:portfolio_date', (SELECT count(*) - count(portfolio_date) FROM holdings)
+UNION ALL SELECT 'benchmark_indices', 'not_null:close_value', (SELECT count(*) - count(close_value) FROM bench)""")
+
+# --- cleaning audit ------------------------------------------------------------------------------
+
+_VALID_IDS = "(SELECT DISTINCT amfi_code FROM fund_master WHERE amfi_code IS NOT NULL)"
+
+
+def _audit(dataset: str, tagged: str, metrics: list[tuple[str, str]]) -> str:
+    cols = ",\n".join(f"  CAST({expr} AS BIGINT) AS {name}" for name, expr in metrics)
+    unpivot = "\nUNION ALL ".join(f"SELECT '{dataset}' AS dataset, '{name}' AS metric, {name} AS value FROM a"
+                                  for name, _ in metrics)
+    return f"(WITH t AS ({tagged}), a AS (SELECT\n{cols}\nFROM t)\n{unpivot})"
+
+
+def _counts(rules: list[str]) -> list[tuple[str, str]]:
+    return ([("rows_in", "count(*)"), ("rows_out", "count(*) FILTER (WHERE r IS NULL)")]
+            + [(f"removed_{x}", f"count(*) FILTER (WHERE r = '{x}')") for x in rules])
+
+
+def _dedup_tag(inner: str, keys: str) -> str:
+    return f"""SELECT *, coalesce(r0, CASE WHEN row_number() OVER (PARTITION BY r0 IS NULL, {keys}
+           ORDER BY ingest_seq) > 1 AND r0 IS NULL THEN 'duplicate' END) AS r1 FROM ({inner})"""
+
+
+def _audit_sql() -> str:
+    fm = f"SELECT *, CASE WHEN amfi_code IS NULL THEN 'bad_key' END AS r0 FROM fund_master"
+    fm_t = f"SELECT *, r1 AS r FROM ({_dedup_tag(fm, 'amfi_code')})"
+    nav0 = f"""SELECT amfi_code, {_iso_date('date')} AS date, nav, ingest_seq,
+      CASE WHEN amfi_code IS NULL THEN 'bad_key' WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
+           WHEN {_iso_date('date')} IS NULL THEN 'bad_key' END AS r0 FROM nav_history"""
+    nav_t = f"""SELECT *, coalesce(r1, CASE WHEN nav IS NULL OR nav <= 0 THEN 'non_positive' END) AS r
+      FROM ({_dedup_tag(nav0, 'amfi_code, date')})"""
+    aum0 = f"""SELECT {_iso_date('date')} AS d, {_strip('fund_house')} AS h, ingest_seq,
+      CASE WHEN {_iso_date('date')} IS NULL OR {_strip('fund_house')} IS NULL THEN 'bad_key' END AS r0
+      FROM aum_by_fund_house"""
+    sip0 = f"""SELECT {_month('month')} AS m, yoy_growth_pct, ingest_seq,
+      CASE WHEN {_month('month')} IS NULL THEN 'bad_key' END AS r0 FROM monthly_sip_inflows"""
+    cat0 = f"""SELECT {_month('month')} AS m, {_strip('category')} AS c, ingest_seq,
+      CASE WHEN {_month('month')} IS NULL OR {_strip('category')} IS NULL THEN 'bad_key' END AS r0
+      FROM category_inflows"""
+    fol0 = f"""SELECT {_month('month')} AS m, ingest_seq,
+      CASE WHEN {_month('month')} IS NULL THEN 'bad_key' END AS r0 FROM industry_folio_count"""
+    perf0 = f"""SELECT amfi_code, sharpe_ratio, expense_ratio_pct, ingest_seq,
+      CASE WHEN amfi_code IS NULL THEN 'bad_key' WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan' END AS r0
+      FROM scheme_performance"""
+    tx_t = f"""SELECT *, CASE WHEN r_pre IS NULL AND {_iso_date('transaction_date')} IS NULL THEN 'bad_key'
+             ELSE r_pre END AS r FROM (
+      SELECT *, CASE WHEN amfi_code IS NULL THEN 'bad_key' WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
+                     WHEN amount_inr IS NULL OR amount_inr <= 0 THEN 'non_positive' END AS r_pre,
+             amfi_code IS NOT NULL AND amfi_code IN {_VALID_IDS} AS reached_type,
+             coalesce(upper({_strip('transaction_type')}) IN ('SIP', 'LUMPSUM', 'REDEMPTION'), false) AS type_ok,
+             coalesce({_strip('kyc_status')} IN ('Verified', 'Pending'), false) AS kyc_ok
+      FROM investor_transactions)"""
+    hold_t = f"""SELECT amfi_code, CASE WHEN amfi_code IS NULL THEN 'bad_key'
+             WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
+             WHEN {_strip('stock_symbol')} IS NULL OR {_iso_date('portfolio_date')} IS NULL THEN 'bad_key' END AS r
+      FROM portfolio_holdings"""
+    bench0 = f"""SELECT {_iso_date('date')} AS d, {_strip('index_name')} AS i, ingest_seq,
+      CASE WHEN {_iso_date('date')} IS NULL OR {_strip('index_name')} IS NULL THEN 'bad_key' END AS r0
+      FROM benchmark_indices"""
+    orphan_ids = ("orphan_ids", "count(DISTINCT amfi_code) FILTER (WHERE r = 'orphan')")
+    parts = [
+        _audit("fund_master", fm_t, _counts(["bad_key", "duplicate"]) + [("distinct_ids", "count(DISTINCT amfi_code)")]),
+        _audit("nav_history", nav_t, _counts(["orphan", "bad_key", "duplicate", "non_positive"])
+               + [orphan_ids, ("filled", "0"), ("still_null", "0")]),
+        _audit("aum_by_fund_house", f"SELECT *, r1 AS r FROM ({_dedup_tag(aum0, 'd, h')})",
+               _counts(["bad_key", "duplicate"])),
+        _audit("monthly_sip_inflows", f"SELECT *, r1 AS r FROM ({_dedup_tag(sip0, 'm')})",
+               _counts(["bad_key", "duplicate"])
+               + [("null_growth", "count(*) FILTER (WHERE r IS NULL AND yoy_growth_pct IS NULL)")]),
+        _audit("category_inflows", f"SELECT *, r1 AS r FROM ({_dedup_tag(cat0, 'm, c')})",
+               _counts(["bad_key", "duplicate"])),
+        _audit("industry_folio_count", f"SELECT *, r1 AS r FROM ({_dedup_tag(fol0, 'm')})",
+               _counts(["bad_key", "duplicate"])),
+        _audit("scheme_performance", f"SELECT *, r1 AS r FROM ({_dedup_tag(perf0, 'amfi_code')})",
+               _counts(["orphan", "bad_key", "duplicate"]) + [
+                   orphan_ids, ("negative_sharpe", "count(*) FILTER (WHERE r IS NULL AND sharpe_ratio < 0)"),
+                   ("expense_out_of_range", "count(*) FILTER (WHERE r IS NULL AND expense_ratio_pct IS NOT NULL "
+                                            "AND NOT (expense_ratio_pct BETWEEN 0 AND 5))")]),
+        _audit("investor_transactions", tx_t, _counts(["orphan", "bad_key", "non_positive"]) + [
+            orphan_ids,
+            ("kyc_coerced", "count(*) FILTER (WHERE (r_pre IS NULL) AND NOT kyc_ok)"),
+            ("type_defaulted", "count(*) FILTER (WHERE reached_type AND NOT type_ok)")]),
+        _audit("portfolio_holdings", hold_t, _counts(["orphan", "bad_key"]) + [orphan_ids]),
+        _audit("benchmark_indices", f"SELECT *, r1 AS r FROM ({_dedup_tag(bench0, 'd, i')})",
+               _counts(["bad_key", "duplicate"])),
+    ]
+    return "\nUNION ALL\n".join(f"SELECT * FROM {p}" for p in parts)
+
+
+SQL["cleaning_audit"] = _audit_sql()
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)
