@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundlake.plans import cleaning, distribution, metrics, quality, reports, scorecard, warehouse
 from fundlake.session import materialize, new_run_dir
 from fundlake.sources import feed
-from fundlake.sources.landed import CLEANED_DATASETS, Landed
+from fundlake.sources.landed import CLEANED_DATASETS, Landed, table_exists, table_path
 from fundlake.streaming.nav_feed import run_nav_feed_stream
 
 
@@ -452,7 +452,12 @@ class Warehouse:
     def __init__(self, spark: SparkSession, data_dir: str, location: str | None = None):
         self.fd = FundData(spark, data_dir, reuse=True)
         self.location = location or new_run_dir(spark, "warehouse")
-        self.clean = {name: self.fd.clean(name) for name in CLEANED_DATASETS}
+        present = [name for name in CLEANED_DATASETS if table_exists(spark, table_path(data_dir, name))]
+        if "fund_master" not in present:
+            raise FileNotFoundError(f"no fund_master table in {data_dir}; nothing can be validated")
+        # A missing landed table is left out of the load and reported as FAIL by reconciliation.
+        self.missing = [name for name in CLEANED_DATASETS if name not in present]
+        self.clean = {name: self.fd.clean(name) for name in present}
         self.stored = warehouse.write_warehouse(spark, self.clean, self.location)
         self.spark = spark
 

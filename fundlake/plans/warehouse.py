@@ -143,6 +143,8 @@ def write_warehouse(spark: SparkSession, clean: dict[str, DataFrame], location:
             df = df.select(SURROGATE_KEYS[name], *[c for c in df.columns if c != SURROGATE_KEYS[name]])
         df.write.mode("overwrite").parquet(path)
         stored[name] = spark.read.parquet(path)
+    if not stored:
+        raise ValueError("no warehouse table could be loaded")
     dim_date = build_dim_date(stored)
     dim_date.write.mode("overwrite").parquet(f"{location}/dim_date")
     stored["dim_date"] = spark.read.parquet(f"{location}/dim_date")

@@ -103,6 +103,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table path exists, checked through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read landed table ``name`` from ``data_dir`` with its declared schema."""
     return conform(spark.read.parquet(table_path(data_dir, name)), name)

@@ -91,3 +91,19 @@ def test_missing_column_fails(spark):
     df = spark.createDataFrame([(1, "2024-01-01")], "amfi_code bigint, date string")
     with pytest.raises(MissingColumnError):
         conform(df, "nav_history")
+
+
+def test_warehouse_reports_missing_table_as_fail(spark, data_root, scratch):
+    import shutil
+    from fundlake.jobs import Warehouse
+
+    partial = os.path.join(scratch, "partial")
+    os.makedirs(partial)
+    for name in ("fund_master", "nav_history", "aum_by_fund_house", "monthly_sip_inflows", "category_inflows",
+                 "industry_folio_count", "scheme_performance", "portfolio_holdings", "benchmark_indices"):
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), partial)
+    wh = Warehouse(spark, partial, os.path.join(scratch, "wh"))
+    status = {r.table_name: (r.loaded_rows, r.status) for r in wh.reconcile().collect()}
+    assert status["fact_transactions"] == (None, "FAIL")
+    assert status["fact_nav"][1] == "PASS"
+    assert {r.status for r in wh.foreign_keys().collect()} == {"PASS"}
