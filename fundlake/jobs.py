@@ -96,7 +96,9 @@ class FundData:
     def scorecard(self) -> DataFrame:
         def build():
             self.materialize_statistics()
-            return scorecard.fund_scorecard(self.funds, self.cagr, self.sharpe, self.alpha, self.drawdown)
+            card = scorecard.fund_scorecard(self.funds, self.cagr, self.sharpe, self.alpha, self.drawdown)
+            # One row per fund; composite jobs read it several times.
+            return materialize(card, "scorecard") if self.reuse else card
         return self._get("scorecard", build)
 
     @property
@@ -283,7 +285,7 @@ def category_median_cagr_approx(spark: SparkSession, data_dir: str) -> DataFrame
 
 def performance_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     fd = FundData(spark, data_dir, reuse=True)
-    card = materialize(fd.scorecard, "scorecard")
+    card = fd.scorecard
     return scorecard.performance_insights(
         fd.cagr, fd.sharpe, fd.sortino, fd.drawdown, fd.alpha, card,
         scorecard.category_median_cagr(fd.cagr), scorecard.tracking_error(fd.panel, fd.funds))

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlake.plans import metrics, quality, scorecard
-from fundlake.session import materialize
 from fundlake.sources.landed import Landed
 from fundlake.sources.sinks import round_doubles, write_csv, write_table
 
@@ -36,7 +35,7 @@ def run_analytics(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     for name, table in (("cagr_summary", fd.cagr), ("sharpe_ratio", fd.sharpe), ("sortino_ratio", fd.sortino),
                         ("alpha_beta", fd.alpha), ("max_drawdown", fd.drawdown)):
         write_csv(table, f"{out}/{name}", EXPORT_DIGITS, single_file=True)
-    card = materialize(fd.scorecard, "scorecard")
+    card = fd.scorecard
     export = round_doubles(card, EXPORT_DIGITS, {"composite_score": SCORE_DIGITS})
     write_csv(export, f"{out}/fund_scorecard", single_file=True)
     insights = scorecard.performance_insights(

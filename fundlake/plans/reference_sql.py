@@ -796,6 +796,54 @@ def _audit_sql() -> str:
 SQL["cleaning_audit"] = _audit_sql()
 
 
+def _finding(no: int, name: str, source: str, metric: str, subject: str, value: str, largest: bool = True,
+             tie: str = "amfi_code", detail: str = "CAST(NULL AS VARCHAR)") -> str:
+    order = f"-{metric}" if largest else metric
+    return (f"SELECT CAST({no} AS INTEGER) AS finding_no, '{name}' AS finding, "
+            f"CASE WHEN count(*) > 0 THEN arg_min({subject}, ({order}, {tie})) ELSE 'N/A' END AS subject, "
+            f"CASE WHEN count(*) > 0 THEN CAST(arg_min({value}, ({order}, {tie})) AS DOUBLE) ELSE 0.0 END AS value, "
+            f"{detail} AS detail FROM {source} WHERE {metric} IS NOT NULL")
+
+
+SQL["performance_insights"] = _with(CTE_PANEL + """,
+cagr_cat AS (
+  SELECT c.*, CASE WHEN f.category = 'Debt' THEN 'Debt'
+                   WHEN f.sub_category IN ('Large Cap', 'Mid Cap', 'Small Cap') THEN f.sub_category
+                   WHEN contains(f.sub_category, 'Hybrid') OR contains(f.category, 'Hybrid') THEN 'Hybrid'
+                   ELSE 'Equity (Other)' END AS perf_category
+  FROM cagr c JOIN funds f USING (amfi_code)),
+cat_median AS (SELECT perf_category, median(cagr_3y) AS median_cagr_3y FROM cagr_cat GROUP BY perf_category),
+padded AS (SELECT date, series, last_value(level IGNORE NULLS) OVER (PARTITION BY series ORDER BY date
+                                                                    ROWS UNBOUNDED PRECEDING) AS lvl FROM panel),
+rets AS (SELECT date, series, lvl / lag(lvl) OVER (PARTITION BY series ORDER BY date) - 1 AS ret FROM padded),
+complete AS (SELECT date FROM rets GROUP BY date HAVING count(ret) = (SELECT count(DISTINCT series) FROM panel)),
+ref AS (SELECT date, ret AS b FROM rets WHERE series = 'NIFTY100'),
+te AS (SELECT r.series, stddev_samp(r.ret - ref.b) AS sd FROM rets r JOIN complete USING (date)
+       JOIN ref USING (date) WHERE r.series NOT IN ('NIFTY50', 'NIFTY100') GROUP BY r.series),
+trk AS (SELECT t.amfi_code, f.scheme_name, te.sd * sqrt(252) * 100 AS tracking_error_pct
+        FROM top t LEFT JOIN te ON te.series = CAST(t.amfi_code AS VARCHAR) LEFT JOIN funds f USING (amfi_code)),
+cagr_n AS (SELECT c.*, f.scheme_name FROM cagr c JOIN funds f USING (amfi_code)),
+sharpe_n AS (SELECT s.*, f.scheme_name FROM sharpe s JOIN funds f USING (amfi_code)),
+sortino_n AS (SELECT s.*, f.scheme_name FROM sortino s JOIN funds f USING (amfi_code)),
+dd_n AS (SELECT d.*, f.scheme_name FROM dd d JOIN funds f USING (amfi_code)),
+ab_n AS (SELECT a.*, f.scheme_name FROM ab a JOIN funds f USING (amfi_code))""", "\nUNION ALL\n".join([
+    _finding(1, "best_cagr_3y", "cagr_n", "cagr_3y", "scheme_name", "cagr_3y * 100"),
+    _finding(2, "best_sharpe", "sharpe_n", "sharpe_ratio", "scheme_name", "sharpe_ratio"),
+    _finding(3, "best_sortino", "sortino_n", "sortino_ratio", "scheme_name", "sortino_ratio"),
+    _finding(4, "lowest_drawdown", "dd_n", "max_drawdown", "scheme_name", "max_drawdown * 100"),
+    _finding(5, "highest_alpha", "ab_n", "alpha", "scheme_name", "alpha * 100"),
+    _finding(6, "highest_beta", "ab_n", "beta", "scheme_name", "beta"),
+    _finding(7, "best_score", "scorecard", "composite_score", "scheme_name", "composite_score",
+             detail="arg_min(grade, (-composite_score, amfi_code))"),
+    _finding(8, "best_category", "cat_median", "median_cagr_3y", "perf_category", "median_cagr_3y * 100",
+             tie="perf_category"),
+    _finding(9, "lowest_tracking_error", "trk", "tracking_error_pct", "scheme_name", "tracking_error_pct",
+             largest=False),
+    "SELECT CAST(10 AS INTEGER), 'a_plus_count', CAST(NULL AS VARCHAR), CAST(count(*) FILTER (WHERE grade = 'A+') "
+    "AS DOUBLE), 'out of ' || CAST(count(*) AS VARCHAR) FROM scorecard",
+]))
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)
