@@ -141,3 +141,56 @@ class Landed:
         if name in RAW_SCHEMAS:
             return self[name]
         raise AttributeError(name)
+
+
+#: Text tokens read as missing values in landed CSV files (the usual data-frame
+#: library defaults): empty text, #N/A, #N/A N/A, #NA, -1.#IND, -1.#QNAN, -NaN,
+#: -nan, 1.#IND, 1.#QNAN, <NA>, N/A, NA, NULL, NaN, None, n/a, nan, null.
+NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+             "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
+
+
+def to_number(c, integer: bool = False):
+    """Lenient text -> number: junk and NaN become NULL; integers go through double, so
+    '12.0' is 12 while '12.5' is NULL for an integer column."""
+    as_double = F.trim(c).try_cast("double")
+    as_double = F.when(~F.isnan(as_double), as_double)
+    if not integer:
+        return as_double
+    return F.when(as_double == F.floor(as_double), as_double.cast("long"))
+
+
+def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a landed headered CSV for table ``name`` with its declared schema.
+
+    Every field is read as text; the missing-value tokens become NULL; numeric
+    columns are parsed leniently (junk -> NULL). When the file carries no
+    ``ingest_seq`` column one is derived from the landing order (file, then row).
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    missing = [c for c, _ in RAW_SCHEMAS[name] if c not in raw.columns and c != "ingest_seq"]
+    if missing:
+        raise MissingColumnError(f"table {name!r} lacks required columns {missing}")
+    cols = []
+    for c, t in RAW_SCHEMAS[name]:
+        if c not in raw.columns:
+            cols.append(F.monotonically_increasing_id().alias(c))
+            continue
+        text = F.when(~F.col(c).isin(*NA_TOKENS), F.col(c))
+        if isinstance(t, T.StringType):
+            cols.append(text.alias(c))
+        elif isinstance(t, (T.LongType, T.IntegerType)):
+            cols.append(to_number(text, integer=True).cast(t).alias(c))
+        elif isinstance(t, T.DoubleType):
+            cols.append(to_number(text).alias(c))
+        else:
+            cols.append(text.cast(t).alias(c))
+    return raw.select(*cols)
+
+
+def read_clean(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
+    """Read a cleaned dataset written by the cleaning job with its declared, typed schema."""
+    reader = spark.read.schema(schema)
+    if fmt == "csv":
+        return reader.option("header", True).option("nullValue", "").option("dateFormat", "yyyy-MM-dd").csv(path)
+    return reader.format(fmt).load(path)

@@ -107,3 +107,21 @@ def test_warehouse_reports_missing_table_as_fail(spark, data_root, scratch):
     assert status["fact_transactions"] == (None, "FAIL")
     assert status["fact_nav"][1] == "PASS"
     assert {r.status for r in wh.foreign_keys().collect()} == {"PASS"}
+
+
+def test_read_raw_csv_types_and_missing_tokens(spark, scratch):
+    from fundlake.sources.landed import read_clean, read_raw_csv
+
+    path = os.path.join(scratch, "nav.csv")
+    with open(path, "w") as fh:  # made-up rows for the test
+        fh.write("amfi_code,date,nav\n100,2024-01-01,10.5\nNA,2024-01-02,n/a\n12.0,junk,abc\n12.5,2024-01-03,NaN\n")
+    df = read_raw_csv(spark, path, "nav_history")
+    rows = [tuple(r) for r in df.orderBy("ingest_seq").collect()]
+    assert [r[:3] for r in rows] == [(100, "2024-01-01", 10.5), (None, "2024-01-02", None), (12, "junk", None),
+                                    (None, "2024-01-03", None)]
+    assert len({r[3] for r in rows}) == 4
+    clean = cleaning.clean_nav_history(df, spark.createDataFrame([(100,)], "amfi_code bigint")).clean
+    out = os.path.join(scratch, "clean_nav")
+    clean.write.option("header", True).csv(out)
+    back = read_clean(spark, out, "amfi_code bigint, date date, nav double", fmt="csv").collect()
+    assert [(r.amfi_code, str(r.date), r.nav) for r in back] == [(100, "2024-01-01", 10.5)]
