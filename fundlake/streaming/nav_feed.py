@@ -2,9 +2,10 @@
 
 The landed feed is read as an append-only file stream. Each micro-batch is
 classified exactly like the batch job: rejected fetches go to a quarantine
-folder with their reason, and the accepted fetches that beat the fund's
-current series are appended to the series log. The maintained result is, per
-fund, the logged fetch with the latest (fetched_at, fetch_id).
+folder with their reason, the accepted fetches that beat the fund's current
+series are appended to the series log, and a new snapshot of every fund's
+winning (fetched_at, fetch_id) is written. The maintained result is, per fund,
+the logged entries of the fetch named by the latest snapshot.
 
 Every write goes to a new folder named by batch id and attempt, and readers
 deduplicate by fetch, so a batch replayed after a crash (Spark re-runs the
@@ -26,7 +27,15 @@ from fundlake.sources.landed import conform, struct_type
 
 
 class NavFeedStore:
-    """Folder layout of the streaming job's outputs."""
+    """Folder layout of the streaming job's outputs.
+
+    * ``series_log/batch=<id>/attempt=<a>``: entries of fetches that beat the
+      fund's series when their batch ran (append-only).
+    * ``heads/batch=<id>/attempt=<a>``: after each batch, the winning
+      (fetched_at, fetch_id) of every fund: one row per fund, so a batch reads
+      only the previous snapshot instead of the whole log.
+    * ``rejects/batch=<id>/attempt=<a>``: quarantined fetches with their reason.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -39,6 +48,10 @@ class NavFeedStore:
     def log(self) -> str:
         return f"{self.root}/series_log"
 
+    @property
+    def heads(self) -> str:
+        return f"{self.root}/heads"
+
     @property
     def rejects(self) -> str:
         return f"{self.root}/rejects"
@@ -50,20 +63,37 @@ class NavFeedStore:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except Exception as exc:  # nothing logged yet
+    except Exception as exc:  # nothing written yet
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc) or "does not exist" in str(exc):
             return None
         raise
 
 
+def latest_heads(spark: SparkSession, store: NavFeedStore, before_batch: int | None = None) -> DataFrame | None:
+    """The newest complete heads snapshot (optionally of a batch before ``before_batch``).
+
+    Attempts of the same batch hold the same rows, so one attempt is read.
+    """
+    heads = _read_or_none(spark, store.heads)
+    if heads is None:
+        return None
+    if before_batch is not None:
+        heads = heads.where(F.col("batch") < before_batch)
+    pick = heads.select("batch", "attempt").distinct().orderBy(F.col("batch").desc(), F.col("attempt")).limit(1)
+    chosen = heads.join(F.broadcast(pick), ["batch", "attempt"], "left_semi")
+    return chosen.select("amfi_code", "fetched_at", "fetch_id")
+
+
 def read_series(spark: SparkSession, store: NavFeedStore) -> DataFrame:
     """The maintained per-fund series: amfi_code, nav_date, nav, fetch_id, fetched_at."""
     log = _read_or_none(spark, store.log)
-    if log is None:
+    heads = latest_heads(spark, store)
+    if log is None or heads is None:
         return spark.createDataFrame([], "amfi_code bigint, nav_date date, nav double, fetch_id bigint, "
                                          "fetched_at timestamp")
-    entries = log.select("fetch_id", "amfi_code", "fetched_at", "entry_no", "nav_date", "nav").dropDuplicates(
-        ["fetch_id", "entry_no"])
+    entries = (log.select("fetch_id", "amfi_code", "fetched_at", "entry_no", "nav_date", "nav")
+               .join(heads.select("amfi_code", "fetch_id"), ["amfi_code", "fetch_id"], "left_semi")
+               .dropDuplicates(["fetch_id", "entry_no"]))
     return latest_series(entries)
 
 
@@ -74,7 +104,8 @@ def read_rejects(spark: SparkSession, store: NavFeedStore) -> DataFrame | None:
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, store: NavFeedStore) -> None:
-    """Process one micro-batch: quarantine rejects, log fetches that beat the current series."""
+    """Process one micro-batch: quarantine rejects, log fetches that beat the current series,
+    and write the new per-fund heads snapshot."""
     spark = batch.sparkSession
     classified = materialize(classify_fetches(batch), "nav_stream_batch")
     rejected = (classified.where(F.col("reason").isNotNull())
@@ -82,14 +113,23 @@ def upsert_batch(batch: DataFrame, batch_id: int, store: NavFeedStore) -> None:
     if not rejected.isEmpty():
         rejected.write.mode("errorifexists").parquet(store.attempt_folder(store.rejects, batch_id))
     entries = feed_entries(classified)
-    log = _read_or_none(spark, store.log)
-    if log is not None:
-        best = (log.groupBy("amfi_code").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_best")))
+    previous = latest_heads(spark, store, before_batch=batch_id)
+    if previous is not None:
+        best = previous.select("amfi_code", F.struct("fetched_at", "fetch_id").alias("_best"))
         entries = (entries.join(best, "amfi_code", "left")
                    .where(F.col("_best").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_best")))
                    .drop("_best"))
+    entries = materialize(entries, "nav_stream_candidates")
     if not entries.isEmpty():
         entries.write.mode("errorifexists").parquet(store.attempt_folder(store.log, batch_id))
+    candidates = entries.select("amfi_code", "fetched_at", "fetch_id").distinct()
+    if previous is not None:
+        candidates = candidates.unionByName(previous)
+    if candidates.isEmpty():
+        return
+    heads = (candidates.groupBy("amfi_code").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
+             .select("amfi_code", "_w.fetched_at", "_w.fetch_id"))
+    heads.write.mode("errorifexists").parquet(store.attempt_folder(store.heads, batch_id))
 
 
 def start_nav_feed_stream(spark: SparkSession, source: str, store_root: str,
