@@ -459,7 +459,8 @@ class Warehouse:
             raise FileNotFoundError(f"no fund_master table in {data_dir}; nothing can be validated")
         # A missing landed table is left out of the load and reported as FAIL by reconciliation.
         self.missing = [name for name in CLEANED_DATASETS if name not in present]
-        self.clean = {name: self.fd.clean(name) for name in present}
+        self.clean = {name: (self.fd.cleaned[name].clean_with_order if name in warehouse.KEYLESS_SOURCES
+                             else self.fd.clean(name)) for name in present}
         self.stored = warehouse.write_warehouse(spark, self.clean, self.location)
         self.spark = spark
 

@@ -1,11 +1,11 @@
 """Distributed order statistics: global positions, ranks, quantiles, medians.
 
 Spark's exact ``percentile``/``median`` aggregates and un-partitioned windows
-hold a whole group in one task. These helpers instead range-partition the rows
-(so the global order is split across many tasks), number rows inside each
-partition while it streams in sorted order, and add per-partition offsets from
-a table with one row per partition. The only data moved to a single place is
-that offsets table, whose size is the bucket count.
+hold a whole group in one task. These helpers instead split the global order
+into buckets bounded by sampled quantiles of the sort key, number rows inside
+each bucket, and add per-bucket offsets from a table with one row per bucket.
+The only data brought to one place are the sampled bounds and that offsets
+table, both bounded by the bucket count.
 
 A tie-break hash of the row spreads a heavily repeated value over several
 range partitions, so a value held by a third of all rows does not land in one
@@ -34,25 +34,76 @@ def spread_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
+#: Sampled sort keys per bucket when choosing bucket bounds.
+SAMPLES_PER_BUCKET = 20
+#: Upper limit on buckets (keeps the bucket-search expression small).
+MAX_BUCKETS = 1024
+
+
+def _bucket_bounds(df: DataFrame, keys: list[Column], buckets: int) -> list[tuple]:
+    """Sorted sample quantiles of the composite sort key: at most ``buckets - 1`` bounds.
+
+    A fixed-seed sample of about SAMPLES_PER_BUCKET keys per bucket is the only
+    data brought to the driver, so its size is bounded by the bucket count.
+    """
+    total = df.count()
+    if total == 0 or buckets <= 1:
+        return []
+    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
+    sample = (df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
+              .sample(withReplacement=False, fraction=fraction, seed=7)
+              .orderBy(*[F.col(f"_k{i}").asc_nulls_first() for i in range(len(keys))])
+              .limit(4 * SAMPLES_PER_BUCKET * buckets).collect())
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    bounds = []
+    for b in range(1, buckets):
+        row = tuple(sample[min(len(sample) - 1, int(b * step))])
+        if not bounds or row != bounds[-1]:
+            bounds.append(row)
+    return bounds
+
+
+def _bucket_of(keys: list[Column], bounds: list[tuple], types) -> Column:
+    """Number of bounds strictly below the row's key, by binary search (depth log2 of bounds)."""
+    key = F.struct(*[k.alias(f"f{i}") for i, k in enumerate(keys)])
+    lits = [F.struct(*[F.lit(v).cast(t).alias(f"f{i}") for i, (v, t) in enumerate(zip(b, types))]) for b in bounds]
+
+    def search(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(lits[mid] < key, search(mid + 1, hi)).otherwise(search(lo, mid))
+
+    return search(0, len(bounds))
+
+
 def global_positions(df: DataFrame, order_by: Sequence[Column | str], out: str = "pos",
                      buckets: int | None = None) -> DataFrame:
     """Attach the 1-based position of every row in the order given by ``order_by``.
 
     Rows equal on all of ``order_by`` get consecutive positions in an unspecified
-    order; append a tie-break column when that order matters.
+    order; append a tie-break column when that order matters. The input must be
+    deterministic (it is evaluated twice: numbering and bucket sizes).
+
+    Rows are split into ordered buckets by sampled bounds of the sort key, each
+    bucket is numbered by a window over that bucket only, and bucket sizes give
+    the offsets. Bucket assignment is a pure function of the row, so the two
+    passes agree however Spark schedules them.
     """
-    n = buckets or shuffle_partitions(df.sparkSession)
-    keys = [_as_col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    numbered = (ranged.withColumn(_PID, F.spark_partition_id())
-                .withColumn(_MID, F.monotonically_increasing_id()))
-    # Same range exchange as above, so Spark reuses its shuffle output.
-    sizes = ranged.groupBy(F.spark_partition_id().alias(_PID)).agg(F.count(F.lit(1)).alias(_N))
+    n = min(MAX_BUCKETS, buckets or shuffle_partitions(df.sparkSession))
+    keys = [_as_col(c) for c in order_by]
+    types = [df.select(k).schema.fields[0].dataType for k in keys]
+    bounds = _bucket_bounds(df, keys, n)
+    bucketed = df.withColumn(_PID, _bucket_of(keys, bounds, types))
+    w = Window.partitionBy(_PID).orderBy(*[k.asc_nulls_first() for k in keys])
+    numbered = bucketed.withColumn(_MID, F.row_number().over(w))
+    sizes = bucketed.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
-    local_index = F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)
     return (numbered.join(F.broadcast(offsets), _PID)
-            .withColumn(out, F.col(_OFF) + local_index + F.lit(1))
+            .withColumn(out, F.col(_OFF) + F.col(_MID))
             .drop(_PID, _MID, _OFF))
 
 

@@ -27,6 +27,8 @@ from fundlake.sources.landed import Landed
 
 REJECT = "_reject"
 ORPHAN, BAD_KEY, DUPLICATE, NON_POSITIVE = "orphan", "bad_key", "duplicate", "non_positive"
+#: Landing position of a row in tables without a key (taken directly over the scan).
+LANDING_POSITION = "_landing_pos"
 
 
 @dataclass
@@ -45,6 +47,7 @@ class Cleaned:
     keys: list[str] | None = None
     post: Callable[[DataFrame], DataFrame] | None = None
     extra_metrics: dict[str, Column] = field(default_factory=dict)
+    order_column: str | None = None
 
     def _post(self, df: DataFrame) -> DataFrame:
         return self.post(df) if self.post is not None else df
@@ -71,6 +74,20 @@ class Cleaned:
                          .where(F.col("_rn") == 1).drop("_rn"))
         return self._post(survivors).where(F.col(REJECT).isNull()).select(*self.columns)
 
+    @property
+    def clean_with_order(self) -> DataFrame:
+        """The kept rows plus ``order_column``, the landing position of each row.
+
+        The position is taken directly over the file scan (stable under task
+        retries), so it can number the rows of a table that has no key.
+        """
+        if self.order_column is None:
+            return self.clean
+        kept = self._post(self.pre).where(F.col(REJECT).isNull()) if not self.keys else None
+        if kept is None:
+            raise ValueError("landing positions are only kept for datasets without deduplication")
+        return kept.select(*self.columns, self.order_column)
+
     def audit(self) -> DataFrame:
         """Rows (dataset, metric, value) from one aggregate over the tagged rows."""
         counters: dict[str, Column] = {
@@ -260,7 +277,8 @@ def clean_transactions(raw: DataFrame, funds: DataFrame) -> Cleaned:
         raw_type.isin("SIP", "LUMPSUM", "REDEMPTION").alias("_type_ok"),
         "amount_inr", "state", "city", "city_tier", "age_group", "gender", "annual_income_lakh",
         "payment_mode", coerce_domain("kyc_status").alias("kyc_status"),
-        raw_kyc.isin("Verified", "Pending").alias("_kyc_ok"))
+        raw_kyc.isin("Verified", "Pending").alias("_kyc_ok"),
+        F.monotonically_increasing_id().alias(LANDING_POSITION))
     df = _orphan_step(df, funds)
     reached_type = F.col(REJECT).isNull()
     df = df.withColumn("_type_defaulted", reached_type & ~F.coalesce(F.col("_type_ok"), F.lit(False)))
@@ -273,7 +291,7 @@ def clean_transactions(raw: DataFrame, funds: DataFrame) -> Cleaned:
         "type_defaulted": F.count_if(F.col("_type_defaulted")),
     }
     return Cleaned("investor_transactions", df, TRANSACTION_COLUMNS, [ORPHAN, BAD_KEY, NON_POSITIVE],
-                   extra_metrics=extra)
+                   extra_metrics=extra, order_column=LANDING_POSITION)
 
 
 HOLDING_COLUMNS = ["amfi_code", "stock_symbol", "stock_name", "sector", "weight_pct", "market_value_cr",
@@ -285,11 +303,12 @@ def clean_holdings(raw: DataFrame, funds: DataFrame) -> Cleaned:
     df = raw.select("amfi_code", strip_text("stock_symbol").alias("stock_symbol"),
                     strip_text("stock_name").alias("stock_name"), strip_text("sector").alias("sector"),
                     "weight_pct", "market_value_cr", "current_price_inr",
-                    parse_iso_date("portfolio_date").alias("portfolio_date"))
+                    parse_iso_date("portfolio_date").alias("portfolio_date"),
+                    F.monotonically_increasing_id().alias(LANDING_POSITION))
     df = _orphan_step(df, funds)
     df = _tag(df, (BAD_KEY, F.col("stock_symbol").isNull() | F.col("portfolio_date").isNull()))
     return Cleaned("portfolio_holdings", df, HOLDING_COLUMNS, [ORPHAN, BAD_KEY],
-                   extra_metrics={"orphan_ids": _orphan_ids()})
+                   extra_metrics={"orphan_ids": _orphan_ids()}, order_column=LANDING_POSITION)
 
 
 def clean_benchmarks(raw: DataFrame) -> Cleaned:

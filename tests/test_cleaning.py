@@ -125,3 +125,15 @@ def test_read_raw_csv_types_and_missing_tokens(spark, scratch):
     clean.write.option("header", True).csv(out)
     back = read_clean(spark, out, "amfi_code bigint, date date, nav double", fmt="csv").collect()
     assert [(r.amfi_code, str(r.date), r.nav) for r in back] == [(100, "2024-01-01", 10.5)]
+
+
+def test_warehouse_ids_are_dense_and_stable(spark, data_root, scratch):
+    from fundlake.jobs import Warehouse
+
+    wh = Warehouse(spark, os.path.join(data_root, "odd"), os.path.join(scratch, "wh"))
+    tx = wh.stored["fact_transactions"]
+    ids = sorted(r.transaction_id for r in tx.select("transaction_id").collect())
+    assert ids == list(range(1, len(ids) + 1))
+    assert "_landing_pos" not in tx.columns
+    assert {r.status for r in wh.reconcile().collect()} == {"PASS"}
+    assert {r.violations for r in wh.constraints().where("constraint_name = 'pk'").collect()} == {0}
