@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_parts_columns, month_start
-from fundlake.operators.order_stats import add_surrogate_key, global_positions
-from fundlake.plans.cleaning import LANDING_POSITION
+from fundlake.operators.order_stats import add_surrogate_key
 
 
 @dataclass(frozen=True)
@@ -56,8 +55,6 @@ TABLE_SPECS = [
     TableSpec("benchmark_indices", "benchmark_indices", _same),
 ]
 
-#: Clean datasets without a key; their warehouse tables get generated ids.
-KEYLESS_SOURCES = ("investor_transactions", "portfolio_holdings")
 #: Generated surrogate keys: table -> id column.
 SURROGATE_KEYS = {"fact_transactions": "transaction_id", "portfolio_holdings": "holding_id"}
 
@@ -140,15 +137,12 @@ def write_warehouse(spark: SparkSession, clean: dict[str, DataFrame], location:
     for name, df in shaped.items():
         path = f"{location}/{name}"
         if name in SURROGATE_KEYS:
-            key = SURROGATE_KEYS[name]
-            if LANDING_POSITION in df.columns:
-                # Number rows by landing position: one range shuffle, stable under retries.
-                df = global_positions(df, [LANDING_POSITION], out=key).drop(LANDING_POSITION)
-            else:
-                staging = f"{location}/_staging/{name}"
-                df.write.mode("errorifexists").parquet(staging)
-                df = add_surrogate_key(spark.read.parquet(staging), key)
-            df = df.select(key, *[c for c in df.columns if c != key])
+            # Stage the clean rows once, then number the staged file splits: the
+            # cleaning plan runs once and the numbering is stable under retries.
+            staging = f"{location}/_staging/{name}"
+            df.write.mode("errorifexists").parquet(staging)
+            df = add_surrogate_key(spark.read.parquet(staging), SURROGATE_KEYS[name])
+            df = df.select(SURROGATE_KEYS[name], *[c for c in df.columns if c != SURROGATE_KEYS[name]])
         df.write.mode("errorifexists").parquet(path)
         stored[name] = spark.read.parquet(path)
     if not stored:
