@@ -553,3 +553,7 @@ def category_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folio_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.folio_mix(FundData(spark, data_dir).clean("industry_folio_count"))
+
+
+def aum_growth_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.aum_growth_by_house(FundData(spark, data_dir).clean("aum_by_fund_house"))

@@ -844,6 +844,17 @@ ab_n AS (SELECT a.*, f.scheme_name FROM ab a JOIN funds f USING (amfi_code))""",
 ]))
 
 
+SQL["aum_growth_by_house"] = _with(f"""
+a_first AS (SELECT {_iso_date('date')} AS date, {_strip('fund_house')} AS fund_house, aum_crore, ingest_seq
+            FROM aum_by_fund_house),
+a_ranked AS (SELECT *, row_number() OVER (PARTITION BY date, fund_house ORDER BY ingest_seq) AS rn
+             FROM a_first WHERE date IS NOT NULL AND fund_house IS NOT NULL),
+aum AS (SELECT date, fund_house, aum_crore FROM a_ranked WHERE rn = 1)""", """
+SELECT fund_house, date, aum_crore, lag(date) OVER w AS previous_date, lag(aum_crore) OVER w AS previous_aum_crore,
+       CASE WHEN lag(aum_crore) OVER w <> 0 THEN aum_crore / lag(aum_crore) OVER w - 1 END AS growth
+FROM aum WINDOW w AS (PARTITION BY fund_house ORDER BY date)""")
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)

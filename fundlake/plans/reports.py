@@ -194,3 +194,20 @@ def folio_mix(folios: DataFrame) -> DataFrame:
         month_start("month").alias("month_date"), "total_folios_crore",
         *[F.try_divide(F.col(f"{p}_folios_crore"), F.col("total_folios_crore")).alias(f"{p}_share")
           for p in parts]).orderBy("month_date")
+
+
+def aum_growth_by_house(aum: DataFrame) -> DataFrame:
+    """AUM growth of each fund house between its consecutive reports.
+
+    The previous report is the house's previous report date (a house that skips
+    a quarter is compared with its last report). Growth is NULL on a house's
+    first report and when either AUM is NULL or the previous one is 0. The
+    window holds one house's reports, a few per year.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy("fund_house").orderBy("date")
+    return aum.select(
+        "fund_house", "date", "aum_crore",
+        F.lag("date").over(w).alias("previous_date"),
+        F.lag("aum_crore").over(w).alias("previous_aum_crore"),
+    ).withColumn("growth", F.try_divide(F.col("aum_crore"), F.col("previous_aum_crore")) - F.lit(1.0))
