@@ -557,3 +557,7 @@ def folio_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aum_growth_by_house(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.aum_growth_by_house(FundData(spark, data_dir).clean("aum_by_fund_house"))
+
+
+def sip_yoy_recomputed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sip_yoy_recomputed(FundData(spark, data_dir).clean("monthly_sip_inflows"))

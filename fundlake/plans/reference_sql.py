@@ -855,6 +855,18 @@ SELECT fund_house, date, aum_crore, lag(date) OVER w AS previous_date, lag(aum_c
 FROM aum WINDOW w AS (PARTITION BY fund_house ORDER BY date)""")
 
 
+SQL["sip_yoy_recomputed"] = _with(_monthly("monthly_sip_inflows", SIP_COLS) + """,
+s AS (SELECT CAST(strptime(month || '-01', '%Y-%m-%d') AS DATE) AS month_date, sip_inflow_crore, yoy_growth_pct,
+             CAST(substr(month, 1, 4) AS INTEGER) * 12 + CAST(substr(month, 6, 2) AS INTEGER) AS m
+      FROM m_ranked WHERE rn = 1),
+j AS (SELECT a.month_date, a.sip_inflow_crore, a.yoy_growth_pct AS stored_yoy_pct,
+             CASE WHEN b.sip_inflow_crore <> 0 THEN (a.sip_inflow_crore / b.sip_inflow_crore - 1) * 100 END
+               AS computed_yoy_pct
+      FROM s a LEFT JOIN s b ON b.m = a.m - 12)""", """
+SELECT *, computed_yoy_pct - stored_yoy_pct AS difference_pct_points,
+       coalesce(abs(computed_yoy_pct - stored_yoy_pct) <= 0.5, false) AS agrees FROM j""")
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)

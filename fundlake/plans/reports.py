@@ -211,3 +211,24 @@ def aum_growth_by_house(aum: DataFrame) -> DataFrame:
         F.lag("date").over(w).alias("previous_date"),
         F.lag("aum_crore").over(w).alias("previous_aum_crore"),
     ).withColumn("growth", F.try_divide(F.col("aum_crore"), F.col("previous_aum_crore")) - F.lit(1.0))
+
+
+def sip_yoy_recomputed(sip: DataFrame, tolerance_pct_points: float = 0.5) -> DataFrame:
+    """Year-on-year SIP inflow growth recomputed from the inflows beside the stored figure.
+
+    The comparison month is the same calendar month one year earlier (an equi-join
+    on the month index, so a missing month gives NULL rather than a shifted
+    row). ``agrees`` is true when both figures exist and differ by at most
+    ``tolerance_pct_points`` percentage points.
+    """
+    index = F.year(month_start("month")) * 12 + F.month(month_start("month"))
+    cur = sip.select(month_start("month").alias("month_date"), index.alias("_m"), "sip_inflow_crore",
+                     "yoy_growth_pct")
+    prev = sip.select((index + 12).alias("_m"), F.col("sip_inflow_crore").alias("_prev"))
+    out = cur.join(prev, "_m", "left").select(
+        "month_date", "sip_inflow_crore", F.col("yoy_growth_pct").alias("stored_yoy_pct"),
+        ((F.try_divide(F.col("sip_inflow_crore"), F.col("_prev")) - F.lit(1.0)) * F.lit(100.0))
+        .alias("computed_yoy_pct"))
+    diff = F.col("computed_yoy_pct") - F.col("stored_yoy_pct")
+    return out.select("*", diff.alias("difference_pct_points"),
+                      F.coalesce(F.abs(diff) <= tolerance_pct_points, F.lit(False)).alias("agrees"))
