@@ -8,9 +8,12 @@ fresh run folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fundlake.operators import timeseries
+from fundlake.operators.relational import pivot_series, top_k, top_k_ranked
+from fundlake.operators.timeseries import nearest_observation, rebase, series_endpoints
 
 from fundlake.plans import cleaning, distribution, metrics, quality, reports, scorecard, warehouse
 from fundlake.session import materialize, new_run_dir
@@ -214,18 +217,14 @@ def sharpe_vs_sortino(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
     fd.materialize_statistics()
     both = fd.sharpe.select("amfi_code", "scheme_name", "sharpe_ratio").join(
         fd.sortino.select("amfi_code", "sortino_ratio"), "amfi_code")
-    from fundlake.operators.relational import top_k
     return top_k(both, "sortino_ratio", k).select("amfi_code", "scheme_name", "sharpe_ratio", "sortino_ratio")
 
 
 def top_sharpe_funds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    from fundlake.operators.relational import top_k
     return top_k(FundData(spark, data_dir).sharpe, "sharpe_ratio", k)
 
 
 def top_cagr_by_horizon(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    from pyspark.sql import functions as F
-    from fundlake.operators.relational import top_k_ranked
     fd = FundData(spark, data_dir, reuse=True)
     fd.materialize_statistics()
     parts = []
@@ -237,13 +236,10 @@ def top_cagr_by_horizon(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def worst_drawdowns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    from fundlake.operators.relational import top_k
     return top_k(FundData(spark, data_dir).drawdown, "max_drawdown", k, ascending=True)
 
 
 def top_alpha_beta_funds(spark: SparkSession, data_dir: str, k_alpha: int = 5, k_beta: int = 2) -> DataFrame:
-    from pyspark.sql import functions as F
-    from fundlake.operators.relational import top_k_ranked
     fd = FundData(spark, data_dir, reuse=True)
     fd.materialize_statistics()
     both = fd.alpha.where(F.col("alpha").isNotNull() & F.col("beta").isNotNull())
@@ -294,8 +290,6 @@ def performance_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- series views -------------------------------------------------------------------
 
 def nearest_nav_on_date(spark: SparkSession, data_dir: str, target_date: str = "2024-12-31") -> DataFrame:
-    from pyspark.sql import functions as F
-    from fundlake.operators.timeseries import nearest_observation
     target = F.lit(target_date).cast("date")
     nav = FundData(spark, data_dir).nav
     return (nav.groupBy("amfi_code").agg(nearest_observation(target).alias("_n"))
@@ -304,18 +298,15 @@ def nearest_nav_on_date(spark: SparkSession, data_dir: str, target_date: str = "
 
 
 def nav_series_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fundlake.operators.timeseries import series_endpoints
     return series_endpoints(FundData(spark, data_dir).nav, "amfi_code")
 
 
 def drawdown_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fundlake.operators.timeseries import drawdown_series as dd
-    return dd(FundData(spark, data_dir).nav, "amfi_code").select(
+    return timeseries.drawdown_series(FundData(spark, data_dir).nav, "amfi_code").select(
         "amfi_code", "date", "nav", "running_peak", "drawdown", "peak_date")
 
 
 def rebased_nav(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fundlake.operators.timeseries import rebase
     return rebase(FundData(spark, data_dir).nav, "amfi_code", "date", "nav", "rebased").select(
         "amfi_code", "date", "rebased")
 
@@ -325,7 +316,6 @@ PANEL_INDICES = ("NIFTY50", "NIFTY100", "BROAD500", "MIDSMALL400", "BONDCOMP", "
 
 
 def benchmark_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    from fundlake.operators.relational import pivot_series
     bench = FundData(spark, data_dir).bench
     return pivot_series(bench, "date", "index_name", "close_value", PANEL_INDICES).select("date", *PANEL_INDICES)
 
@@ -498,7 +488,6 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_all_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean all ten datasets, write each clean table and the audit; return row counts."""
-    from pyspark.sql import functions as F
     fd = FundData(spark, data_dir, reuse=True)
     out = new_run_dir(spark, "clean")
     for name in CLEANED_DATASETS:
