@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import decontamination, line_dedup, simhash
-from fundlake.llm.texts import read_table
+from fundlake.llm import (decontamination, html_text, line_dedup, nearest, passages, quality, sentence_pieces, simhash,
+                          url_filter)
+from fundlake.llm.texts import read_table, tokenizer_file
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +24,46 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and group of near-duplicates."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+#: The rules that decide before the learned templates do.
+URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's host, path and verdict."""
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every 50th embedding among all others."""
+    table = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    vectors = nearest.integer_vectors(table, "vector")
+    return nearest.top_k(vectors.where("id % 50 = 0"), vectors, k=5)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.Model:
+    return quality.train(read_table(spark, data_dir, "documents"),
+                         quality.grade_labels(read_table(spark, data_dir, "labels")), n_grades=3)
+
+
+def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected grade and whether to keep it."""
+    return quality.quality_scores(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token ids, and the text that they decode to."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = sentence_pieces.encode(read_table(spark, data_dir, "documents"), model)
+    return sentence_pieces.decode(encoded, model).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "text")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that an earlier document has too."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's visible text, laid out."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages"))
