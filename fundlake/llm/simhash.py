@@ -18,7 +18,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -81,16 +81,16 @@ def _views(max_distance: int) -> list[list[int]]:
     return [[b for b in range(64) if not low <= b < high] for low, high in ((0, 21), (21, 42), (42, 64))]
 
 
+def _ball(kept: list[int], radius: int) -> Column:
+    """All values within ``radius`` flipped bits of the fingerprint's ``kept`` bits."""
+    seen = F.col("fingerprint").bitwiseAND(F.lit(_signed(sum(1 << b for b in kept))))
+    flips = [sum(1 << b for b in bits) for size in range(radius + 1) for bits in combinations(kept, size)]
+    return F.transform(F.array(*[F.lit(_signed(flip)) for flip in flips]), lambda flip: seen.bitwiseXOR(flip))
+
+
 def near_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """All pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_distance`` bits."""
-    balls = []
-    for kept in _views(max_distance):
-        flips = [sum(1 << b for b in bits) for size in range(max_distance // 2 + 1)
-                 for bits in combinations(kept, size)]
-        balls.append(F.transform(
-            F.array(*[F.lit(_signed(flip)) for flip in flips]),
-            lambda flip, mask=_signed(sum(1 << b for b in kept)):
-                F.col("fingerprint").bitwiseAND(F.lit(mask)).bitwiseXOR(flip)))
+    balls = [_ball(kept, max_distance // 2) for kept in _views(max_distance)]
     variants = distinct.select("fingerprint", F.explode(F.concat(*balls)).alias("variant"))
     # Nearly all values are emitted by one fingerprint only and are dropped where they were shuffled to.
     same = Window.partitionBy("variant")
