@@ -68,12 +68,13 @@ class Model(NamedTuple):
 def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int = EPOCHS,
         shrink: float = 1e-4) -> Model:
     """Maximum likelihood of the cumulative-link model, by Adam on all rows at once."""
+    # Held as 32-bit numbers, one per feature and text, since this is the largest thing on Spark's driver.
     sizes = np.array([len(t) for t in texts])
-    column = np.concatenate([*texts, np.zeros(0, np.int64)])
+    column = np.concatenate([*texts, np.zeros(0, np.int32)]).astype(np.int32, copy=False)
     common = (np.bincount(column, minlength=1 << FEATURE_BITS) >= FEATURE_DOCUMENTS)[column]
-    row = np.repeat(np.arange(len(texts)), sizes)[common]
+    row = np.repeat(np.arange(len(texts), dtype=np.int32), sizes)[common]
     column = column[common]
-    value = (np.maximum(sizes, 1.0) ** -LENGTH_POWER)[row]
+    value = np.maximum(sizes, 1.0) ** -LENGTH_POWER
     # Thresholds start at the observed shares and are kept in order by their positive steps.
     share = np.array([(np.sum(grades > k) + 1) / (len(grades) + 2) for k in range(n_grades - 1)])
     start = np.log((1 - share) / share)
@@ -83,7 +84,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int
     k = n_grades - 1
     for epoch in range(1, epochs + 1):
         thresholds = params[0] + np.concatenate([[0], np.cumsum(np.exp(params[1:k]))])
-        position = np.bincount(row, params[k:][column] * value, len(texts))
+        position = np.bincount(row, params[k:][column], len(texts)) * value
         edge = np.concatenate([[-np.inf], thresholds, [np.inf]])
         upper = 1 / (1 + np.exp(np.clip(position - edge[grades + 1], -50, 50)))  # P(grade <= own)
         lower = 1 / (1 + np.exp(np.clip(position - edge[grades], -50, 50)))      # P(grade < own)
@@ -93,7 +94,7 @@ def fit(texts: list[np.ndarray], grades: np.ndarray, n_grades: int, epochs: int
         slope = np.empty_like(params)
         slope[0] = by_threshold.sum()
         slope[1:k] = np.exp(params[1:k]) * np.cumsum(by_threshold[::-1])[::-1][1:]
-        slope[k:] = np.bincount(column, ((du - dl) / len(texts))[row] * value, 1 << FEATURE_BITS) + shrink * params[k:]
+        slope[k:] = np.bincount(column, ((du - dl) * value / len(texts))[row], 1 << FEATURE_BITS) + shrink * params[k:]
         mean = 0.9 * mean + 0.1 * slope
         spread = 0.99 * spread + 0.01 * slope ** 2
         params -= 0.1 * (mean / (1 - 0.9 ** epoch)) / (np.sqrt(spread / (1 - 0.99 ** epoch)) + 1e-8)
@@ -120,7 +121,7 @@ def train(documents: DataFrame, ratings: DataFrame, n_grades: int, max_documents
             .mapInArrow(_featurize, "grade int, found binary").collect())
     if not rows:
         return Model(np.zeros(1 << FEATURE_BITS, np.float32), np.log(np.arange(1, n_grades) / np.arange(n_grades - 1, 0, -1)))
-    return fit([np.frombuffer(r.found, "<i4").astype(np.int64) for r in rows], np.array([r.grade for r in rows]), n_grades)
+    return fit([np.frombuffer(r.found, "<i4") for r in rows], np.array([r.grade for r in rows]), n_grades)
 
 
 _SCORES = "_fdl_above"
