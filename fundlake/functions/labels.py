@@ -85,10 +85,18 @@ def truncate_label(c: Column | str, n: int = 25, always: bool = False) -> Column
 def format_metric(label: str, value: Column | str, percent: bool = False, digits: int = 2) -> Column:
     """Display text such as ``Sharpe 1.45`` or ``Alpha 30.34%``.
 
-    The number is first rounded half to even in double arithmetic (0.125 -> 0.12,
-    1.015 -> 1.01), then printed with exactly ``digits`` decimals.
+    The number is rounded from the double's exact value, halves to even (0.125 -> 0.12,
+    2.675 -> 2.67, since that double lies below 2.675), and printed with ``digits`` decimals.
     """
     v = _col(value) * F.lit(100.0) if percent else _col(value)
     scale = float(10 ** digits)
-    text = F.format_string(f"%.{digits}f", F.rint(v * F.lit(scale)) / F.lit(scale))
+    # A product that lands on a half may owe that to rounding; its error says on which side the exact value lies.
+    product = v * F.lit(scale)
+    split = v * F.lit(134217729.0)  # 2^27 + 1 splits a double into halves whose products are exact
+    high = split - (split - v)
+    error = (high * F.lit(scale) - product) + (v - high) * F.lit(scale)
+    on_half = product - F.floor(product) == 0.5
+    whole = (F.when(on_half & (error > 0), F.ceil(product)).when(on_half & (error < 0), F.floor(product))
+             .otherwise(F.rint(product)))
+    text = F.format_string(f"%.{digits}f", whole / F.lit(scale))
     return F.concat(F.lit(label + " "), text, F.lit("%" if percent else ""))

@@ -11,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlake.functions.labels import truncate_label
 from fundlake.operators import timeseries
 from fundlake.operators.relational import pivot_series, top_k, top_k_ranked
 from fundlake.operators.timeseries import nearest_observation, rebase, series_endpoints
 
 from fundlake.plans import cleaning, distribution, metrics, quality, reports, scorecard, warehouse
+from fundlake.plans.exports import EXPORT_DIGITS, RETURN_DIGITS, SCORE_DIGITS
 from fundlake.session import materialize, new_run_dir
 from fundlake.sources import feed
-from fundlake.sources.landed import CLEANED_DATASETS, Landed, table_exists, table_path
+from fundlake.sources.landed import CLEANED_DATASETS, Landed, is_folder, table_exists, table_path
+from fundlake.sources.sinks import write_csv
 from fundlake.streaming.nav_feed import run_nav_feed_stream
 
 
@@ -130,78 +133,94 @@ class FundData:
 
 # --- cleaning -----------------------------------------------------------------
 
+def _write_clean(fd: FundData, name: str) -> DataFrame:
+    """Write one clean table and its audit, and return the stored table."""
+    clean = fd.clean(name)
+    if name == "nav_history":
+        clean = clean.orderBy("amfi_code", "date")
+    materialize(fd.cleaned[name].audit(), f"clean_audit/{name}")
+    return materialize(clean, f"clean/{name}")
+
+
+def _export(metric: DataFrame, name: str, digits: int = EXPORT_DIGITS, special: dict[str, int] | None = None) -> DataFrame:
+    """Store a metric, write it once more as rounded CSV, and return the stored, unrounded rows."""
+    stored = materialize(metric, name)
+    write_csv(stored, new_run_dir(stored.sparkSession, f"exports/{name}"), digits, special)
+    return stored
+
+
 def clean_fund_master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("fund_master")
+    return _write_clean(FundData(spark, data_dir), "fund_master")
 
 
 def clean_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("nav_history")
+    return _write_clean(FundData(spark, data_dir), "nav_history")
 
 
 def nav_history_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir, fill_missing=True).clean("nav_history")
+    return _write_clean(FundData(spark, data_dir, fill_missing=True), "nav_history")
 
 
 def clean_aum(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("aum_by_fund_house")
+    return _write_clean(FundData(spark, data_dir), "aum_by_fund_house")
 
 
 def clean_sip_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("monthly_sip_inflows")
+    return _write_clean(FundData(spark, data_dir), "monthly_sip_inflows")
 
 
 def clean_category_inflows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("category_inflows")
+    return _write_clean(FundData(spark, data_dir), "category_inflows")
 
 
 def clean_folio_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("industry_folio_count")
+    return _write_clean(FundData(spark, data_dir), "industry_folio_count")
 
 
 def clean_scheme_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("scheme_performance")
+    return _write_clean(FundData(spark, data_dir), "scheme_performance")
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("investor_transactions")
+    return _write_clean(FundData(spark, data_dir), "investor_transactions")
 
 
 def clean_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("portfolio_holdings")
+    return _write_clean(FundData(spark, data_dir), "portfolio_holdings")
 
 
 def clean_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).clean("benchmark_indices")
+    return _write_clean(FundData(spark, data_dir), "benchmark_indices")
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.cleaning_audit(FundData(spark, data_dir, reuse=True).cleaned)
+    return materialize(cleaning.cleaning_audit(FundData(spark, data_dir, reuse=True).cleaned), "cleaning_audit")
 
 
 # --- metrics --------------------------------------------------------------------
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).returns
+    return _export(FundData(spark, data_dir).returns, "daily_returns", RETURN_DIGITS)
 
 
 def cagr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).cagr
+    return _export(FundData(spark, data_dir).cagr, "cagr_summary")
 
 
 def sharpe_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).sharpe
+    return _export(FundData(spark, data_dir).sharpe, "sharpe_ratio")
 
 
 def sortino_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).sortino
+    return _export(FundData(spark, data_dir).sortino, "sortino_ratio")
 
 
 def alpha_beta(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).alpha
+    return _export(FundData(spark, data_dir).alpha, "alpha_beta")
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir).drawdown
+    return _export(FundData(spark, data_dir).drawdown, "max_drawdown")
 
 
 def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -209,11 +228,11 @@ def benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fund_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FundData(spark, data_dir, reuse=True).scorecard
+    return _export(FundData(spark, data_dir).scorecard, "fund_scorecard", special={"composite_score": SCORE_DIGITS})
 
 
 def sharpe_vs_sortino(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    fd = FundData(spark, data_dir, reuse=True)
+    fd = FundData(spark, data_dir)
     fd.materialize_statistics()
     both = fd.sharpe.select("amfi_code", "scheme_name", "sharpe_ratio").join(
         fd.sortino.select("amfi_code", "sortino_ratio"), "amfi_code")
@@ -225,7 +244,7 @@ def top_sharpe_funds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def top_cagr_by_horizon(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    fd = FundData(spark, data_dir, reuse=True)
+    fd = FundData(spark, data_dir)
     fd.materialize_statistics()
     parts = []
     for label, col in (("1Y", "cagr_1y"), ("3Y", "cagr_3y"), ("5Y", "cagr_5y")):
@@ -240,7 +259,7 @@ def worst_drawdowns(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
 
 
 def top_alpha_beta_funds(spark: SparkSession, data_dir: str, k_alpha: int = 5, k_beta: int = 2) -> DataFrame:
-    fd = FundData(spark, data_dir, reuse=True)
+    fd = FundData(spark, data_dir)
     fd.materialize_statistics()
     both = fd.alpha.where(F.col("alpha").isNotNull() & F.col("beta").isNotNull())
     a = top_k_ranked(both, "alpha", k_alpha).select(F.lit("alpha").alias("ranking"), F.col("rank_no").cast("int"),
@@ -251,11 +270,11 @@ def top_alpha_beta_funds(spark: SparkSession, data_dir: str, k_alpha: int = 5, k
 
 
 def top_scorecard_funds(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
-    return scorecard.top_scorecard_funds(FundData(spark, data_dir, reuse=True).scorecard, k)
+    return scorecard.top_scorecard_funds(FundData(spark, data_dir).scorecard, k)
 
 
 def performance_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.performance_highlights(FundData(spark, data_dir, reuse=True).scorecard)
+    return scorecard.performance_highlights(FundData(spark, data_dir).scorecard)
 
 
 def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +283,13 @@ def benchmark_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     fd = FundData(spark, data_dir, reuse=True)
-    return scorecard.tracking_error(fd.panel, fd.funds)
+    return scorecard.tracking_error(fd.panel, fd.funds, scorecard.top_funds(fd.scorecard))
 
 
 def category_median_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scorecard.category_median_cagr(FundData(spark, data_dir).cagr)
+    fd = FundData(spark, data_dir)
+    fd.materialize_statistics()
+    return scorecard.category_median_cagr(fd.cagr)
 
 
 def category_median_cagr_long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,7 +305,7 @@ def performance_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     card = fd.scorecard
     return scorecard.performance_insights(
         fd.cagr, fd.sharpe, fd.sortino, fd.drawdown, fd.alpha, card,
-        scorecard.category_median_cagr(fd.cagr), scorecard.tracking_error(fd.panel, fd.funds))
+        scorecard.category_median_cagr(fd.cagr), scorecard.tracking_error(fd.panel, fd.funds, scorecard.top_funds(fd.scorecard)))
 
 
 # --- series views -------------------------------------------------------------------
@@ -320,6 +341,14 @@ def benchmark_wide_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_series(bench, "date", "index_name", "close_value", PANEL_INDICES).select("date", *PANEL_INDICES)
 
 
+def fund_chart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fund names cut to length for chart axes, legends and points."""
+    return FundData(spark, data_dir).funds.select(
+        "amfi_code", truncate_label("scheme_name", 25).alias("axis_label"),
+        truncate_label("scheme_name", 20, always=True).alias("legend_label"),
+        truncate_label("scheme_name", 15, always=True).alias("point_label"))
+
+
 # --- reports -------------------------------------------------------------------------
 
 def top_funds_by_aum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,6 +403,16 @@ def fund_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.fund_net_flows(FundData(spark, data_dir).clean("investor_transactions"))
 
 
+def investor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Investors by the month of their first transaction, with activity and flows in each later month."""
+    return reports.investor_cohorts(FundData(spark, data_dir).clean("investor_transactions"))
+
+
+def holdings_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight that every pair of funds holds in common stocks."""
+    return reports.holdings_overlap(FundData(spark, data_dir).clean("portfolio_holdings"))
+
+
 def distinct_investors_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_investors_by_fund(FundData(spark, data_dir).clean("investor_transactions"))
 
@@ -511,23 +550,41 @@ def run_performance_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- NAV feed --------------------------------------------------------------------------
 
 def parse_nav_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.parse_nav_payloads(Landed(spark, data_dir).nav_feed)
+    """Entries of the accepted fetches; rejected fetches are written aside with their reason."""
+    landed = Landed(spark, data_dir).nav_feed
+    materialize(feed.nav_feed_rejects(landed), "nav_feed_rejects")
+    return feed.parse_nav_payloads(landed)
 
 
 def nav_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.nav_feed_rejects(Landed(spark, data_dir).nav_feed)
 
 
-def refresh_nav_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh a fresh per-fund store from the landed feed and return its current series."""
-    store = new_run_dir(spark, "nav_by_fund")
+def refresh_nav_by_fund(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the per-fund store up to date with the landed feed and return its current series.
+
+    ``store`` is the store's lasting location; without one, a new store is made.
+    """
+    store = store or new_run_dir(spark, "nav_by_fund")
     feed.write_nav_by_fund(feed.refresh_nav_by_fund(Landed(spark, data_dir).nav_feed), store)
     return feed.read_nav_by_fund(spark, store)
 
 
-def stream_nav_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed file into a fresh store and return the maintained series."""
-    return run_nav_feed_stream(spark, data_dir, new_run_dir(spark, "nav_stream"), file_pattern="nav_feed.parquet")
+def stream_nav_feed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the landed feed, one file or a folder of files, into a store and return the maintained series.
+
+    A second call with the same ``store`` goes on where the first one stopped.
+    """
+    path = table_path(data_dir, "nav_feed")
+    source, files = (path, "*.parquet") if is_folder(spark, path) else (data_dir, "nav_feed.parquet")
+    return run_nav_feed_stream(spark, source, store or new_run_dir(spark, "nav_stream"), file_pattern=files)
+
+
+def update_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean NAV history with each fund's latest download merged in, written as a table."""
+    fd = FundData(spark, data_dir)
+    latest = feed.refresh_nav_by_fund(fd.landed.nav_feed).join(fd.funds.select("amfi_code"), "amfi_code", "left_semi")
+    return materialize(feed.merge_history(fd.nav, latest), "nav_history_updated")
 
 
 # --- industry trends -----------------------------------------------------------------

@@ -1,15 +1,12 @@
 """Distributed order statistics: global positions, ranks, quantiles, medians.
 
 Spark's exact ``percentile``/``median`` aggregates and un-partitioned windows
-hold a whole group in one task. These helpers instead split the global order
-into buckets bounded by sampled quantiles of the sort key, number rows inside
-each bucket, and add per-bucket offsets from a table with one row per bucket.
-The only data brought to one place are the sampled bounds and that offsets
-table, both bounded by the bucket count.
-
-A tie-break hash of the row spreads a heavily repeated value over several
-range partitions, so a value held by a third of all rows does not land in one
-task either.
+hold a whole group in one task. These helpers instead range-partition the rows,
+number them inside each partition and add per-partition offsets. Only the table of
+offsets, with one row per partition, comes to one place.
+
+A tie-break hash over all columns of a row spreads a heavily repeated value over
+several partitions, so a value held by a third of all rows does not land in one task.
 """
 
 from __future__ import annotations
@@ -19,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.session import shuffle_partitions
+from fundlake.session import materialize, shuffle_partitions
 
 _PID, _MID, _OFF, _N = "_op_pid", "_op_mid", "_op_off", "_op_n"
 
@@ -34,107 +31,34 @@ def spread_hash(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-#: Sampled sort keys per bucket when choosing bucket bounds.
-SAMPLES_PER_BUCKET = 20
-#: Upper limit on buckets (keeps the bucket-search expression small).
-MAX_BUCKETS = 1024
-
-
-def _bucket_bounds(df: DataFrame, keys: list[Column], buckets: int) -> list[tuple]:
-    """Sorted sample quantiles of the composite sort key: at most ``buckets - 1`` bounds.
-
-    A fixed-seed sample of about SAMPLES_PER_BUCKET keys per bucket is the only
-    data brought to the driver, so its size is bounded by the bucket count.
-    """
-    total = df.count()
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / total)
-    sample = (df.select(*[k.alias(f"_k{i}") for i, k in enumerate(keys)])
-              .sample(withReplacement=False, fraction=fraction, seed=7)
-              .orderBy(*[F.col(f"_k{i}").asc_nulls_first() for i in range(len(keys))])
-              .limit(4 * SAMPLES_PER_BUCKET * buckets).collect())
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    bounds = []
-    for b in range(1, buckets):
-        row = tuple(sample[min(len(sample) - 1, int(b * step))])
-        if not bounds or row != bounds[-1]:
-            bounds.append(row)
-    return bounds
-
-
-def _bucket_of(keys: list[Column], bounds: list[tuple], types) -> Column:
-    """Number of bounds strictly below the row's key, by binary search (depth log2 of bounds)."""
-    key = F.struct(*[k.alias(f"f{i}") for i, k in enumerate(keys)])
-    lits = [F.struct(*[F.lit(v).cast(t).alias(f"f{i}") for i, (v, t) in enumerate(zip(b, types))]) for b in bounds]
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(lits[mid] < key, search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
-
-
-def global_positions(df: DataFrame, order_by: Sequence[Column | str], out: str = "pos",
-                     buckets: int | None = None) -> DataFrame:
+def global_positions(df: DataFrame, order_by: Sequence[Column | str], out: str = "pos") -> DataFrame:
     """Attach the 1-based position of every row in the order given by ``order_by``.
 
     Rows equal on all of ``order_by`` get consecutive positions in an unspecified
-    order; append a tie-break column when that order matters. The input must be
-    deterministic (it is evaluated twice: numbering and bucket sizes).
+    order, and stay in one partition; append a tie-break column to spread them.
 
-    Rows are split into ordered buckets by sampled bounds of the sort key, each
-    bucket is numbered by a window over that bucket only, and bucket sizes give
-    the offsets. Bucket assignment is a pure function of the row, so the two
-    passes agree however Spark schedules them.
+    Spark range-partitions and sorts the rows, each row keeps its partition and
+    its number in it, and the result is stored once. Partition sizes, read from
+    the stored rows, then give the offsets.
     """
-    n = min(MAX_BUCKETS, buckets or shuffle_partitions(df.sparkSession))
-    keys = [_as_col(c) for c in order_by]
-    types = [df.select(k).schema.fields[0].dataType for k in keys]
-    bounds = _bucket_bounds(df, keys, n)
-    bucketed = df.withColumn(_PID, _bucket_of(keys, bounds, types))
-    w = Window.partitionBy(_PID).orderBy(*[k.asc_nulls_first() for k in keys])
-    numbered = bucketed.withColumn(_MID, F.row_number().over(w))
-    sizes = bucketed.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PID, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
-    return (numbered.join(F.broadcast(offsets), _PID)
-            .withColumn(out, F.col(_OFF) + F.col(_MID))
-            .drop(_PID, _MID, _OFF))
-
+    keys = [_as_col(c).asc_nulls_first() for c in order_by]
+    ordered = df.repartitionByRange(shuffle_partitions(df.sparkSession), *keys).sortWithinPartitions(*keys)
+    stored = materialize(_numbered(ordered), "ordered_rows")
+    return _with_offsets(stored, stored.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N)), out)
 
-def average_rank(df: DataFrame, value: str, out: str, ascending: bool = True,
-                 buckets: int | None = None) -> DataFrame:
-    """Attach the average 1-based rank of ``value`` among ties (NULL stays NULL).
-
-    Average rank = (first position + last position) / 2 of the run of equal
-    values; the runs are summarised by a partial aggregate and joined back on
-    the value.
-    """
-    present = df.where(F.col(value).isNotNull())
-    sort_value = F.col(value) if ascending else -F.col(value)
-    tie = spread_hash(df).alias("_op_tie")
-    pos = global_positions(present.select(sort_value.alias("_op_v"), tie),
-                           ["_op_v", "_op_tie"], out="_op_pos", buckets=buckets)
-    runs = pos.groupBy("_op_v").agg(((F.min("_op_pos") + F.max("_op_pos")) / F.lit(2.0)).alias(out))
-    return (df.withColumn("_op_v", sort_value).join(runs, "_op_v", "left").drop("_op_v"))
 
+def _numbered(df: DataFrame) -> DataFrame:
+    """Add each row's partition and its number in that partition, from 0."""
+    index = F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(1 << 33)
+    return df.withColumns({_PID: F.spark_partition_id(), _MID: index})
 
-def percentile_rank(df: DataFrame, value: str, out: str, ascending: bool = True,
-                    total: Column | None = None) -> DataFrame:
-    """Average rank among ties divided by the row count (1, 2, 2, 3 -> 0.25, 0.625, 0.625, 1).
 
-    The divisor is the number of rows of ``df`` (NULL values included) unless
-    ``total`` is given. NULL values get a NULL rank.
-    """
-    ranked = average_rank(df, value, "_op_avg_rank", ascending)
-    n = df.agg(F.count(F.lit(1)).alias("_op_total"))
-    result = ranked.crossJoin(F.broadcast(n)) if total is None else ranked.withColumn("_op_total", total)
-    return result.withColumn(out, F.col("_op_avg_rank") / F.col("_op_total")).drop("_op_avg_rank", "_op_total")
+def _with_offsets(numbered: DataFrame, sizes: DataFrame, out: str) -> DataFrame:
+    """Turn numbers within partitions into positions 1, 2, ... over all of them."""
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    offsets = sizes.select(_PID, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
+    return (numbered.join(F.broadcast(offsets), _PID)
+            .withColumn(out, F.col(_OFF) + F.col(_MID) + F.lit(1)).drop(_PID, _MID, _OFF))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
@@ -148,9 +72,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     absent.
     """
     groups = list(group_by)
-    present = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_op_v"))
-    tie = spread_hash(present).alias("_op_tie")
-    ordered = global_positions(present.select("*", tie), [*groups, "_op_v", "_op_tie"], out="_op_pos")
+    present = df.where(F.col(value).isNotNull()).select(
+        *groups, F.col(value).alias("_op_v"), spread_hash(df).alias("_op_tie"))
+    ordered = global_positions(present, [*groups, "_op_v", "_op_tie"], out="_op_pos")
     spans = ordered.groupBy(*groups).agg(F.min("_op_pos").alias("_op_start"),
                                          F.count(F.lit(1)).alias("n"))
     local = (ordered.join(spans, groups, "inner") if groups else ordered.crossJoin(F.broadcast(spans)))
@@ -190,15 +114,8 @@ def add_surrogate_key(df: DataFrame, name: str) -> DataFrame:
     (for example a table read back from files), because ids follow the input
     partitioning.
     """
-    numbered = (df.withColumn(_PID, F.spark_partition_id())
-                .withColumn(_MID, F.monotonically_increasing_id()))
     sizes = df.groupBy(F.spark_partition_id().alias(_PID)).agg(F.count(F.lit(1)).alias(_N))
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PID, F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFF))
-    local_index = F.col(_MID) - F.col(_PID).cast("long") * F.lit(1 << 33)
-    return (numbered.join(F.broadcast(offsets), _PID)
-            .withColumn(name, F.col(_OFF) + local_index + F.lit(1))
-            .drop(_PID, _MID, _OFF))
+    return _with_offsets(_numbered(df), sizes, name)
 
 
 def grouped_average_rank(long: DataFrame, group: str, value: str, out: str,

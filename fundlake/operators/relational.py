@@ -113,14 +113,3 @@ def melt(df: DataFrame, ids: Sequence[str], columns: Sequence[str], labels: dict
     long = df.unpivot(list(ids), list(columns), variable, value)
     mapping = F.create_map(*[F.lit(x) for kv in labels.items() for x in kv])
     return long.withColumn(variable, F.element_at(mapping, F.col(variable)))
-
-
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast-hint ``df`` only after checking it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame is
-    returned unhinted and the optimizer plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -104,9 +104,9 @@ def _dedup_step(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") -
 
 
 def _orphan_step(df: DataFrame, funds: DataFrame, key: str = "amfi_code") -> DataFrame:
-    """NULL fund ids are bad keys; non-NULL ids missing from the fund master are orphans."""
+    """Fund ids that are NULL or missing from the fund master are orphans."""
     marked = mark_referenced(df, funds, key, flag="_ref")
-    return _tag(marked, (BAD_KEY, F.col(key).isNull()), (ORPHAN, ~F.col("_ref"))).drop("_ref")
+    return _tag(marked, (ORPHAN, F.col(key).isNull() | ~F.col("_ref"))).drop("_ref")
 
 
 def _orphan_ids(key: str = "amfi_code") -> Column:

@@ -20,13 +20,13 @@ from fundlake.session import materialize
 
 #: Probabilities reported by the approximate quantile table.
 APPROX_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
-#: Kernel contributions beyond this many bandwidths are below 1e-21 of the peak and skipped.
-KDE_CUTOFF_BANDWIDTHS = 10.0
+#: Beyond this many bandwidths the kernel is exactly 0 in a double.
+KDE_REACH_BANDWIDTHS = 39.0
 
 
 def pooled(returns: DataFrame, value: str = "daily_return") -> DataFrame:
-    """The non-NULL returns of all funds as a single column ``x``."""
-    return returns.where(F.col(value).isNotNull()).select(F.col(value).alias("x"))
+    """The non-NULL returns of all funds as column ``x``, with the fund and date that tell equal returns apart."""
+    return returns.where(F.col(value).isNotNull()).select(F.col(value).alias("x"), "amfi_code", "date")
 
 
 def return_summary(x: DataFrame) -> DataFrame:
@@ -91,10 +91,9 @@ def return_box_stats(x: DataFrame) -> DataFrame:
 def return_kde(x: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min - 3h to max + 3h.
 
-    h = s * n^(-1/5) (Scott's rule). Equal values are first merged with a count,
-    then each distinct value adds its kernel only to the grid points within
-    ``KDE_CUTOFF_BANDWIDTHS`` bandwidths, so the work per value is bounded and
-    no value-by-grid cross product is formed. No rows when n < 2 or s = 0.
+    h = s * n^(-1/5) (Scott's rule). Each value adds its kernel to the grid points
+    within ``KDE_REACH_BANDWIDTHS``; at all others it is exactly 0. The sums per grid
+    point are partial before the shuffle. No rows when n < 2 or s = 0.
     """
     spark = x.sparkSession
     stats = (x.agg(F.count("x").alias("n"), F.stddev_samp("x").alias("s"), F.min("x").alias("mn"),
@@ -103,16 +102,15 @@ def return_kde(x: DataFrame, points: int = 200) -> DataFrame:
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
              .withColumn("g0", F.col("mn") - 3 * F.col("h"))
              .withColumn("step", (F.col("mx") + 3 * F.col("h") - F.col("g0")) / F.lit(float(points - 1))))
-    values = x.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
-    reach = F.lit(KDE_CUTOFF_BANDWIDTHS) * F.col("h")
+    reach = F.lit(KDE_REACH_BANDWIDTHS) * F.col("h")
     first = F.greatest(F.ceil((F.col("x") - reach - F.col("g0")) / F.col("step")), F.lit(0))
     last = F.least(F.floor((F.col("x") + reach - F.col("g0")) / F.col("step")), F.lit(points - 1))
-    touched = (values.crossJoin(F.broadcast(stats))
-               .select("x", "w", "h", "g0", "step", "n",
+    touched = (x.crossJoin(F.broadcast(stats))
+               .select("x", "h", "g0", "step", "n",
                        F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point_no")))
     gx = F.col("g0") + F.col("point_no") * F.col("step")
     z = (gx - F.col("x")) / F.col("h")
-    sums = touched.groupBy("point_no").agg(F.sum(F.col("w") * F.exp(-0.5 * z * z)).alias("_k"))
+    sums = touched.groupBy("point_no").agg(F.sum(F.exp(-0.5 * z * z)).alias("_k"))
     grid = (spark.range(points).select(F.col("id").cast("int").alias("point_no"))
             .crossJoin(F.broadcast(stats)))
     norm = F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))
@@ -123,9 +121,8 @@ def return_kde(x: DataFrame, points: int = 200) -> DataFrame:
 
 def return_qq(x: DataFrame) -> DataFrame:
     """Ordered returns against normal quantiles at Filliben plotting positions, with the LS line."""
-    x = materialize(x, "pooled_returns")
-    n = x.agg(F.count(F.lit(1)).alias("n"))
     ranked = global_positions(x.select("x", spread_hash(x).alias("_tie")), ["x", "_tie"], out="rank_no")
+    n = ranked.agg(F.count(F.lit(1)).alias("n"))
     nn = F.col("n").cast("double")
     last_pos = F.pow(F.lit(0.5), F.lit(1.0) / nn)
     m = (F.when(F.col("rank_no") == F.col("n"), last_pos)

@@ -40,6 +40,6 @@ def run_analytics(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     write_csv(export, f"{out}/fund_scorecard", single_file=True)
     insights = scorecard.performance_insights(
         fd.cagr, fd.sharpe, fd.sortino, fd.drawdown, fd.alpha, card,
-        scorecard.category_median_cagr(fd.cagr), scorecard.tracking_error(fd.panel, fd.funds))
+        scorecard.category_median_cagr(fd.cagr), scorecard.tracking_error(fd.panel, fd.funds, scorecard.top_funds(fd.scorecard)))
     write_table(insights, f"{out}/performance_insights")
     return spark.read.option("header", True).schema(export.schema).csv(f"{out}/fund_scorecard")

@@ -731,7 +731,7 @@ def _audit_sql() -> str:
     fm = f"SELECT *, CASE WHEN amfi_code IS NULL THEN 'bad_key' END AS r0 FROM fund_master"
     fm_t = f"SELECT *, r1 AS r FROM ({_dedup_tag(fm, 'amfi_code')})"
     nav0 = f"""SELECT amfi_code, {_iso_date('date')} AS date, nav, ingest_seq,
-      CASE WHEN amfi_code IS NULL THEN 'bad_key' WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
+      CASE WHEN amfi_code IS NULL OR amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
            WHEN {_iso_date('date')} IS NULL THEN 'bad_key' END AS r0 FROM nav_history"""
     nav_t = f"""SELECT *, coalesce(r1, CASE WHEN nav IS NULL OR nav <= 0 THEN 'non_positive' END) AS r
       FROM ({_dedup_tag(nav0, 'amfi_code, date')})"""
@@ -746,18 +746,17 @@ def _audit_sql() -> str:
     fol0 = f"""SELECT {_month('month')} AS m, ingest_seq,
       CASE WHEN {_month('month')} IS NULL THEN 'bad_key' END AS r0 FROM industry_folio_count"""
     perf0 = f"""SELECT amfi_code, sharpe_ratio, expense_ratio_pct, ingest_seq,
-      CASE WHEN amfi_code IS NULL THEN 'bad_key' WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan' END AS r0
+      CASE WHEN amfi_code IS NULL OR amfi_code NOT IN {_VALID_IDS} THEN 'orphan' END AS r0
       FROM scheme_performance"""
     tx_t = f"""SELECT *, CASE WHEN r_pre IS NULL AND {_iso_date('transaction_date')} IS NULL THEN 'bad_key'
              ELSE r_pre END AS r FROM (
-      SELECT *, CASE WHEN amfi_code IS NULL THEN 'bad_key' WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
+      SELECT *, CASE WHEN amfi_code IS NULL OR amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
                      WHEN amount_inr IS NULL OR amount_inr <= 0 THEN 'non_positive' END AS r_pre,
              amfi_code IS NOT NULL AND amfi_code IN {_VALID_IDS} AS reached_type,
              coalesce(upper({_strip('transaction_type')}) IN ('SIP', 'LUMPSUM', 'REDEMPTION'), false) AS type_ok,
              coalesce({_strip('kyc_status')} IN ('Verified', 'Pending'), false) AS kyc_ok
       FROM investor_transactions)"""
-    hold_t = f"""SELECT amfi_code, CASE WHEN amfi_code IS NULL THEN 'bad_key'
-             WHEN amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
+    hold_t = f"""SELECT amfi_code, CASE WHEN amfi_code IS NULL OR amfi_code NOT IN {_VALID_IDS} THEN 'orphan'
              WHEN {_strip('stock_symbol')} IS NULL OR {_iso_date('portfolio_date')} IS NULL THEN 'bad_key' END AS r
       FROM portfolio_holdings"""
     bench0 = f"""SELECT {_iso_date('date')} AS d, {_strip('index_name')} AS i, ingest_seq,

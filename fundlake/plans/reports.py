@@ -232,3 +232,35 @@ def sip_yoy_recomputed(sip: DataFrame, tolerance_pct_points: float = 0.5) -> Dat
     diff = F.col("computed_yoy_pct") - F.col("stored_yoy_pct")
     return out.select("*", diff.alias("difference_pct_points"),
                       F.coalesce(F.abs(diff) <= tolerance_pct_points, F.lit(False)).alias("agrees"))
+
+
+def investor_cohorts(transactions: DataFrame) -> DataFrame:
+    """Per first month and later month: the cohort's size, active investors and flows.
+
+    Transactions are first summed per investor and month, so a busy investor or month is
+    reduced before anything is joined.
+    """
+    month = F.date_format("transaction_date", "yyyy-MM")
+    bought = F.when(F.col("transaction_type").isin("SIP", "LUMPSUM"), F.col("amount_inr")).otherwise(0.0)
+    sold = F.when(F.col("transaction_type") == "REDEMPTION", F.col("amount_inr")).otherwise(0.0)
+    monthly = (transactions.where("investor_id is not null").groupBy("investor_id", month.alias("month"))
+               .agg(F.sum(bought).alias("inflow"), F.sum(sold).alias("outflow")))
+    first = monthly.groupBy("investor_id").agg(F.min("month").alias("cohort_month"))
+    cohorts = monthly.join(first, "investor_id").groupBy("cohort_month", "month").agg(
+        F.count("*").alias("active_investors"), F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"))
+    sizes = cohorts.where("month = cohort_month").select("cohort_month", F.col("active_investors").alias("cohort_investors"))
+    since = F.months_between(F.to_date("month", "yyyy-MM"), F.to_date("cohort_month", "yyyy-MM")).cast("int")
+    return cohorts.join(sizes, "cohort_month").select(
+        "cohort_month", "month", since.alias("months_since"), "cohort_investors", "active_investors", "inflow", "outflow",
+        (F.col("inflow") - F.col("outflow")).alias("net_flow"))
+
+
+def holdings_overlap(holdings: DataFrame) -> DataFrame:
+    """Per date and pair of funds with common stocks: their number and the common weight."""
+    weights = (holdings.where("weight_pct is not null").groupBy("portfolio_date", "stock_symbol", "amfi_code")
+               .agg(F.sum("weight_pct").alias("weight")))
+    other = weights.select("portfolio_date", "stock_symbol", F.col("amfi_code").alias("amfi_code_b"),
+                           F.col("weight").alias("weight_b"))
+    return (weights.withColumnRenamed("amfi_code", "amfi_code_a").join(other, ["portfolio_date", "stock_symbol"])
+            .where("amfi_code_a < amfi_code_b").groupBy("portfolio_date", "amfi_code_a", "amfi_code_b")
+            .agg(F.count("*").alias("common_stocks"), F.sum(F.least("weight", "weight_b")).alias("overlap_pct")))

@@ -117,6 +117,11 @@ def performance_highlights(scorecard: DataFrame) -> DataFrame:
     return out
 
 
+def top_funds(scorecard: DataFrame, k: int = TOP_FUNDS) -> DataFrame:
+    """Codes of the ``k`` best composite scores, ties going to the smaller code."""
+    return top_k(scorecard, "composite_score", k).select("amfi_code")
+
+
 def comparison_panel(nav: DataFrame, bench: DataFrame, scorecard: DataFrame, k: int = TOP_FUNDS,
                      years: int = COMPARISON_YEARS, indices=COMPARISON_INDICES) -> DataFrame:
     """Calendar x series levels behind the benchmark comparison: date, series, level.
@@ -125,7 +130,7 @@ def comparison_panel(nav: DataFrame, bench: DataFrame, scorecard: DataFrame, k:
     calendar holds dates from (latest NAV date - ``years``) on which at least one
     top fund has a NAV and at least one listed index has a row.
     """
-    top = top_k(scorecard, "composite_score", k).select("amfi_code")
+    top = top_funds(scorecard, k)
     start = nav.agg(years_back(F.max("date"), years).alias("_start"))
     fund_rows = (nav.join(F.broadcast(top), "amfi_code", "left_semi")
                  .crossJoin(F.broadcast(start)).where(F.col("date") >= F.col("_start"))
@@ -145,12 +150,13 @@ def benchmark_comparison(panel: DataFrame) -> DataFrame:
     return rebase(panel, "series", "date", "level", "growth").select("date", "series", "level", "growth")
 
 
-def tracking_error(panel: DataFrame, funds: DataFrame, reference: str = TRACKING_INDEX,
+def tracking_error(panel: DataFrame, funds: DataFrame, top: DataFrame, reference: str = TRACKING_INDEX,
                    periods: int = 252) -> DataFrame:
     """Annualised deviation of (fund - reference) daily returns, in percent, per top fund.
 
     Levels are padded per series, returns taken against the previous calendar
-    date, and a date is kept only when every series has a return.
+    date, and a date is kept only when every series has a return. ``top`` (amfi_code)
+    lists the funds; one without any such date has a NULL error.
     """
     filled = forward_fill(panel, "series", "date", "level")
     w = Window.partitionBy("series").orderBy("date")
@@ -160,7 +166,7 @@ def tracking_error(panel: DataFrame, funds: DataFrame, reference: str = TRACKING
                 .crossJoin(F.broadcast(n_series)).where(F.col("_with_ret") == F.col("_k")).select("date"))
     ref = rets.where(F.col("series") == reference).select("date", F.col("ret").alias("_ref"))
     funds_only = rets.where(~F.col("series").isin(*COMPARISON_INDICES))
-    codes = funds_only.select("series").distinct()
+    codes = top.select(F.col("amfi_code").cast("string").alias("series"))
     active = (funds_only.join(complete, "date", "left_semi").join(ref, "date")
               .groupBy("series").agg(F.stddev_samp(F.col("ret") - F.col("_ref")).alias("_te")))
     out = (codes.join(active, "series", "left")

@@ -2,12 +2,13 @@
 
 Jobs that write tables place them under the folder the cluster names in
 ``spark.checkpoint.dir`` (a shared, fault-tolerant file system on a real
-cluster). A private temporary folder is used only when that setting is unset,
-as in local test runs.
+cluster). Only a local session may leave that setting out; it then gets a
+private temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -49,9 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder, creating a private one only when unset."""
+    """Return the checkpoint folder; a local session without one gets a private folder."""
     root = checkpoint_root(spark)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^,\]]*(,\s*\d+)?\])?", master):
+            raise ValueError(f"set spark.checkpoint.dir to a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="fundlake-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     return root

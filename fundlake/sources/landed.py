@@ -10,10 +10,12 @@ Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundlake.operators.order_stats import global_positions
+
 S, L, D, I, TS = (T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(),
                   T.TimestampType())
 
@@ -95,7 +97,12 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     missing = [c for c, _ in declared if c not in df.columns]
     if missing:
         raise MissingColumnError(f"table {name!r} lacks required columns {missing}")
-    return df.select([F.col(c).cast(t).alias(c) for c, t in declared])
+    return df.select([_no_nan(F.col(c).cast(t), t).alias(c) for c, t in declared])
+
+
+def _no_nan(c: Column, kind: T.DataType) -> Column:
+    """NaN stands for a missing number."""
+    return F.when(~F.isnan(c), c) if isinstance(kind, T.DoubleType) else c
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -111,9 +118,19 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is a folder of part files rather than one file."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read landed table ``name`` from ``data_dir`` with its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
+    """Read landed table ``name`` from ``data_dir``, as Parquet or else as CSV, with its declared schema."""
+    path = table_path(data_dir, name)
+    if not table_exists(spark, path) and table_exists(spark, csv := path.removesuffix(".parquet") + ".csv"):
+        return conform(read_raw_csv(spark, csv, name), name)
+    return conform(spark.read.parquet(path), name)
 
 
 class Landed:
@@ -150,10 +167,14 @@ NA_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan
              "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
+_LANDED_AT = "_landed_at"
+
+
 def to_number(c, integer: bool = False):
     """Lenient text -> number: junk and NaN become NULL; integers go through double, so
     '12.0' is 12 while '12.5' is NULL for an integer column."""
-    as_double = F.trim(c).try_cast("double")
+    text = F.trim(c)
+    as_double = F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
     as_double = F.when(~F.isnan(as_double), as_double)
     if not integer:
         return as_double
@@ -172,9 +193,15 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     if missing:
         raise MissingColumnError(f"table {name!r} lacks required columns {missing}")
     cols = []
+    if "ingest_seq" not in raw.columns:
+        # Spark may read larger files first, so rows are placed by file name, block and position in it.
+        at = F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(1 << 33)
+        placed = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+                            F.col("_metadata.file_block_start").alias("_block"), at.alias("_row"))
+        raw = global_positions(placed, ["_file", "_block", "_row"], out=_LANDED_AT)
     for c, t in RAW_SCHEMAS[name]:
         if c not in raw.columns:
-            cols.append(F.monotonically_increasing_id().alias(c))
+            cols.append(F.col(_LANDED_AT).alias(c))
             continue
         text = F.when(~F.col(c).isin(*NA_TOKENS), F.col(c))
         if isinstance(t, T.StringType):

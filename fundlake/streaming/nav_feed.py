@@ -72,16 +72,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def latest_heads(spark: SparkSession, store: NavFeedStore, before_batch: int | None = None) -> DataFrame | None:
     """The newest complete heads snapshot (optionally of a batch before ``before_batch``).
 
-    Attempts of the same batch hold the same rows, so one attempt is read.
+    It is found by folder names, so older snapshots aren't read. An attempt that was cut
+    short has no ``_SUCCESS`` file. Attempts of one batch hold the same rows.
     """
-    heads = _read_or_none(spark, store.heads)
-    if heads is None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store.heads}/batch=*/attempt=*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    snapshots = {}
+    for status in found or ():
+        folder = status.getPath().getParent()
+        snapshots[int(folder.getParent().getName().removeprefix("batch="))] = folder.toString()
+    batches = [b for b in snapshots if before_batch is None or b < before_batch]
+    if not batches:
         return None
-    if before_batch is not None:
-        heads = heads.where(F.col("batch") < before_batch)
-    pick = heads.select("batch", "attempt").distinct().orderBy(F.col("batch").desc(), F.col("attempt")).limit(1)
-    chosen = heads.join(F.broadcast(pick), ["batch", "attempt"], "left_semi")
-    return chosen.select("amfi_code", "fetched_at", "fetch_id")
+    return spark.read.parquet(snapshots[max(batches)]).select("amfi_code", "fetched_at", "fetch_id")
 
 
 def read_series(spark: SparkSession, store: NavFeedStore) -> DataFrame:

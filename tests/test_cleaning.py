@@ -21,7 +21,7 @@ def test_nav_bad_first_copy_loses_its_date(spark):
     c = cleaning.clean_nav_history(_raw(spark, "nav_history", rows), _funds(spark, [1]))
     assert [(r.date.isoformat(), r.nav) for r in c.clean.collect()] == [("2024-01-02", 11.0)]
     audit = {r.metric: r.value for r in c.audit().collect()}
-    assert audit == {"rows_in": 6, "rows_out": 1, "removed_orphan": 1, "removed_bad_key": 2,
+    assert audit == {"rows_in": 6, "rows_out": 1, "removed_orphan": 2, "removed_bad_key": 1,
                      "removed_duplicate": 1, "removed_non_positive": 1, "orphan_ids": 1, "filled": 0,
                      "still_null": 0}
 

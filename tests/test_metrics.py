@@ -105,5 +105,8 @@ def test_tracking_error_zero_for_proportional_fund(spark):
         [(d, "7", 3 * v) for d, v in zip(days, levels)] + [(d, "NIFTY100", v) for d, v in zip(days, levels)]
         + [(d, "NIFTY50", v * 2) for d, v in zip(days, levels)],
         "date date, series string, level double")
-    out = scorecard.tracking_error(panel, _funds(spark, [7])).collect()
+    top = spark.createDataFrame([(7,)], "amfi_code bigint")
+    out = scorecard.tracking_error(panel, _funds(spark, [7]), top).collect()
     assert len(out) == 1 and abs(out[0].tracking_error_pct) < 1e-9
+    out = scorecard.tracking_error(panel.limit(0), _funds(spark, [7]), top).collect()
+    assert [(r.amfi_code, r.tracking_error_pct) for r in out] == [(7, None)]

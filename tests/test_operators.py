@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from fundlake.operators.order_stats import (
-    add_surrogate_key, exact_median, exact_quantiles, global_positions, grouped_average_rank, percentile_rank,
+    add_surrogate_key, exact_median, exact_quantiles, global_positions, grouped_average_rank, spread_hash,
 )
 from fundlake.operators.relational import arg_extreme, dedup_keep_first, top_k
 from fundlake.operators.timeseries import drawdown_series, nearest_observation, pct_change
@@ -17,12 +17,19 @@ def test_pct_change_pads_missing_levels(spark):
     assert out == {(1, 1): None, (1, 2): 0.0, (1, 3): 1.0, (2, 1): None}
 
 
-def test_percentile_rank_averages_ties(spark):
-    df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 2, 3])], "id int, v double")
-    asc = {r.id: r.p for r in percentile_rank(df, "v", "p").collect()}
-    desc = {r.id: r.p for r in percentile_rank(df, "v", "p", ascending=False).collect()}
-    assert asc == {0: 0.25, 1: 0.625, 2: 0.625, 3: 1.0}
-    assert desc == {0: 1.0, 1: 0.625, 2: 0.625, 3: 0.25}
+def test_average_rank_shares_ties(spark):
+    rows = [(g, i, float(v)) for g in ("up", "down") for i, v in enumerate([1, 2, 2, 3])]
+    df = spark.createDataFrame(rows, "g string, id int, v double")
+    ranks = {(r.g, r.id): r.p for r in grouped_average_rank(df, "g", "v", "p", descending_groups=["down"]).collect()}
+    assert [ranks["up", i] / 4 for i in range(4)] == [0.25, 0.625, 0.625, 1.0]
+    assert [ranks["down", i] / 4 for i in range(4)] == [1.0, 0.625, 0.625, 0.25]
+
+
+def test_equal_values_spread_over_partitions(spark):
+    values = spark.range(20_000).select(F.when(F.col("id") % 5 < 2, 0.0).otherwise(F.rand(1)).alias("x"), "id")
+    order = values.repartitionByRange(8, "x", spread_hash(values))
+    sizes = [r["count"] for r in order.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 2 * 20_000 / 8
 
 
 def test_grouped_average_rank_matches_pandas(spark):
@@ -57,7 +64,7 @@ def test_grouped_median(spark):
 
 def test_global_positions_are_a_permutation(spark):
     df = spark.range(0, 5000).select((F.col("id") % 7).alias("v"), "id")
-    pos = global_positions(df, ["v", "id"], out="pos", buckets=5).toPandas()
+    pos = global_positions(df, ["v", "id"], out="pos").toPandas()
     assert sorted(pos["pos"]) == list(range(1, 5001))
     ordered = pos.sort_values("pos")
     assert list(ordered["v"]) == sorted(ordered["v"])
