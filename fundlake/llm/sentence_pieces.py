@@ -15,10 +15,12 @@ task that reads them.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate, chain
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from fundlake.session import materialize
 #: Characters in a chunk. A longer document is spread over several tasks.
 CHUNK_CHARS = 65_536
 #: Words that a task remembers.
-_KNOWN_WORDS = 300_000
+_KNOWN_WORDS = 500_000
 
 #: Spaces with the word behind them. No piece goes from a letter to a space, so words are independent.
 _WORD = re.compile(r" +[^ ]*|[^ ]+")
@@ -53,17 +55,20 @@ class Encoder:
         self.library = SentencePieceProcessor(model_proto=proto.SerializeToString())
         self.pieces = {p.piece.replace("▁", " ") for p in proto.pieces if p.type == p.NORMAL}
         self.longest = max(map(len, self.pieces), default=1)
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}  # ids as 32-bit numbers
         self.apart: dict[tuple[str, str], bool] = {}
 
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text that begins and ends at word boundaries."""
+    def encode_packed(self, text: str) -> bytes:
+        """Ids, as 32-bit numbers, of a text that begins and ends at word boundaries."""
         words = _WORD.findall(text)
-        new = list({w for w in words if w not in self.words})
+        new = list(set(words).difference(self.words))
         if len(self.words) + len(new) > _KNOWN_WORDS:
             self.words, new = {}, list(set(words))
-        self.words.update(zip(new, self.library.encode(new)))
-        return list(chain.from_iterable(map(self.words.__getitem__, words)))
+        self.words.update((w, array("i", ids).tobytes()) for w, ids in zip(new, self.library.encode(new, num_threads=1)))
+        return b"".join(map(self.words.__getitem__, words))
+
+    def encode(self, text: str) -> list[int]:
+        return array("i", self.encode_packed(text)).tolist()
 
     def _stay_apart(self, left: str, right: str) -> bool:
         key = left, right
@@ -160,8 +165,10 @@ def cut_text(text: str, size: int, margin: int) -> list[tuple[int, str, int, int
 def _encode_short(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     encoder = Encoder(model)
     for batch in batches:
-        ids = [encoder.encode(encoder.prefix + t) if t else [] for t in batch.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
+        packed = [encoder.encode_packed(encoder.prefix + t) if t else b"" for t in batch.column("text").to_pylist()]
+        offsets = pa.array([0, *accumulate(len(ids) // 4 for ids in packed)], pa.int32())
+        ids = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids],
                                          names=["doc_id", "token_ids"])
 
 
@@ -248,7 +255,7 @@ def encode(documents: DataFrame, model_file: str, chunk_chars: int = CHUNK_CHARS
 def _decode(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     library = SentencePieceProcessor(model_proto=model)
     for batch in batches:
-        texts = library.decode(batch.column("token_ids").to_pylist())
+        texts = library.decode(batch.column("token_ids").to_pylist(), num_threads=1)
         yield batch.append_column("text", pa.array(texts, pa.string()))
 
 
