@@ -16,11 +16,12 @@ from fundlake.operators import timeseries
 from fundlake.operators.relational import pivot_series, top_k, top_k_ranked
 from fundlake.operators.timeseries import nearest_observation, rebase, series_endpoints
 
-from fundlake.plans import cleaning, distribution, metrics, quality, reports, scorecard, warehouse
+from fundlake.plans import (cleaning, comparison, distribution, investors, metrics, quality, reports, scorecard,
+                            warehouse)
 from fundlake.plans.exports import EXPORT_DIGITS, RETURN_DIGITS, SCORE_DIGITS
 from fundlake.session import materialize, new_run_dir
 from fundlake.sources import feed
-from fundlake.sources.landed import CLEANED_DATASETS, Landed, is_folder, table_exists, table_path
+from fundlake.sources.landed import CLEANED_DATASETS, Landed, is_folder, struct_type, table_exists, table_path
 from fundlake.sources.sinks import write_csv
 from fundlake.streaming.nav_feed import run_nav_feed_stream
 
@@ -308,6 +309,25 @@ def performance_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         scorecard.category_median_cagr(fd.cagr), scorecard.tracking_error(fd.panel, fd.funds, scorecard.top_funds(fd.scorecard)))
 
 
+def rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How steady each fund's 3-year growth is over all end dates."""
+    fd = FundData(spark, data_dir)
+    return comparison.rolling_returns(materialize(fd.nav, "clean_nav_history"), fd.funds)
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily returns between every pair of funds."""
+    return comparison.return_correlations(materialize(FundData(spark, data_dir).returns, "daily_returns"))
+
+
+def performance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplied performance figures against those computed from the NAV history."""
+    fd = FundData(spark, data_dir)
+    fd.materialize_statistics()
+    return comparison.performance_reconciliation(
+        fd.clean("scheme_performance"), fd.cagr, fd.sharpe, fd.sortino, fd.drawdown, fd.alpha)
+
+
 # --- series views -------------------------------------------------------------------
 
 def nearest_nav_on_date(spark: SparkSession, data_dir: str, target_date: str = "2024-12-31") -> DataFrame:
@@ -408,6 +428,18 @@ def investor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.investor_cohorts(FundData(spark, data_dir).clean("investor_transactions"))
 
 
+def investor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every investor holds in each fund, at its latest NAV, beside the money paid in and redeemed."""
+    fd = FundData(spark, data_dir)
+    return investors.investor_positions(fd.clean("investor_transactions"), materialize(fd.nav, "clean_nav_history"))
+
+
+def sip_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money-weighted yearly growth of every investor's SIP instalments in a fund."""
+    fd = FundData(spark, data_dir)
+    return investors.sip_returns(fd.clean("investor_transactions"), materialize(fd.nav, "clean_nav_history"))
+
+
 def holdings_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that every pair of funds holds in common stocks."""
     return reports.holdings_overlap(FundData(spark, data_dir).clean("portfolio_holdings"))
@@ -484,9 +516,10 @@ class Warehouse:
         self.fd = FundData(spark, data_dir, reuse=True)
         self.location = location or new_run_dir(spark, "warehouse")
         present = [name for name in CLEANED_DATASETS if table_exists(spark, table_path(data_dir, name))]
-        if "fund_master" not in present:
-            raise FileNotFoundError(f"no fund_master table in {data_dir}; nothing can be validated")
         # A missing landed table is left out of the load and reported as FAIL by reconciliation.
+        # Without a fund master no fund is known, so every fund's rows are orphans.
+        if "fund_master" not in present:
+            self.fd.landed = Landed(spark, data_dir, {"fund_master": spark.createDataFrame([], struct_type("fund_master"))})
         self.missing = [name for name in CLEANED_DATASETS if name not in present]
         self.clean = {name: self.fd.clean(name) for name in present}
         self.stored = warehouse.write_warehouse(spark, self.clean, self.location)
@@ -511,6 +544,12 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.loaded_counts(wh.stored)
 
 
+def run_warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the warehouse once, write the ten standard reports from its tables, and return their row counts."""
+    wh = Warehouse(spark, data_dir)
+    return warehouse.write_reports(spark, wh.stored, f"{wh.location}/_reports")
+
+
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse(spark, data_dir).reconcile()
 

@@ -90,3 +90,26 @@ def series_endpoints(df: DataFrame, key: str, date: str = "date", value: str = "
         F.max_by(F.col(value), F.col(date)).alias(f"last_{value}"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def nearest_values(df: DataFrame, wanted: DataFrame, key: str, date: str = "date", value: str = "nav") -> DataFrame:
+    """Each distinct (key, date) of ``wanted`` with the series' row nearest that date.
+
+    Adds the columns ``nearest_<date>`` and ``nearest_<value>``. Ties take the earlier date and
+    there is no distance limit. Keys without a series and NULL dates are absent.
+    """
+    seen = F.struct(F.col(date).alias("at"), F.col(value).alias("value"))
+    both = df.select(key, date, seen.alias("_ts_seen"), F.lit(False).alias("_ts_asked")).unionByName(
+        wanted.select(key, date).where(F.col(date).isNotNull()).distinct().withColumns(
+            {"_ts_seen": F.lit(None).cast("struct<at:date,value:double>"), "_ts_asked": F.lit(True)}))
+    # Range frames take in rows of the same date; each direction is a running window over its own sort.
+    def last_seen(order: Column) -> Column:
+        w = Window.partitionBy(key).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last("_ts_seen", ignorenulls=True).over(w)
+
+    before, after = F.col("_ts_before"), F.col("_ts_after")
+    later = before.isNull() | (F.datediff(after["at"], F.col(date)) < F.datediff(F.col(date), before["at"]))
+    found = both.withColumn("_ts_before", last_seen(F.col(date).asc())).withColumn("_ts_after", last_seen(F.col(date).desc()))
+    return (found.where("_ts_asked").withColumn("_ts_near", F.when(later, after).otherwise(before))
+            .where("_ts_near is not null")
+            .select(key, date, F.col("_ts_near.at").alias(f"nearest_{date}"), F.col("_ts_near.value").alias(f"nearest_{value}")))

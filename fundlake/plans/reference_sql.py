@@ -866,6 +866,63 @@ SELECT *, computed_yoy_pct - stored_yoy_pct AS difference_pct_points,
        coalesce(abs(computed_yoy_pct - stored_yoy_pct) <= 0.5, false) AS agrees FROM j""")
 
 
+def _nearest_nav(wanted: str) -> str:
+    # The row of nav nearest each (amfi_code, date) of a table; ties take the earlier date.
+    return f"""(
+  SELECT w.amfi_code, w.date, arg_min(n.nav, (abs(n.date - w.date), n.date)) AS near_nav,
+         arg_min(n.date, (abs(n.date - w.date), n.date)) AS near_date
+  FROM (SELECT DISTINCT amfi_code, date FROM {wanted}) w JOIN nav n USING (amfi_code) GROUP BY w.amfi_code, w.date)"""
+
+
+SQL["rolling_returns"] = _with(CTE_NAV + f""",
+ends AS (SELECT amfi_code, date AS end_date, nav AS end_nav, CAST(date - INTERVAL 3 YEAR AS DATE) AS date,
+                min(date) OVER (PARTITION BY amfi_code) AS first_date FROM nav),
+spans AS (SELECT amfi_code, pow(end_nav / near_nav, 365.25 / (end_date - near_date)) - 1 AS growth
+          FROM (SELECT * FROM ends WHERE date >= first_date) JOIN {_nearest_nav("ends")} USING (amfi_code, date)
+          WHERE (end_date - near_date) / 365.25 > 0.1)""", """
+SELECT amfi_code, scheme_name, count(*) AS windows, min(growth) AS worst_return, median(growth) AS median_return,
+       avg(growth) AS mean_return, max(growth) AS best_return,
+       count(*) FILTER (WHERE growth < 0) / count(*) AS negative_share
+FROM spans JOIN funds USING (amfi_code) GROUP BY amfi_code, scheme_name""")
+
+SQL["return_correlations"] = _with(CTE_RETURNS, """
+SELECT a.amfi_code AS amfi_code_a, b.amfi_code AS amfi_code_b, count(*) AS common_days,
+       CASE WHEN min(a.daily_return) < max(a.daily_return) AND min(b.daily_return) < max(b.daily_return)
+            THEN corr(a.daily_return, b.daily_return) END AS correlation
+FROM returns a JOIN returns b ON a.date = b.date AND a.amfi_code < b.amfi_code
+WHERE a.daily_return IS NOT NULL AND b.daily_return IS NOT NULL
+GROUP BY a.amfi_code, b.amfi_code HAVING count(*) >= 30""")
+
+SQL["investor_positions"] = _with(CTE_NAV + "," + CTE_TX.removeprefix(CTE_FUNDS + ",") + f""",
+bought AS (SELECT *, transaction_date AS date, transaction_type = 'REDEMPTION' AS sold FROM tx WHERE investor_id IS NOT NULL),
+latest AS (SELECT amfi_code, arg_max(nav, date) AS last_nav FROM nav GROUP BY amfi_code)""", f"""
+SELECT investor_id, amfi_code, sum(CASE WHEN sold THEN 0 ELSE amount_inr END) AS invested,
+       sum(CASE WHEN sold THEN amount_inr ELSE 0 END) AS redeemed,
+       sum(CASE WHEN sold THEN -amount_inr ELSE amount_inr END / near_nav) AS units,
+       sum(CASE WHEN sold THEN -amount_inr ELSE amount_inr END / near_nav) * any_value(last_nav) AS value
+FROM bought JOIN {_nearest_nav("bought")} USING (amfi_code, date) JOIN latest USING (amfi_code)
+GROUP BY investor_id, amfi_code""")
+
+#: Supplied column, the reference query that computes the same figure, and the computed value.
+_RECONCILED = [
+    ("return_1yr_pct", "cagr_summary", "cagr_1y * 100"), ("return_3yr_pct", "cagr_summary", "cagr_3y * 100"),
+    ("return_5yr_pct", "cagr_summary", "cagr_5y * 100"), ("std_dev_ann_pct", "sharpe_ratio", "annualized_volatility * 100"),
+    ("sharpe_ratio", "sharpe_ratio", "c.sharpe_ratio"), ("sortino_ratio", "sortino_ratio", "c.sortino_ratio"),
+    ("max_drawdown_pct", "max_drawdown", "max_drawdown * 100"), ("beta", "alpha_beta", "c.beta")]
+
+SQL["performance_reconciliation"] = "SELECT *, computed - supplied AS difference FROM (" + "\nUNION ALL\n".join(
+    f"SELECT amfi_code, '{name}' AS metric, p.{name} AS supplied, {value} AS computed "
+    f"FROM ({SQL['clean_scheme_performance']}) p LEFT JOIN ({SQL[source]}) c USING (amfi_code)"
+    for name, source, value in _RECONCILED) + ")"
+
+SQL["run_warehouse_reports"] = "\nUNION ALL\n".join(
+    f"SELECT CAST({number} AS INTEGER) AS report_no, '{name}' AS report, count(*) AS row_count FROM ({SQL[name]})"
+    for number, name in enumerate([
+        "top_funds_by_aum", "monthly_average_nav", "sip_yoy_trend", "transactions_by_state", "low_cost_funds",
+        "top_funds_by_return", "investment_by_age_group", "redemptions_by_city_tier", "risk_distribution",
+        "fund_house_comparison"], 1))
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)

@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_parts_columns, month_start
 from fundlake.operators.order_stats import add_surrogate_key
+from fundlake.plans import reports
 
 
 @dataclass(frozen=True)
@@ -224,3 +226,31 @@ def loaded_counts(stored: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def answer_reports(stored: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The ten standard reports over the warehouse's tables, in report order."""
+    funds, performance, transactions = stored["dim_fund"], stored["fact_performance"], stored["fact_transactions"]
+    sip = stored["monthly_sip_inflows"].withColumn("month", F.date_format("month_date", "yyyy-MM"))
+    return {
+        "top_funds_by_aum": reports.top_funds_by_aum(performance, funds),
+        "monthly_average_nav": reports.monthly_average_nav(stored["fact_nav"].withColumnRenamed("nav_date", "date"), funds),
+        "sip_yoy_trend": reports.sip_yoy_trend(sip),
+        "transactions_by_state": reports.transactions_by_state(transactions),
+        "low_cost_funds": reports.low_cost_funds(funds),
+        "top_funds_by_return": reports.top_funds_by_return(performance, funds),
+        "investment_by_age_group": reports.investment_by_age_group(transactions),
+        "redemptions_by_city_tier": reports.redemptions_by_city_tier(transactions),
+        "risk_distribution": reports.risk_distribution(funds),
+        "fund_house_comparison": reports.fund_house_comparison(funds, performance),
+    }
+
+
+def write_reports(spark: SparkSession, stored: dict[str, DataFrame], location: str) -> DataFrame:
+    """Write each standard report as a table under ``location``; return (report_no, report, row_count)."""
+    counts = []
+    for number, (name, report) in enumerate(answer_reports(stored).items(), 1):
+        report.write.mode("errorifexists").parquet(f"{location}/{name}")
+        counts.append(spark.read.parquet(f"{location}/{name}").agg(F.count("*").alias("row_count"))
+                      .select(F.lit(number).alias("report_no"), F.lit(name).alias("report"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)

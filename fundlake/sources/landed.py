@@ -10,6 +10,8 @@ Parquet scan.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -181,25 +183,30 @@ def to_number(c, integer: bool = False):
     return F.when(as_double == F.floor(as_double), as_double.cast("long"))
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str, name: str, number_rows: bool = False) -> DataFrame:
     """Read a landed headered CSV for table ``name`` with its declared schema.
 
     Every field is read as text; the missing-value tokens become NULL; numeric
-    columns are parsed leniently (junk -> NULL). When the file carries no
-    ``ingest_seq`` column one is derived from the landing order (file, then row).
+    columns are parsed leniently (junk -> NULL). Quoted fields may hold commas, doubled
+    quotes and line breaks, so a file is read by one task; land large tables as many files.
+    When the files carry no ``ingest_seq`` column, one is derived from the landing order (file,
+    then row) for tables that declare it, and with ``number_rows`` for all.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
     missing = [c for c, _ in RAW_SCHEMAS[name] if c not in raw.columns and c != "ingest_seq"]
     if missing:
         raise MissingColumnError(f"table {name!r} lacks required columns {missing}")
     cols = []
-    if "ingest_seq" not in raw.columns:
+    declared = list(RAW_SCHEMAS[name])
+    if number_rows and ("ingest_seq", L) not in declared:
+        declared.append(("ingest_seq", L))
+    if "ingest_seq" not in raw.columns and ("ingest_seq", L) in declared:
         # Spark may read larger files first, so rows are placed by file name, block and position in it.
         at = F.monotonically_increasing_id() - F.spark_partition_id().cast("long") * F.lit(1 << 33)
-        placed = raw.select("*", F.col("_metadata.file_path").alias("_file"),
+        placed = raw.select(*[c for c, _ in declared if c in raw.columns], F.col("_metadata.file_path").alias("_file"),
                             F.col("_metadata.file_block_start").alias("_block"), at.alias("_row"))
         raw = global_positions(placed, ["_file", "_block", "_row"], out=_LANDED_AT)
-    for c, t in RAW_SCHEMAS[name]:
+    for c, t in declared:
         if c not in raw.columns:
             cols.append(F.col(_LANDED_AT).alias(c))
             continue
@@ -215,6 +222,36 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     return raw.select(*cols)
 
 
+def import_csv_datasets(spark: SparkSession, csv_dir: str, location: str) -> DataFrame:
+    """Import the ten raw datasets from ``<csv_dir>/<name>.csv`` into typed tables under ``location``.
+
+    ``location`` then serves every job as its data folder. Returns what each imported column
+    holds: (dataset, column_name, table_rows, null_count, distinct_values). A missing required
+    column fails the import.
+    """
+    parts = []
+    for name in CLEANED_DATASETS:
+        read_raw_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name, number_rows=True).write.mode(
+            "errorifexists").parquet(table_path(location, name))
+        parts.append(_column_contents(spark.read.parquet(table_path(location, name)), name))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _column_contents(table: DataFrame, name: str) -> DataFrame:
+    """Rows, NULLs and distinct values per column; 0.0 and -0.0 are one value."""
+    columns = [f for f in table.schema.fields if f.name != "ingest_seq"]
+    texts = [(F.col(f.name) + 0.0 if isinstance(f.dataType, T.DoubleType) else F.col(f.name)).cast("string") for f in columns]
+    cells = table.select(F.posexplode(F.array(*texts)).alias("at", "value"))
+    # Values are counted before their columns, so that neither a common value nor a column meets in one task.
+    found = (cells.groupBy("at", "value").agg(F.count("*").alias("n")).groupBy("at").agg(
+        F.sum("n").alias("table_rows"), F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+        F.count("value").alias("distinct_values")))
+    names = table.sparkSession.createDataFrame([(i, f.name) for i, f in enumerate(columns)], "at int, column_name string")
+    return names.join(found, "at", "left").select(
+        F.lit(name).alias("dataset"), "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                                       for c in ("table_rows", "null_count", "distinct_values")])
+
+
 def read_clean(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = "parquet") -> DataFrame:
     """Read a cleaned dataset written by the cleaning job with its declared, typed schema."""
     reader = spark.read.schema(schema)

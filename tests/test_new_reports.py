@@ -2,12 +2,13 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from fundlake.functions.labels import format_metric, truncate_label
-from fundlake.plans import reports
+from fundlake.plans import comparison, investors, reports
 from fundlake.sources import feed
-from fundlake.sources.landed import Landed, to_number
+from fundlake.sources.landed import CLEANED_DATASETS, Landed, import_csv_datasets, to_number
 from fundlake import jobs
 
 
@@ -71,3 +72,62 @@ def test_stream_reads_a_folder_of_files(spark, data_root, scratch):
     wanted = feed.refresh_nav_by_fund(Landed(spark, source).nav_feed)
     rows = lambda df: sorted(map(str, df.select("amfi_code", "nav_date", "nav", "fetch_id").collect()))
     assert rows(streamed) == rows(wanted) != []
+
+
+def test_positions_and_growth_of_instalments(spark):
+    nav = spark.createDataFrame([(1, dt.date(2020, 1, 1), 10.0), (1, dt.date(2020, 1, 3), 20.0), (1, dt.date(2024, 1, 1), 25.0)],
+                                "amfi_code bigint, date date, nav double")
+    rows = [("a", dt.date(2019, 5, 1), 1, "LUMPSUM", 100.0), ("a", dt.date(2020, 1, 4), 1, "REDEMPTION", 40.0),
+            ("b", dt.date(2020, 1, 2), 1, "SIP", 50.0), (None, dt.date(2020, 1, 1), 1, "SIP", 1.0),
+            ("c", dt.date(2020, 1, 1), 2, "SIP", 1.0), ("d", dt.date(2024, 1, 1), 1, "SIP", 5.0), ("d", dt.date(2024, 1, 2), 1, "SIP", 5.0)]
+    tx = spark.createDataFrame(rows, "investor_id string, transaction_date date, amfi_code bigint, transaction_type string, amount_inr double")
+    held = {r.investor_id: (r.invested, r.redeemed, r.units, r.value) for r in investors.investor_positions(tx, nav).collect()}
+    assert held["a"] == (100.0, 40.0, 8.0, 200.0) and held["b"] == (50.0, 0.0, 5.0, 125.0) and set(held) == {"a", "b", "d"}
+    grown = {r.investor_id: r for r in investors.sip_returns(tx, nav).collect()}
+    assert abs(grown["b"].annual_growth - 2.5 ** (365.25 / 1460)) < 1e-12
+    assert (grown["d"].instalments, grown["d"].annual_growth) == (1, None) and set(grown) == {"b", "d"}
+
+
+def test_growth_factors_solve_their_equation():
+    draw = np.random.default_rng(3)
+    years = [np.append(draw.uniform(0, 9, n), 0.2) for n in (0, 1, 5, 400)]
+    amounts = [draw.uniform(1, 1e6, len(y)) for y in years]
+    wanted = np.array([1e-4, 0.9, 1.08, 30.0])
+    values = np.array([(a * g ** y).sum() for a, y, g in zip(amounts, years, wanted)])
+    assert np.allclose(investors.growth_factors(years, amounts, values), wanted, rtol=1e-9)
+
+
+def test_correlations_do_not_depend_on_blocks(spark):
+    draw = np.random.default_rng(1)
+    series = {code: draw.normal(size=60) for code in range(1, 8)} | {8: np.full(60, 0.1), 9: draw.normal(size=20)}
+    day = dt.date(2024, 1, 1)
+    rows = [(code, day + dt.timedelta(i + code), float(v)) for code, values in series.items() for i, v in enumerate(values)]
+    returns = spark.createDataFrame(rows, "amfi_code bigint, date date, daily_return double")
+    for size in (2, 100):
+        got = {(r.amfi_code_a, r.amfi_code_b): r for r in comparison.return_correlations(returns, 30, size).collect()}
+        assert set(got) == {(a, b) for b in range(1, 9) for a in range(1, b)}
+        assert got[1, 8].correlation is None and got[2, 5].common_days == 57
+        assert abs(got[2, 5].correlation - np.corrcoef(series[2][3:], series[5][:57])[0, 1]) < 1e-12
+
+
+def test_csv_import_keeps_text_and_order(spark, scratch, data_root):
+    source, texts = f"{data_root}/odd", [' a, "b"\nc ', "1d", "N/A", None]
+    for name in CLEANED_DATASETS:
+        table = Landed(spark, source)[name]
+        if name == "category_inflows":
+            table = spark.createDataFrame([("2024-01", t, 0.1, i) for i, t in enumerate(texts)], table.schema)
+        table.drop("ingest_seq").coalesce(1).write.options(
+            header=True, escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+        ).csv(f"{scratch}/csv/{name}.csv")
+    found = {(r.dataset, r.column_name): r[2:] for r in import_csv_datasets(spark, f"{scratch}/csv", f"{scratch}/raw").collect()}
+    assert found["category_inflows", "category"] == (4, 2, 2)
+    stored = spark.read.parquet(f"{scratch}/raw/category_inflows.parquet").orderBy("ingest_seq")
+    assert [r.category for r in stored.collect()] == texts[:2] + [None, None]
+    assert "ingest_seq" in spark.read.parquet(f"{scratch}/raw/investor_transactions.parquet").columns
+
+
+def test_a_missing_fund_master_is_reported(spark, scratch, data_root):
+    for name in CLEANED_DATASETS[1:]:
+        Landed(spark, f"{data_root}/odd")[name].write.parquet(f"{scratch}/{name}.parquet")
+    status = {r.table_name: r.status for r in jobs.reconcile_counts(spark, scratch).collect()}
+    assert status.pop("dim_fund") == "FAIL" and set(status.values()) == {"PASS"}
