@@ -226,3 +226,9 @@ def test_fuzzy_passages_are_found(spark):
     fuzzy = next(r for r in rows if r.doc_id == 2)
     assert texts[1].encode()[fuzzy.first:fuzzy.last].decode() == " ".join(changed) and fuzzy.similarity == 79 / 80
     assert passages.repeated_passages(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_runs_of_one_word_are_linked_to_runs_of_passage_length(spark):
+    texts = ["a b c " + "la " * 20, "d e " + "la " * 70 + "f g", "la " * 55 + "h", "i j k " + "la " * 40]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.other_id, r.words) for r in rows] == [(3, 2, 55)]
