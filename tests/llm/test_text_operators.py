@@ -116,6 +116,13 @@ def test_repeated_lines_go_and_first_ones_stay(spark):
         (texts[0], 0), ("x\ny", 5), ("a\nb", 0), (None, 0), ("", 0), ("q\nr\ns", 3), ("", 5)]
 
 
+def test_rows_of_equal_id_are_cut_by_their_own_lines(spark):
+    rows = [(1, "a\nb\nc"), (2, "a\nb\nc\nd"), (2, "x\ny\nz\nw"), (2, "x\ny\nz\nw"), (None, "a\nb\nc"), (None, None)]
+    out = line_dedup.dedup_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "", r.lines_removed) for r in out) == [
+        (0, "", 0), (0, "a\nb\nc", 0), (1, "", 3), (2, "d", 3), (2, "x\ny\nz\nw", 0), (2, "x\ny\nz\nw", 0)]
+
+
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     texts = [*ODD, "  two  spaces\n", "international" * 40, prose(1, 300), "é🙂" * 90, "a" * 400, "   " * 50 + "x"]
     library = SentencePieceProcessor(model_file=PIECES)
