@@ -235,7 +235,9 @@ def test_fuzzy_passages_are_found(spark):
     assert passages.repeated_passages(documents(spark, texts).limit(0)).count() == 0
 
 
-def test_runs_of_one_word_are_linked_to_runs_of_passage_length(spark):
-    texts = ["a b c " + "la " * 20, "d e " + "la " * 70 + "f g", "la " * 55 + "h", "i j k " + "la " * 40]
+@pytest.mark.parametrize("words", ["la ", "la lo "])
+def test_runs_of_repeated_words_are_linked_to_runs_of_passage_length(spark, words):
+    n = len(words.split())
+    texts = ["a b c " + words * (20 // n), "d e " + words * (70 // n) + "f g", words * (56 // n) + "h", "i j k " + words * (40 // n)]
     rows = passages.repeated_passages(documents(spark, texts)).collect()
-    assert [(r.doc_id, r.other_id, r.words) for r in rows] == [(3, 2, 55)]
+    assert [(r.doc_id, r.other_id, r.words) for r in rows] == [(3, 2, 56)]
