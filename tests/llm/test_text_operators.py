@@ -241,3 +241,17 @@ def test_runs_of_repeated_words_are_linked_to_runs_of_passage_length(spark, word
     texts = ["a b c " + words * (20 // n), "d e " + words * (70 // n) + "f g", words * (56 // n) + "h", "i j k " + words * (40 // n)]
     rows = passages.repeated_passages(documents(spark, texts)).collect()
     assert [(r.doc_id, r.other_id, r.words) for r in rows] == [(3, 2, 56)]
+
+
+def distinct_words(seed: int, n: int) -> list[str]:
+    letters = random.Random(seed)
+    return ["".join(letters.choices("abcdefghij", k=6)) for _ in range(n)]
+
+
+def test_passages_between_differing_words_are_found_one_by_one(spark):
+    one, two, three = distinct_words(1, 50), distinct_words(2, 55), distinct_words(3, 8)
+    texts = [" ".join(one + distinct_words(4, 45) + two), " ".join(one + distinct_words(5, 45) + two),
+             " ".join(distinct_words(6, 60) + distinct_words(7, 40) + three), " ".join(distinct_words(6, 60) + distinct_words(8, 40) + three)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.other_id, r.words, r.similarity) for r in rows) == [(2, 1, 50, 1.0), (2, 1, 55, 1.0), (4, 3, 60, 1.0)]
+    assert {texts[r.doc_id - 1][r.first:r.last] for r in rows} == {" ".join(w) for w in (one, two, distinct_words(6, 60))}
