@@ -255,3 +255,28 @@ def test_passages_between_differing_words_are_found_one_by_one(spark):
     rows = passages.repeated_passages(documents(spark, texts)).collect()
     assert sorted((r.doc_id, r.other_id, r.words, r.similarity) for r in rows) == [(2, 1, 50, 1.0), (2, 1, 55, 1.0), (4, 3, 60, 1.0)]
     assert {texts[r.doc_id - 1][r.first:r.last] for r in rows} == {" ".join(w) for w in (one, two, distinct_words(6, 60))}
+
+
+def longest_similar_stretch(a: list[str], b: list[str]) -> int:
+    """Words of ``a`` from one equal word to another, at least 0.8 of them equal to those at the same places in ``b``."""
+    same = [x == y for x, y in zip(a, b)]
+    return max(q - p + 1 for p in range(len(a)) for q in range(p, len(a))
+               if same[p] and same[q] and sum(same[p:q + 1]) >= 0.8 * (q - p + 1))
+
+
+def test_changes_near_the_ends_shorten_no_passage():
+    draw = random.Random(3)
+    for case in range(200):
+        shared = distinct_words(case, 55)
+        changed = list(shared)
+        for k in draw.sample([*range(1, 12), *range(43, 54)], 3):
+            changed[k] = "other"
+        a, b = (" ".join(distinct_words(seed, 30) + words + distinct_words(seed + 1, 30)).encode()
+                for seed, words in ((1000, shared), (2000, changed)))
+        link = " ".join(shared[20:25]).encode()
+        rows = passages.align(a, b, [a.index(link)], [b.index(link)])
+        words = longest_similar_stretch(shared, changed)
+        assert words == 55 and [r[4] for r in rows] == [words] and rows[0][5] == 52 / 55, changed
+    added = shared[:9] + ["more"] + shared[9:50] + shared[51:]
+    rows = passages.align(" ".join(shared).encode(), " ".join(added).encode(), [7 * 20], [7 * 20 + 5])
+    assert [(r[4], r[5]) for r in rows] == [(55, 54 / 55)]
