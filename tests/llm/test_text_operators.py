@@ -280,3 +280,12 @@ def test_changes_near_the_ends_shorten_no_passage():
     added = shared[:9] + ["more"] + shared[9:50] + shared[51:]
     rows = passages.align(" ".join(shared).encode(), " ".join(added).encode(), [7 * 20], [7 * 20 + 5])
     assert [(r[4], r[5]) for r in rows] == [(55, 54 / 55)]
+
+
+def test_passages_longer_than_a_piece_are_whole(spark):
+    long = distinct_words(9, 600)
+    texts = ["a b " + "la " * 1000 + "c", "d " + "la " * 1000 + "e", "f " + "достопримечательность " * 300 + "g",
+             "h i " + "достопримечательность " * 300 + "j", " ".join(long[200:]), " ".join(long), "k " + " ".join(long)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.other_id, r.words) for r in rows) == [(2, 1, 1000), (4, 3, 300), (6, 5, 400), (7, 5, 400), (7, 6, 600)]
+    assert all(texts[r.doc_id - 1].encode()[r.first:r.last] == texts[r.other_id - 1].encode()[r.other_first:r.other_last] for r in rows)
