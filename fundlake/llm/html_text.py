@@ -19,8 +19,11 @@ from pyspark.sql import DataFrame
 from fundlake.llm.texts import text_batches
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)", re.S)
-_REST_OF_TAG = re.compile(r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>")
-_ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+#: Quotes delimit a value only directly after ``=``; anywhere else they are part of a name or value.
+_VALUE = r"[ \t\n\r\f]*=[ \t\n\r\f]*(?:\"([^\"]*)\"|'([^']*)'|([^ \t\n\r\f>]*+))"
+_ATTRIBUTE = re.compile(rf"([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)(?:{_VALUE})?+")
+_REST_OF_TAG = re.compile(rf"((?:[ \t\n\r\f/]++|{_ATTRIBUTE.pattern})*+)>")
+_NEXT_END = re.compile(r"([^>]*)>")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
@@ -28,6 +31,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style title textarea xmp iframe noembed noframes".split())
 HIDDEN = frozenset("script style title head template noscript iframe noembed noframes datalist object svg math".split())
+#: Elements that can stand in a head; anything else ends it.
+IN_HEAD = frozenset("html head base link meta title style script template noscript noframes".split())
 BLOCK = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
 figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p pre
 search section summary table tbody td tfoot th thead tr ul""".split())
@@ -110,12 +115,20 @@ class _Page:
         self.open = [_Element("", self.root, False, False)]
         self.count: Counter[str] = Counter()
 
+    def _end_head(self) -> None:
+        while self.open[-1].tag == "head":
+            self._close()
+
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and text.strip(" \t\n\r\f"):
+            self._end_head()
         here = self.open[-1]
         if text and not here.hidden:
             here.box.open.append(unescape(text) if "&" in text else text)
 
     def start(self, tag: str, attributes: str) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in _P_ENDS and self.count["p"]:
             self._end_until(("p",), _P_SHIELDS)
         if tag in ENDS:
@@ -213,7 +226,7 @@ def page_text(html: str) -> str:
         tag = (token[2] or "").lower()
         if not tag:
             continue
-        rest = _REST_OF_TAG.match(html, at)
+        rest = _REST_OF_TAG.match(html, at) or _NEXT_END.match(html, at)
         if not rest:  # the page ends inside a tag
             return page.finish()
         at = rest.end()

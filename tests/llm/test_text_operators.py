@@ -215,6 +215,15 @@ def test_page_layout():
     assert html_text.page_text("a < b <i") == "a < b"
 
 
+@pytest.mark.parametrize("html, text", [
+    ('a <a href="x"">b</a> c', "a b c"), ("a <i title='Bob's page'>b</i> it's c", "a b it's c"), ('a <a href="x>b</a> c', "a b c"),
+    ('a <a href="x>b</a> "c', "a b \"c"), ('a <i title="1 > 0" hidden>b</i> c', "a c"), ("a <i x=y='>b</i> c'>d", "a b c'>d"),
+    ("<html><head><meta charset=utf-8><title>no</title>\n<p>a", "a"), ("<head><style>no</style> a <b>b</b>", "a b"),
+    ("<head><noscript><img></noscript><title>no</title></head>a", "a")])
+def test_text_behind_malformed_tags_and_open_heads_stays(html, text):
+    assert html_text.page_text(html) == text
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x"), (3, "<p>x")], "page_id bigint, html string")
     assert sorted(map(str, html_text.extract_text(pages).collect())) == sorted(
