@@ -30,9 +30,17 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
+def page_labels(pages: DataFrame, labels: DataFrame) -> DataFrame:
+    """(page_id, unwanted) of pages that show a labelled document; the number that ends a page's path is the document's id."""
+    number = F.regexp_extract(url_filter.path_of(F.col("url")), r"/([0-9]+)(?:\.html)?/?$", 1).try_cast("bigint")
+    return (pages.select("page_id", number.alias("doc_id")).join(labels.where("toxic is not null"), "doc_id")
+            .select("page_id", (F.col("toxic") == 1).alias("unwanted")))
+
+
 def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's host, path and verdict."""
-    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Every page's host, path and verdict. Pages that show toxic documents are unwanted."""
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.filter_urls(pages, URL_RULES, page_labels(pages, read_table(spark, data_dir, "labels")))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from xxhash import xxh64_intdigest
 
-from fundlake.llm import (decontamination, html_text, line_dedup, nearest, passages, quality, sentence_pieces, simhash,
+from fundlake.llm import (decontamination, html_text, line_dedup, nearest, passages, quality, queries, sentence_pieces, simhash,
                           token_counts, url_filter)
 from fundlake.llm.components import connected_components
 
@@ -190,6 +190,17 @@ def test_url_rules_and_templates(spark):
     assert {tuple(r) for r in verdicts} == {("/spam/*", "block", 100), ("/news/*", "allow", 100)}
 
 
+def test_labels_of_documents_decide_pages_without_a_rule(spark, scratch):
+    pages = spark.range(80).select(F.col("id").alias("page_id"), F.concat(
+        F.when(F.col("id") < 40, "https://bad.org/en/").otherwise("https://good.org/en/"), "id",
+        F.element_at(F.array(F.lit(""), F.lit(".html?x=1"), F.lit("#top")), (F.col("id") % 3 + 1).cast("int"))).alias("url"))
+    labels = spark.range(0, 80, 2).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), (F.col("id") < 40).cast("int").alias("toxic"))
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    verdicts = queries.filtered_urls(spark, scratch).groupBy("host", "verdict").count().collect()
+    assert {tuple(r) for r in verdicts} == {("bad.org", "block", 40), ("good.org", "allow", 40)}
+
+
 def test_top_k_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(nearest, "DATA_BLOCK", 40)
     monkeypatch.setattr(nearest, "QUERY_BLOCK", 7)
