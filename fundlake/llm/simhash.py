@@ -31,6 +31,7 @@ MAX_DISTANCE = 3
 HASH_SEED = 42
 #: Shingle hashes whose bits are counted at once.
 _CHUNK = 65_536
+_ROW = "_fdl_row"
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -124,6 +125,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
 
 def keep_representatives(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """The document with the smallest doc_id of every group of near-duplicates, with all its columns."""
-    groups = near_duplicates(documents, shingle_words, max_distance)
-    return documents.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """The document with the smallest doc_id of every group of near-duplicates, with all its columns.
+
+    Ids may be null or repeat: every group keeps exactly one row, one without an id only if no other has any.
+    """
+    # The row numbers are stored, since they could differ the next time that the documents are read.
+    rows = materialize(documents.withColumn(_ROW, F.monotonically_increasing_id()), "numbered_documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", _ROW)
+    groups = near_duplicates(rows.select(key.alias("doc_id"), "text"), shingle_words, max_distance)
+    first = groups.where(f"doc_id.{_ROW} = component_id.{_ROW}").select(f"doc_id.{_ROW}")
+    return rows.join(first, _ROW, "left_semi").drop(_ROW)

@@ -102,6 +102,14 @@ def test_near_duplicates_equal_brute_force(spark, distance):
         assert (got[i + 1].fingerprint, got[i + 1].component_id) == (f"{p:016x}", root[i] + 1)
 
 
+def test_every_group_keeps_one_row_whatever_its_ids(spark):
+    a, b, c, d = (" ".join(distinct_words(seed, 80)) for seed in range(4))
+    rows = [(None, a), (None, b), (None, b), (5, b), (5, c), (5, c), (7, c), (7, d), (None, None), (None, None)]
+    kept = simhash.keep_representatives(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(str, kept.collect())) == sorted(map(str, spark.createDataFrame(
+        [(None, a), (5, b), (5, c), (7, d), (None, None)], "doc_id bigint, text string").collect()))
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     roots = {r.node: r.root for r in connected_components(links).collect()}
