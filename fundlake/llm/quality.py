@@ -56,6 +56,8 @@ def features(text: bytes) -> np.ndarray:
 class Model(NamedTuple):
     weights: np.ndarray
     thresholds: np.ndarray
+    #: False without any rating. Such a model can't tell good from poor, so every document is kept.
+    fitted: bool = True
 
     def position(self, found: np.ndarray) -> float:
         return float(self.weights[found].sum()) / max(1.0, len(found)) ** LENGTH_POWER
@@ -112,7 +114,7 @@ def train(documents: DataFrame, ratings: DataFrame, n_grades: int, max_documents
     """Fit on up to ``max_documents`` rated documents.
 
     ``ratings`` holds (doc_id, grade), grades counting from 0 up. Rows with a null or
-    unknown grade are left out. Without any rating every grade is equally likely.
+    unknown grade are left out. Without any rating every grade is equally likely, and all documents are kept.
     """
     text_batches(documents.sparkSession)
     rated = (ratings.where(F.col("grade").between(0, n_grades - 1)).select("doc_id", F.col("grade").cast("int"))
@@ -120,7 +122,8 @@ def train(documents: DataFrame, ratings: DataFrame, n_grades: int, max_documents
     rows = (documents.select("doc_id", "text").join(rated, "doc_id").select("grade", "text")
             .mapInArrow(_featurize, "grade int, found binary").collect())
     if not rows:
-        return Model(np.zeros(1 << FEATURE_BITS, np.float32), np.log(np.arange(1, n_grades) / np.arange(n_grades - 1, 0, -1)))
+        return Model(np.zeros(1 << FEATURE_BITS, np.float32), np.log(np.arange(1, n_grades) / np.arange(n_grades - 1, 0, -1)),
+                     fitted=False)
     return fit([np.frombuffer(r.found, "<i4") for r in rows], np.array([r.grade for r in rows]), n_grades)
 
 
@@ -144,18 +147,22 @@ def score(documents: DataFrame, model: Model) -> tuple[DataFrame, Column]:
     return docs.mapInArrow(partial(_score, model=model), docs.schema), F.col(_SCORES)
 
 
+def _keep(above: Column, model: Model, keep_probability: float) -> Column:
+    return F.element_at(above, -1) >= keep_probability if model.fitted else F.lit(True)
+
+
 def quality_scores(documents: DataFrame, model: Model, keep_probability: float = KEEP_PROBABILITY) -> DataFrame:
     """(doc_id, expected_grade, top_probability, keep), one row per document."""
     docs, above = score(documents.select("doc_id", "text"), model)
     expected = F.aggregate(above, F.lit(0.0), lambda total, p: total + p)
     return docs.select("doc_id", expected.alias("expected_grade"), F.element_at(above, -1).alias("top_probability"),
-                       (F.element_at(above, -1) >= keep_probability).alias("keep"))
+                       _keep(above, model, keep_probability).alias("keep"))
 
 
 def keep_good(documents: DataFrame, model: Model, keep_probability: float = KEEP_PROBABILITY) -> DataFrame:
     """The documents that probably reach the top grade, with all their columns."""
     docs, above = score(documents, model)
-    return docs.where(F.element_at(above, -1) >= keep_probability).select(*[F.col(f"`{c}`") for c in documents.columns])
+    return docs.where(_keep(above, model, keep_probability)).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 
 def grade_labels(labels: DataFrame) -> DataFrame:

@@ -162,6 +162,14 @@ def test_quality_on_held_out_texts(spark):
     assert quality.quality_scores(documents(spark, ODD), untrained).count() == len(ODD)
 
 
+def test_without_ratings_all_documents_are_kept(spark):
+    docs = documents(spark, [prose(1, 50), *ODD])
+    labels = spark.createDataFrame([(1, None, 0), (2, 1, None)], "doc_id bigint, quality int, toxic int")
+    for rated in (labels, labels.limit(0)):
+        model = quality.train(docs, quality.grade_labels(rated), n_grades=3)
+        assert quality.quality_scores(docs, model).where("keep").count() == quality.keep_good(docs, model).count() == 6
+
+
 def test_counts_follow_edits():
     with open(RANKS, "rb") as file:
         counter = token_counts.Counter(file.read())
