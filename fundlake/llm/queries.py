@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundlake.llm import (decontamination, html_text, line_dedup, nearest, passages, quality, sentence_pieces, simhash,
-                          url_filter)
+from fundlake.llm import (decontamination, html_text, lexical_search, line_dedup, nearest, passages, quality, sentence_pieces,
+                          sharding, simhash, url_filter, whitening)
 from fundlake.llm.texts import read_table, tokenizer_file
 
 
@@ -75,3 +75,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's visible text, laid out."""
     return html_text.extract_text(read_table(spark, data_dir, "pages"))
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
+    """Every document's place in contiguous shards of nearly equal bytes. A null text counts as empty."""
+    text = F.coalesce("text", F.lit(""))
+    sized = read_table(spark, data_dir, "documents").select("doc_id", sharding.text_size("text").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(sized, n_shards).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit every benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four main axes, with variance 1 in each, and how well that holds."""
+    table = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("x"))
+    found = whitening.whiten(nearest.integer_vectors(table, "x").select("id", F.col("x").cast("array<bigint>")), components=4)
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return (found.rows.select("id", whitening.deviation(F.col("x"), found.fitted, found.sums).alias("deviation"), F.posexplode("whitened"))
+            .select(F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), F.lit(found.fitted).cast("bigint").alias("n"),
+                    "deviation", F.col("col").alias("whitened"), F.get(explained, F.col("pos")).alias("explained"),
+                    F.lit(found.identity_error).alias("identity_error")))
