@@ -53,6 +53,11 @@ def year_fraction(start: Column | str, end: Column | str) -> Column:
     return F.datediff(_col(end), _col(start)) / F.lit(365.25)
 
 
+def fiscal_year(c: Column | str) -> Column:
+    """The financial year from April to March, named by the year it ends in."""
+    return F.year(F.add_months(_col(c), 9))
+
+
 def date_parts_columns(c: Column | str) -> dict[str, Column]:
     """Calendar parts of a date: week starts Monday (0) and Saturday/Sunday are weekend."""
     d = _col(c)

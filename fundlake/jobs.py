@@ -16,8 +16,8 @@ from fundlake.operators import timeseries
 from fundlake.operators.relational import pivot_series, top_k, top_k_ranked
 from fundlake.operators.timeseries import nearest_observation, rebase, series_endpoints
 
-from fundlake.plans import (cleaning, comparison, distribution, investors, metrics, quality, reports, scorecard,
-                            warehouse)
+from fundlake.plans import (backtest, cleaning, comparison, distribution, investors, metrics, quality, recommendations,
+                            reports, scorecard, warehouse)
 from fundlake.plans.exports import EXPORT_DIGITS, RETURN_DIGITS, SCORE_DIGITS
 from fundlake.session import materialize, new_run_dir
 from fundlake.sources import feed
@@ -119,6 +119,13 @@ class FundData:
     def returns(self) -> DataFrame:
         return self._get("returns", lambda: metrics.daily_returns(self.nav))
 
+    def with_nav(self, nav: DataFrame) -> FundData:
+        """The same funds and benchmarks with another NAV history."""
+        other = FundData(self.spark, "", self.fill_missing, self.reuse)
+        other.landed = self.landed
+        other._cache = {"cleaned": self.cleaned, "funds": self.funds, "nav": nav}
+        return other
+
     def materialize_statistics(self) -> None:
         """Cut the lineage of the per-fund statistics (one row per fund) by materialising them.
 
@@ -274,6 +281,12 @@ def top_scorecard_funds(spark: SparkSession, data_dir: str, k: int = 15) -> Data
     return scorecard.top_scorecard_funds(FundData(spark, data_dir).scorecard, k)
 
 
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How funds grew in the year after each year end, by the grade they would have had then."""
+    fd = FundData(spark, data_dir, reuse=True)
+    return backtest.scorecard_backtest(fd.nav, fd.bench, fd.funds)
+
+
 def performance_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.performance_highlights(FundData(spark, data_dir).scorecard)
 
@@ -440,6 +453,33 @@ def sip_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return investors.sip_returns(fd.clean("investor_transactions"), materialize(fd.nav, "clean_nav_history"))
 
 
+def _positions(fd: FundData) -> DataFrame:
+    return investors.investor_positions(fd.clean("investor_transactions"), fd.nav)
+
+
+def realised_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised gains of every investor by fund and financial year, oldest units sold first."""
+    fd = FundData(spark, data_dir, reuse=True)
+    return investors.realised_gains(fd.clean("investor_transactions"), fd.nav)
+
+
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every investor's portfolio could lose in a day, judged by its funds' past year."""
+    fd = FundData(spark, data_dir, reuse=True)
+    return investors.value_at_risk(_positions(fd), fd.returns)
+
+
+def investor_stock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every investor's money sits in each stock, through all their funds."""
+    fd = FundData(spark, data_dir, reuse=True)
+    return investors.stock_exposure(_positions(fd), fd.clean("portfolio_holdings"))
+
+
+def recommend_funds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five further funds for every investor, by what investors with the same funds have bought."""
+    return recommendations.recommend_funds(FundData(spark, data_dir).clean("investor_transactions"))
+
+
 def holdings_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight that every pair of funds holds in common stocks."""
     return reports.holdings_overlap(FundData(spark, data_dir).clean("portfolio_holdings"))
@@ -619,13 +659,24 @@ def stream_nav_feed(spark: SparkSession, data_dir: str, store: str | None = None
     return run_nav_feed_stream(spark, source, store or new_run_dir(spark, "nav_stream"), file_pattern=files)
 
 
-def update_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean NAV history with each fund's latest download merged in, written as a table."""
-    fd = FundData(spark, data_dir)
+def _updated_history(fd: FundData) -> DataFrame:
     latest = feed.refresh_nav_by_fund(fd.landed.nav_feed).join(fd.funds.select("amfi_code"), "amfi_code", "left_semi")
     return materialize(feed.merge_history(fd.nav, latest), "nav_history_updated")
 
 
+def update_nav_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean NAV history with each fund's latest download merged in, written as a table."""
+    return _updated_history(FundData(spark, data_dir))
+
+
+def refresh_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run after a feed download: write the updated NAV history and the new scorecard, and show which grades moved."""
+    before = FundData(spark, data_dir, reuse=True)
+    history = _updated_history(before)
+    card = _export(before.with_nav(history).scorecard, "fund_scorecard", special={"composite_score": SCORE_DIGITS})
+    return scorecard.grade_changes(before.scorecard, card, history)
+
+
 # --- industry trends -----------------------------------------------------------------
 
 def aum_market_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Largest table that is sent whole to every executor.
+BROADCAST_BYTES = 128 << 20
+
+
+def broadcast_if_small(stored: DataFrame, row_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
+    """``stored`` marked for a broadcast join if its counted rows fit into ``limit``; else the join shuffles."""
+    return F.broadcast(stored) if stored.count() * row_bytes <= limit else stored
+
+
 def first_rows_by_key(df: DataFrame, keys: Sequence[str], order: str = "ingest_seq") -> DataFrame:
     """The ``order`` values of the first row of each key (lowest ``order`` wins).
 

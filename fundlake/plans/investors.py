@@ -1,4 +1,4 @@
-"""What investors hold and earn: positions and money-weighted growth.
+"""What investors hold, earn and risk: positions, growth, realised gains, stocks behind their funds, and value at risk.
 
 A transaction is priced at its fund's nearest NAV date. Prices are looked up once per fund
 and day, and transactions join them on both, so a fund that holds a large share of all
@@ -7,18 +7,28 @@ transactions is spread over its days.
 
 from __future__ import annotations
 
+from math import ceil
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from fundlake.functions.dates import year_fraction
-from fundlake.operators.timeseries import nearest_values, series_endpoints
+from fundlake.functions.dates import fiscal_year, year_fraction, years_back
+from fundlake.operators.relational import broadcast_if_small
+from fundlake.operators.timeseries import nearest_values, running, series_endpoints
+from fundlake.session import materialize
 
 #: Shortest time that the first instalment must have been held for a yearly growth, in years.
 MIN_YEARS = 0.1
 _MAX_STEPS = 200
+#: Units held for more than so many months give a long-term gain.
+LONG_TERM_MONTHS = 12
+#: One day in so many is as bad as the value at risk, or worse.
+RISK_ONE_IN = 20
 
 
 def priced(tx: DataFrame, nav: DataFrame) -> DataFrame:
@@ -93,3 +103,92 @@ def sip_returns(tx: DataFrame, nav: DataFrame) -> DataFrame:
         (F.sum("units") * F.first("last_nav")).alias("value"), F.collect_list(F.struct("years", "amount")).alias("paid"))
     growth = _growth(F.col("paid.years"), F.col("paid.amount"), F.col("value"))
     return held.select("investor_id", "amfi_code", "instalments", "invested", "value", F.nanvl(growth, F.lit(None)).alias("annual_growth"))
+
+
+def realised_gains(tx: DataFrame, nav: DataFrame) -> DataFrame:
+    """Gains of units sold, per investor, fund and financial year (April to March, named by its end).
+
+    Sales take the oldest units first, and purchases of a day come before its sales. Units sold
+    beyond those held are ``unmatched`` and leave later purchases alone.
+
+    Bought units are laid end to end in order of purchase. With H the units held after a day, all
+    sales so far took the first (bought - H) of them. H is the running net amount, less its lowest
+    point below zero. So each day's purchases and each day's sales are stretches of one line, and
+    every piece between two ends belongs to one purchase and one sale. All of it is windows over an
+    investor's days in a fund, whose number the calendar bounds.
+    """
+    sold = F.col("transaction_type") == "REDEMPTION"
+    days = (priced(tx, nav).groupBy("investor_id", "amfi_code", "date").agg(
+        F.sum(F.when(sold, 0.0).otherwise(F.col("units"))).alias("bought"), F.sum(F.when(sold, F.col("units")).otherwise(0.0)).alias("sold"),
+        F.first("nearest_nav").alias("nav")))
+    by_date = Window.partitionBy("investor_id", "amfi_code").orderBy("date")
+    days = days.withColumn("all_bought", F.sum("bought").over(running(by_date))).withColumn("net", F.sum(F.col("bought") - F.col("sold")).over(running(by_date)))
+    taken = F.col("all_bought") - F.col("net") + F.least(F.lit(0.0), F.min("net").over(running(by_date)))
+    # The running maximum keeps rounding from putting a sale before an earlier one.
+    days = days.withColumn("taken", taken).withColumn("taken", F.max("taken").over(running(by_date)))
+    days = days.withColumn("matched", F.col("taken") - F.lag("taken", 1, 0.0).over(by_date))
+
+    trade, none = F.struct("date", "nav"), F.lit(None).cast("struct<date:date,nav:double>")
+    bought_to = (F.col("all_bought"), F.when(F.col("bought") > 0, trade), none, F.lit(0.0))
+    sold_to = (F.col("taken"), none, F.when(F.col("sold") > 0, trade), (F.col("sold") - F.col("matched")) * F.col("nav"))
+    ends = days.select("investor_id", "amfi_code", F.inline(F.array(*[
+        F.struct(at.alias("at"), purchase.alias("purchase"), sale.alias("sale"), unmatched.alias("unmatched"))
+        for at, purchase, sale, unmatched in (bought_to, sold_to)])))
+    along = Window.partitionBy("investor_id", "amfi_code").orderBy("at", F.coalesce("purchase.date", "sale.date"), F.col("sale").isNotNull())
+    ahead = along.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    pieces = (ends.where("purchase is not null or sale is not null").select(
+        "investor_id", "amfi_code", F.when(F.col("sale").isNotNull(), F.col("unmatched")).otherwise(0.0).alias("unmatched"),
+        (F.col("at") - F.lag("at", 1, 0.0).over(along)).alias("units"),
+        F.first("purchase", ignorenulls=True).over(ahead).alias("purchase"), F.first("sale", ignorenulls=True).over(ahead).alias("sale"))
+        .where("sale is not null"))
+    proceeds, cost = (F.when(F.col("purchase").isNull(), 0.0).otherwise(F.col("units") * F.col(f"{side}.nav")) for side in ("sale", "purchase"))
+    late = F.col("sale.date") > F.add_months("purchase.date", LONG_TERM_MONTHS)
+    return pieces.groupBy("investor_id", "amfi_code", fiscal_year("sale.date").alias("fiscal_year")).agg(
+        F.sum(proceeds).alias("proceeds"), F.sum(cost).alias("cost"), F.sum(proceeds - cost).alias("gain"),
+        F.sum(F.when(late, proceeds - cost).otherwise(0.0)).alias("long_term_gain"), F.sum("unmatched").alias("unmatched"))
+
+
+def _with_total(positions: DataFrame) -> DataFrame:
+    """Positions of some value beside the investor's total. From here on an investor's rows lie together."""
+    held = positions.where("value > 0").select("investor_id", "amfi_code", "value")
+    return held.withColumn("total", F.sum("value").over(Window.partitionBy("investor_id")))
+
+
+def stock_exposure(positions: DataFrame, holdings: DataFrame) -> DataFrame:
+    """How much of every investor's money sits in each stock, through all their funds.
+
+    A fund's stocks are those of its latest portfolio. The total that shares refer to takes in funds without any.
+    """
+    latest = holdings.groupBy("amfi_code").agg(F.max("portfolio_date").alias("portfolio_date"))
+    weights = materialize(holdings.join(latest, ["amfi_code", "portfolio_date"]).where("weight_pct is not null")
+                          .groupBy("amfi_code", "stock_symbol").agg(F.sum("weight_pct").alias("weight")), "fund_weights")
+    part = F.col("value") * F.col("weight") / 100
+    return (_with_total(positions).join(broadcast_if_small(weights, row_bytes=64), "amfi_code").groupBy("investor_id", "stock_symbol")
+            .agg(F.count("*").alias("funds"), F.sum(part).alias("exposure"), F.first("total").alias("total"))
+            .select("investor_id", "stock_symbol", "funds", "exposure", (F.col("exposure") / F.col("total") * 100).alias("share_pct")))
+
+
+def value_at_risk(positions: DataFrame, returns: DataFrame) -> DataFrame:
+    """What every investor's portfolio would have lost on the worst days of the past year.
+
+    ``value_at_risk`` is the loss of the day that one in ``RISK_ONE_IN`` days reaches, ``expected_shortfall`` the mean of
+    the days up to it. A fund without a return on a day counts as unchanged.
+
+    Each fund's year is one vector, and an investor's results are the sum of their funds' vectors times the values held.
+    """
+    latest = returns.agg(F.max("date").alias("latest"))
+    year = returns.crossJoin(F.broadcast(latest)).where(F.col("date") > years_back("latest", 1))  # one row
+    days = [r.date for r in year.select("date").distinct().orderBy("date").collect()]  # a year has 366 at most
+    on_day = F.map_from_entries(F.collect_list(F.struct("date", F.coalesce("daily_return", F.lit(0.0)))))
+    profile = F.transform(F.array(*map(F.lit, days)).cast("array<date>"), lambda day: F.coalesce(F.try_element_at("on_day", day), F.lit(0.0)))
+    # Funds that ended earlier have no day in this year and would drop out of the join.
+    funds = returns.select("amfi_code").distinct().join(year.groupBy("amfi_code").agg(on_day.alias("on_day")), "amfi_code", "left")
+    profiles = materialize(funds.select("amfi_code", array_to_vector(profile).alias("profile")), "fund_years")
+    worst = ceil(len(days) / RISK_ONE_IN)
+    results = (_with_total(positions).join(broadcast_if_small(profiles, row_bytes=8 * len(days) + 64), "amfi_code").groupBy("investor_id")
+               .agg(F.first("total").alias("portfolio_value"), Summarizer.sum(F.col("profile"), F.col("value")).alias("results"))
+               .select("investor_id", "portfolio_value", F.slice(F.sort_array(vector_to_array("results")), 1, worst).alias("lowest")))
+    return results.select(
+        "investor_id", "portfolio_value", (-F.element_at("lowest", -1)).alias("value_at_risk"),
+        (-F.aggregate("lowest", F.lit(0.0), lambda total, x: total + x) / worst).alias("expected_shortfall"),
+        (-F.element_at("lowest", 1)).alias("worst_loss"))

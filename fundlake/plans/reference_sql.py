@@ -923,6 +923,96 @@ SQL["run_warehouse_reports"] = "\nUNION ALL\n".join(
         "fund_house_comparison"], 1))
 
 
+_NAV = "nav AS (SELECT amfi_code, date, nav FROM nav_first WHERE rn = 1 AND nav > 0)"
+
+CTE_MERGED_SCORECARD = CTE_SCORECARD.replace(_NAV, "history" + _NAV.removeprefix("nav") + "," + CTE_FEED + """,
+fed AS (SELECT amfi_code, nav_date AS date, nav FROM series
+        WHERE nav_date IS NOT NULL AND nav > 0 AND amfi_code IN (SELECT amfi_code FROM funds)),
+merged AS (SELECT amfi_code, date, nav, 'feed' AS source FROM fed
+           UNION ALL SELECT amfi_code, date, nav, 'history' FROM history ANTI JOIN fed USING (amfi_code, date)),
+nav AS (SELECT amfi_code, date, nav FROM merged)""")
+
+SQL["update_nav_history"] = _with(CTE_MERGED_SCORECARD, "SELECT * FROM merged")
+
+SQL["refresh_scorecard"] = _with(CTE_MERGED_SCORECARD, f"""
+SELECT amfi_code, last_nav_date, coalesce(feed_days, 0) AS feed_days, b.composite_score AS score_before,
+       a.composite_score AS score_after, b.grade AS grade_before, a.grade AS grade_after
+FROM scorecard a JOIN ({SQL["fund_scorecard"]}) b USING (amfi_code) LEFT JOIN (
+  SELECT amfi_code, max(date) AS last_nav_date, count(*) FILTER (WHERE source = 'feed') AS feed_days
+  FROM merged GROUP BY amfi_code) USING (amfi_code)""")
+
+
+def _graded_in(year: int) -> str:
+    known = CTE_SCORECARD.replace(_NAV, "all_" + _NAV + f""",
+nav AS (SELECT * FROM all_nav WHERE date <= DATE '{year}-12-31')""").replace(
+        "FROM funds f LEFT JOIN cagr", "FROM (SELECT * FROM funds SEMI JOIN nav USING (amfi_code)) f LEFT JOIN cagr")
+    return _with(known, f"""
+SELECT DATE '{year}-12-31' AS as_of, grade, count(*) AS funds, count(next_nav) AS followed, avg(next_nav / end_nav - 1) AS mean_return,
+       median(next_nav / end_nav - 1) AS median_return
+FROM scorecard JOIN ends USING (amfi_code) LEFT JOIN (
+  SELECT amfi_code, arg_max(nav, date) AS next_nav FROM all_nav WHERE year(date) = {year + 1} GROUP BY amfi_code) USING (amfi_code)
+WHERE (SELECT max(date) FROM all_nav) >= DATE '{year + 1}-12-31' GROUP BY grade""")
+
+
+SQL["scorecard_backtest"] = "\nUNION ALL\n".join(f"SELECT * FROM ({_graded_in(year)})" for year in range(2016, 2025))
+
+SQL["realised_gains"] = _with(CTE_NAV + "," + CTE_TX.removeprefix(CTE_FUNDS + ",") + f""",
+moved AS (SELECT *, transaction_date AS date, transaction_type = 'REDEMPTION' AS sold FROM tx WHERE investor_id IS NOT NULL),
+days AS (
+  SELECT investor_id, amfi_code, date, any_value(near_nav) AS nav, sum(CASE WHEN sold THEN 0 ELSE amount_inr / near_nav END) AS b,
+         sum(CASE WHEN sold THEN amount_inr / near_nav ELSE 0 END) AS s
+  FROM moved JOIN {_nearest_nav("moved")} USING (amfi_code, date) GROUP BY investor_id, amfi_code, date),
+run AS (SELECT *, sum(b) OVER w AS b_end, sum(b - s) OVER w AS net FROM days
+        WINDOW w AS (PARTITION BY investor_id, amfi_code ORDER BY date)),
+taken AS (SELECT *, b_end - net + least(0, min(net) OVER w) AS s_end FROM run
+          WINDOW w AS (PARTITION BY investor_id, amfi_code ORDER BY date)),
+spans AS (SELECT *, b_end - b AS b_start, coalesce(lag(s_end) OVER w, 0) AS s_start FROM taken
+          WINDOW w AS (PARTITION BY investor_id, amfi_code ORDER BY date)),
+cuts AS (
+  SELECT s.investor_id, s.amfi_code, s.date, sum(u * s.nav) AS proceeds, sum(u * b.nav) AS cost,
+         sum(CASE WHEN s.date > b.date + INTERVAL 12 MONTH THEN u * (s.nav - b.nav) ELSE 0 END) AS late
+  FROM spans s JOIN spans b USING (investor_id, amfi_code),
+       LATERAL (SELECT greatest(least(s.s_end, b.b_end) - greatest(s.s_start, b.b_start), 0) AS u)
+  WHERE s.s > 0 AND b.b > 0 GROUP BY s.investor_id, s.amfi_code, s.date)""", """
+SELECT investor_id, amfi_code, CAST(year(date) + CASE WHEN month(date) > 3 THEN 1 ELSE 0 END AS INTEGER) AS fiscal_year,
+       coalesce(sum(proceeds), 0) AS proceeds, coalesce(sum(cost), 0) AS cost, coalesce(sum(proceeds - cost), 0) AS gain,
+       coalesce(sum(late), 0) AS long_term_gain, sum((s - s_end + s_start) * nav) AS unmatched
+FROM spans LEFT JOIN cuts USING (investor_id, amfi_code, date) WHERE s > 0 GROUP BY ALL""")
+
+SQL["portfolio_value_at_risk"] = f"""
+WITH positions AS (SELECT * FROM ({SQL["investor_positions"]}) WHERE value > 0),
+returns AS ({SQL["daily_returns"]}),
+days AS (SELECT DISTINCT date FROM returns WHERE date > (SELECT max(date) - INTERVAL 1 YEAR FROM returns)),
+results AS (
+  SELECT investor_id, date, sum(value) AS total, sum(value * coalesce(daily_return, 0)) AS result
+  FROM positions CROSS JOIN days LEFT JOIN returns USING (amfi_code, date) GROUP BY investor_id, date),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY investor_id ORDER BY result) AS place,
+                  ceil((SELECT count(*) FROM days) / 20) AS k FROM results)
+SELECT investor_id, any_value(total) AS portfolio_value, -max(result) AS value_at_risk, -avg(result) AS expected_shortfall,
+       -min(result) AS worst_loss FROM ranked WHERE place <= k GROUP BY investor_id"""
+
+SQL["investor_stock_exposure"] = f"""
+WITH positions AS (SELECT *, sum(value) OVER (PARTITION BY investor_id) AS total FROM ({SQL["investor_positions"]}) WHERE value > 0),
+held AS ({SQL["clean_holdings"]}),
+weights AS (SELECT amfi_code, stock_symbol, sum(weight_pct) AS weight FROM held
+            WHERE portfolio_date = (SELECT max(portfolio_date) FROM held h WHERE h.amfi_code = held.amfi_code)
+            GROUP BY amfi_code, stock_symbol HAVING count(weight_pct) > 0)
+SELECT investor_id, stock_symbol, count(*) AS funds, sum(value * weight / 100) AS exposure,
+       sum(value * weight / 100) / any_value(total) * 100 AS share_pct
+FROM positions JOIN weights USING (amfi_code) GROUP BY investor_id, stock_symbol"""
+
+SQL["recommend_funds"] = _with(CTE_TX + """,
+has AS (SELECT DISTINCT investor_id, amfi_code FROM tx WHERE investor_id IS NOT NULL AND transaction_type <> 'REDEMPTION'),
+owners AS (SELECT amfi_code, count(*) AS n FROM has GROUP BY amfi_code),
+alike AS (SELECT a.amfi_code, b.amfi_code AS other, count(*) / sqrt(any_value(x.n) * any_value(y.n)) AS similarity
+          FROM has a JOIN has b ON a.investor_id = b.investor_id AND a.amfi_code <> b.amfi_code
+          JOIN owners x ON x.amfi_code = a.amfi_code JOIN owners y ON y.amfi_code = b.amfi_code GROUP BY a.amfi_code, b.amfi_code),
+scored AS (SELECT investor_id, other AS amfi_code, round(sum(similarity), 9) AS score FROM has JOIN alike USING (amfi_code)
+           WHERE (investor_id, other) NOT IN (SELECT (investor_id, amfi_code) FROM has) GROUP BY investor_id, other)""", """
+SELECT investor_id, CAST(row_number() OVER (PARTITION BY investor_id ORDER BY score DESC, amfi_code) AS INTEGER) AS rank, amfi_code, score
+FROM scored WHERE score > 0 QUALIFY rank <= 5""")
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)

@@ -42,30 +42,34 @@ def composite_score(ranks: list[Column], weights=tuple(w for _, w in SCORE_WEIGH
 
 
 def fund_scorecard(funds: DataFrame, cagr: DataFrame, sharpe: DataFrame, alpha: DataFrame,
-                   drawdown: DataFrame) -> DataFrame:
+                   drawdown: DataFrame, cohort: Column | None = None) -> DataFrame:
     """Grade every fund from five percentile ranks after median imputation.
 
     Every fund of the master stays (left joins). NULL metrics are replaced by the
     exact median of that metric's non-NULL values; percentile rank = average rank
-    among ties / fund count; the score is the weighted sum times 100.
+    among ties / fund count; the score is the weighted sum times 100. Funds are only
+    compared with those of the same ``cohort`` (by default, all are one).
     """
     base = (funds.select("amfi_code", "scheme_name", "fund_house", "category", "sub_category",
                          "expense_ratio_pct")
             .join(cagr.select("amfi_code", "cagr_3y"), "amfi_code", "left")
             .join(sharpe.select("amfi_code", "sharpe_ratio"), "amfi_code", "left")
             .join(alpha.select("amfi_code", "alpha"), "amfi_code", "left")
-            .join(drawdown.select("amfi_code", "max_drawdown"), "amfi_code", "left"))
+            .join(drawdown.select("amfi_code", "max_drawdown"), "amfi_code", "left")
+            .withColumn("_cohort", F.lit(0) if cohort is None else cohort))
     # One row per fund; read several times below, so cut its lineage once.
     base = materialize(base, "scorecard_base")
     metrics = [m for m, _ in SCORE_WEIGHTS]
-    long = base.select("amfi_code", *metrics).unpivot("amfi_code", metrics, "metric", "value")
-    medians = exact_median(long, "value", ["metric"], out="_median")
-    filled = (long.join(F.broadcast(medians), "metric", "left")
+    long = base.select("amfi_code", "_cohort", *metrics).unpivot(["amfi_code", "_cohort"], metrics, "metric", "value")
+    medians = exact_median(long, "value", ["_cohort", "metric"], out="_median")
+    filled = (long.join(F.broadcast(medians), ["_cohort", "metric"], "left")
               .withColumn("value", F.coalesce(F.col("value"), F.col("_median"))).drop("_median"))
-    filled = materialize(filled, "scorecard_filled")
-    ranked = grouped_average_rank(filled, "metric", "value", "_rank", DESCENDING_METRICS)
-    n_funds = base.agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    ranked = ranked.crossJoin(F.broadcast(n_funds)).withColumn("_pct", F.col("_rank") / F.col("_n"))
+    falling = F.col("metric").isin(*DESCENDING_METRICS)
+    filled = materialize(filled.withColumns({"_group": F.struct("_cohort", "metric"), "_signed": F.when(falling, -F.col("value")).otherwise(
+        F.col("value"))}), "scorecard_filled")
+    ranked = grouped_average_rank(filled, "_group", "_signed", "_rank")
+    n_funds = base.groupBy("_cohort").agg(F.count(F.lit(1)).cast("double").alias("_n"))  # one row per cohort
+    ranked = ranked.join(F.broadcast(n_funds), "_cohort").withColumn("_pct", F.col("_rank") / F.col("_n"))
     wide = ranked.groupBy("amfi_code").pivot("metric", metrics).agg(
         F.first("value").alias("v"), F.first("_pct").alias("p"))
     score = composite_score([F.col(f"{m}_p") for m, _ in SCORE_WEIGHTS])
@@ -78,6 +82,16 @@ def fund_scorecard(funds: DataFrame, cagr: DataFrame, sharpe: DataFrame, alpha:
     return out.withColumn("grade", grade("composite_score")).select(*SCORECARD_COLUMNS)
 
 
+def grade_changes(before: DataFrame, after: DataFrame, history: DataFrame) -> DataFrame:
+    """Each fund's score and grade in two scorecards, with the latest date and the feed's days in the merged ``history``."""
+    seen = history.groupBy("amfi_code").agg(F.max("date").alias("last_nav_date"), F.count_if(F.col("source") == "feed").alias("feed_days"))
+    old, new = (card.select("amfi_code", F.col("composite_score").alias(f"score_{when}"), F.col("grade").alias(f"grade_{when}"))
+                for card, when in ((before, "before"), (after, "after")))
+    return (old.join(new, "amfi_code").join(seen, "amfi_code", "left")
+            .select("amfi_code", "last_nav_date", F.coalesce("feed_days", F.lit(0)).alias("feed_days"),
+                    "score_before", "score_after", "grade_before", "grade_after"))
+
+
 def top_scorecard_funds(scorecard: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` best scores with grades, rank_no 1..k (NULL scores last)."""
     return top_k_ranked(scorecard, "composite_score", k).select(
