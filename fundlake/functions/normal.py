@@ -1,4 +1,4 @@
-"""Standard normal inverse CDF as a Spark column expression.
+"""Standard normal inverse CDF in built-in Spark functions.
 
 Wichura, M. J. (1988). Algorithm AS 241: The Percentage Points of the Normal
 Distribution. Applied Statistics 37(3), 477-484. The rational approximations
@@ -8,7 +8,7 @@ evaluated with Horner's rule entirely inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # PPND16 coefficients, highest power first (central region |p - 0.5| <= 0.425).
@@ -41,16 +41,19 @@ def _horner(coefficients, x: Column) -> Column:
     return acc
 
 
-def normal_inverse_cdf(p: Column | str) -> Column:
-    """Quantile of the standard normal distribution at probability ``p`` (0 < p < 1)."""
-    p = F.col(p) if isinstance(p, str) else p
-    q = p - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _horner(_CENTRAL_NUM, r_central) / _horner(_CENTRAL_DEN, r_central)
-    tail_p = F.when(q <= 0, p).otherwise(F.lit(1.0) - p)
-    r = F.sqrt(-F.log(tail_p))
-    near = _horner(_NEAR_NUM, r - F.lit(1.6)) / _horner(_NEAR_DEN, r - F.lit(1.6))
-    far = _horner(_FAR_NUM, r - F.lit(5.0)) / _horner(_FAR_DEN, r - F.lit(5.0))
-    tail = F.when(r <= 5.0, near).otherwise(far)
-    signed_tail = F.when(q < 0, -tail).otherwise(tail)
-    return F.when(F.abs(q) <= 0.425, central).otherwise(signed_tail)
+def with_normal_quantile(df: DataFrame, p: Column, out: str) -> DataFrame:
+    """``df`` plus ``out``, the quantile of the standard normal distribution at probability ``p`` (0 < p < 1).
+
+    The polynomials use their argument many times. It is a column of its own, so that the
+    generated code holds it once and stays small enough to be compiled.
+    """
+    df = df.withColumn("_nq_p", p).withColumn("_nq_q", F.col("_nq_p") - F.lit(0.5))
+    q = F.col("_nq_q")
+    tail_p = F.when(q <= 0, F.col("_nq_p")).otherwise(F.lit(1.0) - F.col("_nq_p"))
+    df = df.withColumns({"_nq_r": F.sqrt(-F.log(tail_p)), "_nq_c": F.lit(0.180625) - q * q})
+    df = df.withColumns({"_nq_near": F.col("_nq_r") - F.lit(1.6), "_nq_far": F.col("_nq_r") - F.lit(5.0)})
+    parts = [_horner(num, F.col(x)) / _horner(den, F.col(x)) for num, den, x in (
+        (_CENTRAL_NUM, _CENTRAL_DEN, "_nq_c"), (_NEAR_NUM, _NEAR_DEN, "_nq_near"), (_FAR_NUM, _FAR_DEN, "_nq_far"))]
+    tail = F.when(F.col("_nq_r") <= 5.0, parts[1]).otherwise(parts[2]) * F.signum(q)
+    return (df.withColumn(out, F.when(F.abs(q) <= 0.425, q * parts[0]).otherwise(tail))
+            .drop("_nq_p", "_nq_q", "_nq_r", "_nq_c", "_nq_near", "_nq_far"))

@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.functions.normal import normal_inverse_cdf
+from fundlake.functions.normal import with_normal_quantile
 from fundlake.operators.order_stats import exact_quantiles, global_positions, spread_hash
 from fundlake.session import materialize
 
@@ -128,8 +128,8 @@ def return_qq(x: DataFrame) -> DataFrame:
     m = (F.when(F.col("rank_no") == F.col("n"), last_pos)
          .when(F.col("rank_no") == 1, F.lit(1.0) - last_pos)
          .otherwise((F.col("rank_no") - F.lit(0.3175)) / (nn + F.lit(0.365))))
-    pairs = ranked.crossJoin(F.broadcast(n)).select(
-        "rank_no", normal_inverse_cdf(m).alias("theoretical_quantile"), F.col("x").alias("ordered_return"))
+    pairs = with_normal_quantile(ranked.crossJoin(F.broadcast(n)), m, "theoretical_quantile").select(
+        "rank_no", "theoretical_quantile", F.col("x").alias("ordered_return"))
     fit = pairs.agg(F.regr_slope("ordered_return", "theoretical_quantile").alias("fit_slope"),
                     F.regr_intercept("ordered_return", "theoretical_quantile").alias("fit_intercept"))
     return pairs.crossJoin(F.broadcast(fit)).select(

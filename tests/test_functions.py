@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundlake.functions.dates import date_parts_columns, parse_iso_date, to_month
 from fundlake.functions.labels import coerce_domain, format_metric, grade, map_enum, perf_category
-from fundlake.functions.normal import normal_inverse_cdf
+from fundlake.functions.normal import with_normal_quantile
 from fundlake.functions.numeric import round_half_even
 from fundlake.functions.text import strip_text
 
@@ -69,9 +69,9 @@ def test_format_metric(spark):
                                        ("Sharpe -0.05", "Alpha -5.12%")]
 
 
-def test_normal_inverse_cdf_matches_reference_implementation(spark):
+def test_normal_quantile_matches_reference_implementation(spark):
     ps = [1e-12, 1e-6, 0.001, 0.02, 0.2, 0.5, 0.7, 0.975, 0.999999, 1 - 1e-10]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
-    got = [r[0] for r in df.select(normal_inverse_cdf("p")).collect()]
+    got = [r[0] for r in with_normal_quantile(df, F.col("p"), "z").select("z").collect()]
     for p, g in zip(ps, got):
         assert math.isclose(g, statistics.NormalDist().inv_cdf(p), rel_tol=1e-12, abs_tol=1e-12)
