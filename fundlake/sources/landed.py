@@ -10,7 +10,8 @@ Parquet scan.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,16 +184,34 @@ def to_number(c, integer: bool = False):
     return F.when(as_double == F.floor(as_double), as_double.cast("long"))
 
 
+def _csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The text fields of a headered CSV file or folder.
+
+    Spark splits a file among tasks only if each line is a row. A line with an odd number of quotes opens or
+    closes a field that spans lines, and only files with such lines are read whole, by one task each.
+    """
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    files = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.bool_or(quotes % 2 == 1).alias("spans")).collect()
+    reader = partial(spark.read.csv, header=True, inferSchema=False, escape='"')
+    kinds = {r.spans for r in files}
+    if len(kinds) < 2:
+        return reader(path, multiLine=True in kinds)
+    parts = [reader([unquote(r.file) for r in files if r.spans == spans], multiLine=spans).select("*", F.col("_metadata").alias("_metadata"))
+             for spans in (False, True)]
+    return parts[0].unionByName(parts[1])
+
+
 def read_raw_csv(spark: SparkSession, path: str, name: str, number_rows: bool = False) -> DataFrame:
     """Read a landed headered CSV for table ``name`` with its declared schema.
 
     Every field is read as text; the missing-value tokens become NULL; numeric
     columns are parsed leniently (junk -> NULL). Quoted fields may hold commas, doubled
-    quotes and line breaks, so a file is read by one task; land large tables as many files.
+    quotes and line breaks.
     When the files carry no ``ingest_seq`` column, one is derived from the landing order (file,
     then row) for tables that declare it, and with ``number_rows`` for all.
     """
-    raw = spark.read.options(header=True, inferSchema=False, multiLine=True, escape='"').csv(path)
+    raw = _csv_rows(spark, path)
     missing = [c for c, _ in RAW_SCHEMAS[name] if c not in raw.columns and c != "ingest_seq"]
     if missing:
         raise MissingColumnError(f"table {name!r} lacks required columns {missing}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.labels import format_metric, truncate_label
 from fundlake.plans import comparison, investors, reports
 from fundlake.sources import feed
-from fundlake.sources.landed import CLEANED_DATASETS, Landed, import_csv_datasets, to_number
+from fundlake.sources.landed import CLEANED_DATASETS, Landed, import_csv_datasets, read_raw_csv, to_number
 from fundlake import jobs
 
 
@@ -65,6 +65,27 @@ def test_csv_rows_are_numbered_by_file_and_position(spark, scratch):
     assert [r.net_inflow_crore for r in rows] == [float(i) for i in range(1, 500)]
 
 
+def test_csv_files_are_split_unless_a_field_spans_lines(spark, scratch):
+    import os
+    folder = f"{scratch}/category inflows.csv"
+    os.makedirs(folder)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for name, rows in (("a", [f'2024-01,"Gilt ""{i}""",{i}' for i in range(1, 400)]), ("b", ['2024-01,"two', 'lines, ""one"" row",400', "2024-01,x,401"])):
+            with open(f"{folder}/{name}.csv", "w") as file:
+                file.write("\n".join(["month,category,net_inflow_crore", *rows]))
+            table = read_raw_csv(spark, folder, "category_inflows")
+            assert spark.read.csv(folder).rdd.getNumPartitions() > 3
+            found = table.orderBy("ingest_seq").collect()
+            assert [r.net_inflow_crore for r in found] == [float(i) for i in range(1, 400 if name == "a" else 402)]
+            assert found[6].category == 'Gilt "7"'
+        assert found[399].category == 'two\nlines, "one" row'
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_stream_reads_a_folder_of_files(spark, data_root, scratch):
     source = f"{data_root}/sf0.001"
     spark.read.parquet(f"{source}/nav_feed.parquet").repartition(3).write.parquet(f"{scratch}/nav_feed.parquet")
