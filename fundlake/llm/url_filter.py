@@ -21,6 +21,8 @@ ALIKE_ERRORS = 2.0
 #: Labelled pages that the overall share counts as, in smoothing.
 PRIOR_PAGES = 5.0
 BLOCK_SHARE = 0.8
+#: Parts that a host's pages are dealt to, so that a busy host doesn't meet in one task.
+HOST_PARTS = 16
 
 Rule = tuple[str, str]  # ("allow" or "block", "host/path")
 
@@ -55,13 +57,20 @@ def _template(segments: Column, varying: Column) -> Column:
         s.rlike("[0-9]") | F.coalesce(F.array_contains(varying, i), F.lit(False)), "*").otherwise(s)), "/")
 
 
+def _join_dealt(urls: DataFrame, facts: DataFrame, *keys: str) -> DataFrame:
+    """Left join of ``facts``, one row per ``keys``, with each key's pages spread over ``HOST_PARTS`` parts."""
+    part = F.pmod(F.xxhash64("page_id", "path"), F.lit(HOST_PARTS)).cast("int")
+    copies = facts.withColumn("_fdl_part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    return urls.withColumn("_fdl_part", part).join(copies, [*keys, "_fdl_part"], "left").drop("_fdl_part")
+
+
 def path_templates(urls: DataFrame) -> DataFrame:
-    """``urls`` (with host and path) plus ``template``."""
+    """``urls`` (with page_id, host and path) plus ``template``."""
     segments = urls.select("host", F.posexplode(F.split("path", "/")).alias("at", "segment"))
     varying = (segments.groupBy("host", "at").agg(F.approx_count_distinct("segment").alias("values"), F.count("*").alias("n"))
                .where((F.col("values") >= VARIABLE_VALUES) & (F.col("values") >= VARIABLE_SHARE * F.col("n")))
                .groupBy("host").agg(F.collect_set("at").alias("varying")))
-    return urls.join(varying, "host", "left").withColumn(
+    return _join_dealt(urls, varying, "host").withColumn(
         "template", _template(F.split("path", "/"), F.col("varying"))).drop("varying")
 
 
@@ -98,7 +107,7 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], labels: DataFrame | Non
         labelled = urls.join(rated, "page_id", "left").withColumn("unwanted", F.coalesce(unwanted, "rated"))
     else:
         labelled = urls.withColumn("unwanted", unwanted)
-    judged = urls.join(template_shares(labelled), ["host", "template"], "left")
+    judged = _join_dealt(urls, template_shares(labelled), "host", "template")
     return judged.select("page_id", "host", "path", "rule", F.coalesce(
         "said", F.when(F.col("unwanted_share") >= BLOCK_SHARE, "block"), F.lit("allow")).alias("verdict"),
         "template", "unwanted_share")
