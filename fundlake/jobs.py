@@ -575,8 +575,12 @@ class Warehouse:
         return warehouse.check_foreign_keys(self.stored)
 
 
-def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    wh = Warehouse(spark, data_dir)
+def load_warehouse(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Load and check a new warehouse; return its row counts.
+
+    ``store`` is the warehouse's lasting location, a new folder, which ``plans.warehouse.open_warehouse`` opens later.
+    """
+    wh = Warehouse(spark, data_dir, store)
     checks = wh.location + "/_checks"
     wh.reconcile().write.mode("errorifexists").parquet(checks + "/reconcile_counts")
     wh.constraints().write.mode("errorifexists").parquet(checks + "/check_constraints")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fundlake.functions.dates import date_parts_columns, month_start
 from fundlake.operators.order_stats import add_surrogate_key
 from fundlake.plans import reports
+from fundlake.sources.landed import table_exists
 
 
 @dataclass(frozen=True)
@@ -149,9 +150,16 @@ def write_warehouse(spark: SparkSession, clean: dict[str, DataFrame], location:
         stored[name] = spark.read.parquet(path)
     if not stored:
         raise ValueError("no warehouse table could be loaded")
-    dim_date = build_dim_date(stored)
-    dim_date.write.mode("errorifexists").parquet(f"{location}/dim_date")
-    stored["dim_date"] = spark.read.parquet(f"{location}/dim_date")
+    build_dim_date(stored).write.mode("errorifexists").parquet(f"{location}/dim_date")
+    return open_warehouse(spark, location)
+
+
+def open_warehouse(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """The tables of a loaded warehouse, each registered as a view, so that ``spark.sql`` can query them."""
+    names = [*(spec.name for spec in TABLE_SPECS), "dim_date"]
+    stored = {name: spark.read.parquet(f"{location}/{name}") for name in names if table_exists(spark, f"{location}/{name}")}
+    if "dim_date" not in stored:  # the last table that a load writes
+        raise ValueError(f"no completely loaded warehouse at {location}")
     for name, df in stored.items():
         df.createOrReplaceTempView(name)
     return stored

@@ -137,3 +137,20 @@ def test_warehouse_ids_are_dense_and_stable(spark, data_root, scratch):
     assert "_landing_pos" not in tx.columns
     assert {r.status for r in wh.reconcile().collect()} == {"PASS"}
     assert {r.violations for r in wh.constraints().where("constraint_name = 'pk'").collect()} == {0}
+
+
+def test_a_loaded_warehouse_can_be_queried_later(spark, data_root, scratch, capsys):
+    from fundlake.__main__ import main
+    from fundlake.plans.warehouse import open_warehouse
+
+    place, out = os.path.join(scratch, "wh"), os.path.join(scratch, "out")
+    main(["load_warehouse", os.path.join(data_root, "sf0.001"), "--store", place])
+    for view in ("dim_fund", "fact_nav"):
+        spark.catalog.dropTempView(view)
+    main(["sql", place, "--query", "SELECT count(*) AS n FROM fact_nav JOIN dim_fund USING (amfi_code)", "--out", out])
+    assert spark.read.parquet(out).first().n == open_warehouse(spark, place)["fact_nav"].count() > 0
+    for wrong in (["sql", place], ["fund_scorecard", place, "--store", place], ["DataFrame", place], ["no_such_job", place]):
+        with pytest.raises(SystemExit):
+            main(wrong)
+    with pytest.raises(ValueError, match="no completely loaded warehouse"):
+        open_warehouse(spark, os.path.join(scratch, "nothing"))
