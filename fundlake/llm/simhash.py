@@ -92,8 +92,9 @@ def _ball(kept: list[int], radius: int) -> Column:
 def near_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """All pairs (a, b), a < b, of distinct fingerprints that differ in at most ``max_distance`` bits."""
     balls = [_ball(kept, max_distance // 2) for kept in _views(max_distance)]
-    # Each row becomes over a hundred, so small partitions must not be merged before that.
-    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    # Each row becomes over a hundred, so small partitions must not be merged before that. Spark would
+    # leave out a second shuffle by fingerprint, so rows are dealt in turn.
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession))
     variants = spread.select("fingerprint", F.explode(F.concat(*balls)).alias("variant"))
     # Nearly all values are emitted by one fingerprint only and are dropped where they were shuffled to.
     same = Window.partitionBy("variant")
