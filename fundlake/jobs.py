@@ -16,8 +16,8 @@ from fundlake.operators import timeseries
 from fundlake.operators.relational import pivot_series, top_k, top_k_ranked
 from fundlake.operators.timeseries import nearest_observation, rebase, series_endpoints
 
-from fundlake.plans import (backtest, cleaning, comparison, distribution, investors, metrics, quality, recommendations,
-                            reports, scorecard, warehouse)
+from fundlake.plans import (backtest, cleaning, comparison, distribution, fund_history, investors, metrics, quality,
+                            recommendations, reports, scorecard, warehouse)
 from fundlake.plans.exports import EXPORT_DIGITS, RETURN_DIGITS, SCORE_DIGITS
 from fundlake.session import materialize, new_run_dir
 from fundlake.sources import feed
@@ -328,6 +328,22 @@ def rolling_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.rolling_returns(materialize(fd.nav, "clean_nav_history"), fd.funds)
 
 
+def drawdown_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deep fall of a fund, and how long it took to recover."""
+    return fund_history.drawdown_episodes(FundData(spark, data_dir).nav)
+
+
+def market_capture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the market's gains and losses each fund took part in."""
+    fd = FundData(spark, data_dir)
+    return fund_history.market_capture(fd.nav, fd.bench, fd.funds)
+
+
+def nav_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slips, jumps, gaps and standstills in the clean NAV history."""
+    return fund_history.nav_anomalies(materialize(FundData(spark, data_dir).nav, "clean_nav_history"))
+
+
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of daily returns between every pair of funds."""
     return comparison.return_correlations(materialize(FundData(spark, data_dir).returns, "daily_returns"))
@@ -485,6 +501,11 @@ def holdings_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.holdings_overlap(FundData(spark, data_dir).clean("portfolio_holdings"))
 
 
+def portfolio_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each fund bought and sold between its portfolio dates."""
+    return fund_history.portfolio_changes(materialize(FundData(spark, data_dir).clean("portfolio_holdings"), "clean_holdings"))
+
+
 def distinct_investors_by_fund(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.distinct_investors_by_fund(FundData(spark, data_dir).clean("investor_transactions"))
 

@@ -1013,6 +1013,40 @@ SELECT investor_id, CAST(row_number() OVER (PARTITION BY investor_id ORDER BY sc
 FROM scored WHERE score > 0 QUALIFY rank <= 5""")
 
 
+SQL["drawdown_episodes"] = _with(CTE_NAV, """
+SELECT p.amfi_code, p.date AS peak_date, t.date AS trough_date, r.date AS recovery_date, t.nav / p.nav - 1 AS depth,
+       date_diff('day', p.date, t.date) AS days_to_trough, date_diff('day', t.date, r.date) AS days_to_recover
+FROM (SELECT *, max(nav) OVER (PARTITION BY amfi_code ORDER BY date) AS top FROM nav) p
+LEFT JOIN LATERAL (SELECT min(date) AS date FROM nav n WHERE n.amfi_code = p.amfi_code AND n.date > p.date AND n.nav >= p.nav) r ON true
+JOIN LATERAL (SELECT min(nav) AS nav, arg_min(date, (nav, date)) AS date FROM nav n
+              WHERE n.amfi_code = p.amfi_code AND n.date > p.date AND (r.date IS NULL OR n.date < r.date)) t ON true
+WHERE p.nav = p.top AND t.nav / p.nav - 1 <= -0.05""")
+
+SQL["market_capture"] = _with(CTE_NAV + ",\n" + CTE_BENCH + """,
+levels AS (SELECT amfi_code AS k, date, nav AS v FROM nav
+           UNION ALL SELECT -1, date, close_value FROM bench WHERE index_name = 'NIFTY100' AND close_value > 0),
+ends AS (SELECT k, date_trunc('month', date) AS m, arg_max(v, date) AS v FROM levels GROUP BY ALL),
+grown AS (SELECT b.k, b.m, b.v / a.v AS g FROM ends a JOIN ends b ON a.k = b.k AND b.m = a.m + INTERVAL 1 MONTH),
+paired AS (SELECT f.k, f.g, i.g AS market FROM grown f JOIN grown i ON i.m = f.m AND i.k = -1 WHERE f.k <> -1)""", """
+SELECT amfi_code, scheme_name, count(*) FILTER (WHERE market > 1) AS up_months, count(*) FILTER (WHERE market < 1) AS down_months,
+       (exp(avg(ln(g)) FILTER (WHERE market > 1)) - 1) / (exp(avg(ln(market)) FILTER (WHERE market > 1)) - 1) * 100 AS up_capture_pct,
+       (exp(avg(ln(g)) FILTER (WHERE market < 1)) - 1) / (exp(avg(ln(market)) FILTER (WHERE market < 1)) - 1) * 100 AS down_capture_pct
+FROM paired JOIN funds ON amfi_code = k GROUP BY amfi_code, scheme_name""")
+
+SQL["portfolio_changes"] = f"""
+WITH held AS (SELECT amfi_code, portfolio_date AS d, stock_symbol AS s, sum(weight_pct) AS w FROM ({SQL["clean_holdings"]})
+              WHERE weight_pct IS NOT NULL GROUP BY ALL),
+dates AS (SELECT amfi_code, d, lag(d) OVER (PARTITION BY amfi_code ORDER BY d) AS p FROM (SELECT DISTINCT amfi_code, d FROM held)),
+stocks AS (SELECT DISTINCT dates.*, s FROM dates JOIN held USING (amfi_code) WHERE p IS NOT NULL AND held.d IN (dates.d, dates.p)),
+sides AS (SELECT x.amfi_code, x.p, x.d, x.s, coalesce(b.w, 0) AS b, coalesce(a.w, 0) AS a FROM stocks x
+          LEFT JOIN held b ON b.amfi_code = x.amfi_code AND b.d = x.p AND b.s = x.s
+          LEFT JOIN held a ON a.amfi_code = x.amfi_code AND a.d = x.d AND a.s = x.s)
+SELECT amfi_code, p AS previous_date, d AS portfolio_date, s AS stock_symbol,
+       CASE WHEN round(a - b, 6) = 0 THEN 'kept' WHEN b = 0 THEN 'new' WHEN a = 0 THEN 'sold' WHEN a > b THEN 'raised' ELSE 'cut' END AS change,
+       b AS weight_before, a AS weight_after
+FROM sides"""
+
+
 def load_all() -> dict[str, str]:
     """All reference queries by job name."""
     return dict(SQL)
