@@ -22,9 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.llm.texts import column_bytes, text_batches
+from fundlake.operators.relational import BROADCAST_BYTES
 
 #: Rated documents that the fit uses at most; those with the smallest hashed ids are taken.
 FIT_DOCUMENTS = 20_000
+#: Memory for one id and grade in a broadcast table.
+RATING_BYTES = 64
 #: A feature of fewer rated documents gets no weight.
 FEATURE_DOCUMENTS = 5
 FEATURE_BITS = 18
@@ -111,7 +114,7 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(documents: DataFrame, ratings: DataFrame, n_grades: int, max_documents: int = FIT_DOCUMENTS) -> Model:
-    """Fit on up to ``max_documents`` rated documents.
+    """Fit on up to ``max_documents`` rated documents, also where many documents share a rated id.
 
     ``ratings`` holds (doc_id, grade), grades counting from 0 up. Rows with a null or
     unknown grade are left out. Without any rating every grade is equally likely, and all documents are kept.
@@ -119,8 +122,11 @@ def train(documents: DataFrame, ratings: DataFrame, n_grades: int, max_documents
     text_batches(documents.sparkSession)
     rated = (ratings.where(F.col("grade").between(0, n_grades - 1)).select("doc_id", F.col("grade").cast("int"))
              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_documents))
+    if max_documents * RATING_BYTES <= BROADCAST_BYTES:  # texts stay where they are
+        rated = F.broadcast(rated)
     rows = (documents.select("doc_id", "text").join(rated, "doc_id").select("grade", "text")
-            .mapInArrow(_featurize, "grade int, found binary").collect())
+            .mapInArrow(_featurize, "grade int, found binary")
+            .orderBy(F.xxhash64("found"), "found", "grade").limit(max_documents).collect())
     if not rows:
         return Model(np.zeros(1 << FEATURE_BITS, np.float32), np.log(np.arange(1, n_grades) / np.arange(n_grades - 1, 0, -1)),
                      fitted=False)

@@ -162,6 +162,16 @@ def test_quality_on_held_out_texts(spark):
     assert quality.quality_scores(documents(spark, ODD), untrained).count() == len(ODD)
 
 
+def test_fit_is_bounded_where_documents_share_an_id(spark, monkeypatch):
+    docs = spark.range(500).select(F.lit(7).cast("bigint").alias("doc_id"), F.concat(F.lit("made up text "), "id").alias("text"))
+    ratings = spark.createDataFrame([(7, 1), (7, 0), (8, 1)], "doc_id bigint, grade int")
+    fitted_on = []
+    monkeypatch.setattr(quality, "fit", lambda texts, grades, n_grades: fitted_on.append(len(texts)))
+    for limit in (20, 5000):
+        quality.train(docs, ratings, 2, max_documents=limit)
+    assert fitted_on == [20, 1000]
+
+
 def test_without_ratings_all_documents_are_kept(spark):
     docs = documents(spark, [prose(1, 50), *ODD])
     labels = spark.createDataFrame([(1, None, 0), (2, 1, None)], "doc_id bigint, quality int, toxic int")
