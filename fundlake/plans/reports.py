@@ -8,17 +8,24 @@ of rows whatever the skew of the input.
 
 from __future__ import annotations
 
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlake.functions.dates import month_start
 from fundlake.functions.numeric import round_half_away
-from fundlake.operators.relational import top_k
+from fundlake.operators.relational import spread, top_k
+from fundlake.session import materialize
 
 #: Exact decimal type for report sums and means. A double's shortest decimal form
 #: converts exactly, so rounding a total or a mean never depends on the order in
 #: which partitions were added up.
 EXACT = "decimal(38,10)"
+#: Funds in a block whose holdings are compared with another block's.
+OVERLAP_FUNDS = 1024
 
 
 def exact_sum(c: str, digits: int):
@@ -255,12 +262,41 @@ def investor_cohorts(transactions: DataFrame) -> DataFrame:
         (F.col("inflow") - F.col("outflow")).alias("net_flow"))
 
 
-def holdings_overlap(holdings: DataFrame) -> DataFrame:
-    """Per date and pair of funds with common stocks: their number and the common weight."""
-    weights = (holdings.where("weight_pct is not null").groupBy("portfolio_date", "stock_symbol", "amfi_code")
-               .agg(F.sum("weight_pct").alias("weight")))
-    other = weights.select("portfolio_date", "stock_symbol", F.col("amfi_code").alias("amfi_code_b"),
-                           F.col("weight").alias("weight_b"))
-    return (weights.withColumnRenamed("amfi_code", "amfi_code_a").join(other, ["portfolio_date", "stock_symbol"])
-            .where("amfi_code_a < amfi_code_b").groupBy("portfolio_date", "amfi_code_a", "amfi_code_b")
-            .agg(F.count("*").alias("common_stocks"), F.sum(F.least("weight", "weight_b")).alias("overlap_pct")))
+def _common_weights(funds: pa.Table) -> pa.Table:
+    """Common stocks and weight of the funds of block ``x`` with those of block ``y`` on one date."""
+    x, y = funds.column("x")[0].as_py(), funds.column("y")[0].as_py()
+    code, weight, block = (funds.column(c).to_numpy() for c in ("amfi_code", "weight", "block"))
+    stock = funds.column("stock_symbol").combine_chunks().dictionary_encode().indices.to_numpy()
+    code_a, code_b = np.unique(code[block == x]), np.unique(code[block == y])
+    common, shared = np.zeros((len(code_a), len(code_b)), np.int64), np.zeros((len(code_a), len(code_b)))
+    order = np.argsort(stock, kind="stable")
+    for rows in np.split(order, np.flatnonzero(np.diff(stock[order])) + 1):
+        a, b = rows[block[rows] == x], rows[block[rows] == y]
+        pairs = np.ix_(np.searchsorted(code_a, code[a]), np.searchsorted(code_b, code[b]))
+        common[pairs] += 1
+        shared[pairs] += np.minimum.outer(weight[a], weight[b])
+    i, j = np.nonzero(common)
+    if x == y:  # within one block, every pair comes up twice
+        once = i < j
+        i, j = i[once], j[once]
+    return pa.table({
+        "portfolio_date": pa.repeat(funds.column("portfolio_date")[0], len(i)),
+        "amfi_code_a": np.minimum(code_a[i], code_b[j]), "amfi_code_b": np.maximum(code_a[i], code_b[j]),
+        "common_stocks": common[i, j], "overlap_pct": shared[i, j]})
+
+
+def holdings_overlap(holdings: DataFrame, block_funds: int = OVERLAP_FUNDS) -> DataFrame:
+    """Per date and pair of funds with common stocks: their number and the common weight.
+
+    Funds fall into blocks of about ``block_funds``. Each pair of blocks is one table of sums, so a task holds
+    no more however many funds share a stock.
+    """
+    weights = materialize(holdings.where("weight_pct is not null").groupBy("portfolio_date", "stock_symbol", "amfi_code")
+                          .agg(F.sum("weight_pct").alias("weight")), "stock_weights")
+    n_rows, n_funds = weights.agg(F.count("*"), F.count_distinct("amfi_code")).first()
+    blocks = max(1, ceil(n_funds / block_funds))
+    block = F.pmod(F.xxhash64("amfi_code"), F.lit(blocks)).cast("int")
+    sent = weights.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    sent = sent.withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")}).drop("other")
+    return spread(sent, ["portfolio_date", "x", "y"], n_rows * blocks).groupBy("portfolio_date", "x", "y").applyInArrow(
+        _common_weights, "portfolio_date date, amfi_code_a bigint, amfi_code_b bigint, common_stocks bigint, overlap_pct double")

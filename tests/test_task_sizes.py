@@ -33,3 +33,14 @@ def test_spread_follows_the_rows(spark):
 def test_stock_exposure_is_spread(spark, tx, nav):
     holdings = spark.createDataFrame([(1, "X", 6.0, DAY)], "amfi_code bigint, stock_symbol string, weight_pct double, portfolio_date date")
     assert "REPARTITION_BY_NUM" in plan(investors.stock_exposure(investors.investor_positions(tx, nav), holdings))
+
+
+@pytest.mark.parametrize("block_funds", [2, 1024])
+def test_overlap_equals_every_pair(spark, block_funds):
+    weights = {(f, s): float(f + s) for f in range(9) for s in range(6) if (f * 7 + s) % 3}
+    rows = [(f, f"S{s}", w / 2, DAY) for (f, s), w in weights.items() for _ in range(2)] + [(3, "S9", None, DAY)]
+    holdings = spark.createDataFrame(rows, "amfi_code bigint, stock_symbol string, weight_pct double, portfolio_date date")
+    got = {r[1:3]: r[3:] for r in reports.holdings_overlap(holdings, block_funds).collect()}
+    both = {(a, b): [min(weights[a, s], weights[b, s]) for s in range(6) if (a, s) in weights and (b, s) in weights]
+            for a in range(9) for b in range(a + 1, 9)}
+    assert got == {pair: (len(common), sum(common)) for pair, common in both.items() if common}
