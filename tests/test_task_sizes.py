@@ -44,3 +44,12 @@ def test_overlap_equals_every_pair(spark, block_funds):
     both = {(a, b): [min(weights[a, s], weights[b, s]) for s in range(6) if (a, s) in weights and (b, s) in weights]
             for a in range(9) for b in range(a + 1, 9)}
     assert got == {pair: (len(common), sum(common)) for pair, common in both.items() if common}
+
+
+def test_csv_rows_are_numbered_without_a_shuffle(spark, scratch):
+    for part in range(3):
+        with open(f"{scratch}/part-{part}.csv", "w") as f:
+            f.write("date,index_name,close_value\n" + "".join(f"2020-01-01,I,{part * 100 + n}\n" for n in range(100)))
+    table = read_raw_csv(spark, scratch, "benchmark_indices")
+    assert "rangepartitioning" not in plan(table)
+    assert sorted((r.ingest_seq, r.close_value) for r in table.collect()) == [(n + 1, float(n)) for n in range(300)]
