@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlake.operators.relational import broadcast_if_small
+from fundlake.operators.relational import broadcast_if_small, spread
 from fundlake.operators.timeseries import pct_change, running, series_window
 from fundlake.plans.metrics import REFERENCE_INDEX
 from fundlake.session import materialize
@@ -92,11 +92,12 @@ def nav_anomalies(nav: DataFrame) -> DataFrame:
     * ``stale``: ``STALE_ROWS`` or more successive NAVs that are equal; ``size`` is their number.
 
     The way back from a slip isn't reported again, and of slips on successive days only the first is. A place runs from ``from_date`` to ``to_date``.
+    The rows of ``nav`` are counted, so it should be a stored table.
     """
     by_date, whole = series_window("amfi_code"), Window.partitionBy("amfi_code")
     moved = F.coalesce(F.col("nav") != F.lag("nav").over(by_date), F.lit(True)).cast("int")
     # A fund has one return per day of its history at most, so its exact medians are small work.
-    rows = (pct_change(nav.select("amfi_code", "date", "nav"), "amfi_code", "date", "nav", "r")
+    rows = (pct_change(spread(nav.select("amfi_code", "date", "nav"), ["amfi_code"], nav.count()), "amfi_code", "date", "nav", "r")
             .withColumn("before", F.lag("date").over(by_date)).withColumn("level", F.sum(moved).over(running(by_date)))
             .withColumn("two_days", F.lead("nav").over(by_date) / F.lag("nav").over(by_date) - 1)
             .withColumn("median", F.median("r").over(whole))

@@ -53,3 +53,7 @@ def test_csv_rows_are_numbered_without_a_shuffle(spark, scratch):
     table = read_raw_csv(spark, scratch, "benchmark_indices")
     assert "rangepartitioning" not in plan(table)
     assert sorted((r.ingest_seq, r.close_value) for r in table.collect()) == [(n + 1, float(n)) for n in range(300)]
+
+
+def test_nav_anomalies_are_spread(nav):
+    assert "REPARTITION_BY_NUM" in plan(fund_history.nav_anomalies(nav))
