@@ -18,13 +18,15 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
     """One row per column: table size, repeated rows, NULLs per column and in total.
 
     Repeated rows are copies beyond the first among rows equal in every column
-    (NULL equal to NULL), found by grouping on all columns; the partial
-    aggregate collapses a heavily repeated row before the shuffle.
+    (NULL equal to NULL). They are found by two 64-bit hashes of the whole row, so wide rows
+    aren't held or shuffled; the partial aggregate collapses a heavily repeated row before the shuffle.
     """
     cols = df.columns
     nulls = df.agg(F.count(F.lit(1)).alias("_rows"),
                    *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(cols)])
-    dups = (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    # Hashes pass over NULLs, so which columns are NULL is hashed too.
+    row = [F.concat(*[F.col(c).isNull().cast("string") for c in cols]), *cols]
+    dups = (df.groupBy(F.xxhash64(*row), F.xxhash64(F.lit(1), *row)).agg(F.count(F.lit(1)).alias("_c"))
             .agg(F.coalesce(F.sum(F.col("_c") - 1), F.lit(0)).cast("bigint").alias("_dups")))
     total = None
     for i in range(len(cols)):

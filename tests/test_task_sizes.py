@@ -57,3 +57,10 @@ def test_csv_rows_are_numbered_without_a_shuffle(spark, scratch):
 
 def test_nav_anomalies_are_spread(nav):
     assert "REPARTITION_BY_NUM" in plan(fund_history.nav_anomalies(nav))
+
+
+def test_profile_groups_by_hashes(spark):
+    rows = [("a", None), (None, "a"), ("a", None), (None, None), ("a", "b"), ("b", "a")]
+    profile = profile_table("t", spark.createDataFrame(rows, "x string, y string"))
+    assert {r.duplicate_rows for r in profile.collect()} == {1}
+    assert "HashAggregate(keys=[x" not in plan(profile)
