@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundlake.operators.relational import spread
+
 
 def series_window(key: str | Sequence[str], date: str = "date"):
     keys = [key] if isinstance(key, str) else list(key)
@@ -96,12 +98,14 @@ def nearest_values(df: DataFrame, wanted: DataFrame, key: str, date: str = "date
     """Each distinct (key, date) of ``wanted`` with the series' row nearest that date.
 
     Adds the columns ``nearest_<date>`` and ``nearest_<value>``. Ties take the earlier date and
-    there is no distance limit. Keys without a series and NULL dates are absent.
+    there is no distance limit. Keys without a series and NULL dates are absent. The rows of
+    ``df`` are counted, so it should be a stored table.
     """
     seen = F.struct(F.col(date).alias("at"), F.col(value).alias("value"))
     both = df.select(key, date, seen.alias("_ts_seen"), F.lit(False).alias("_ts_asked")).unionByName(
         wanted.select(key, date).where(F.col(date).isNotNull()).distinct().withColumns(
             {"_ts_seen": F.lit(None).cast("struct<at:date,value:double>"), "_ts_asked": F.lit(True)}))
+    both = spread(both, [key], 2 * df.count())
     # Range frames take in rows of the same date; each direction is a running window over its own sort.
     def last_seen(order: Column) -> Column:
         w = Window.partitionBy(key).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -64,3 +64,8 @@ def test_profile_groups_by_hashes(spark):
     profile = profile_table("t", spark.createDataFrame(rows, "x string, y string"))
     assert {r.duplicate_rows for r in profile.collect()} == {1}
     assert "HashAggregate(keys=[x" not in plan(profile)
+
+
+def test_rolling_returns_are_spread(spark, nav):
+    funds = spark.createDataFrame([(1, "one")], "amfi_code bigint, scheme_name string")
+    assert "REPARTITION_BY_NUM" in plan(comparison.rolling_returns(nav, funds))
