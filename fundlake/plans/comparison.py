@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -13,8 +14,10 @@ from fundlake.functions.dates import year_fraction, years_back
 from fundlake.operators.timeseries import nearest_values
 from fundlake.plans.metrics import MIN_CAGR_YEARS, MIN_OBSERVATIONS
 
-#: Funds in a block; each pair of blocks is one task's work.
-BLOCK_FUNDS = 256
+#: Funds in a block at most, and the least number of blocks. Each pair of blocks is one task's work, and every series is sent once per block.
+BLOCK_FUNDS, BLOCKS = 6000, 8
+#: Funds of either block that are compared at a time.
+TILE_FUNDS = 256
 
 
 def rolling_returns(nav: DataFrame, funds: DataFrame, years: int = 3) -> DataFrame:
@@ -69,39 +72,51 @@ def correlate(a: list[dict], b: list[dict], min_days: int) -> tuple[np.ndarray,
     return n, found
 
 
-def _block_pair(funds: pa.Table, min_days: int) -> pa.Table:
-    """Correlations of the funds of block ``x`` with those of block ``y``, given their packed series."""
-    rows = []
-    for row, series in zip(funds.drop(["series"]).to_pylist(), funds.column("series")):
-        days = series.values
-        rows.append({**row, "days": days.field("day").to_numpy(), "returns": days.field("daily_return").to_numpy()})
-    a, b = [r for r in rows if r["block"] == r["x"]], [r for r in rows if r["block"] == r["y"]]
-    code_a, code_b = (np.array([r["amfi_code"] for r in side], np.int64) for side in (a, b))
-    n, found = correlate(a, b, min_days) if a and b else (np.zeros((0, 0)), np.zeros((0, 0)))
-    i, j = np.nonzero(n >= min_days)
-    if rows[0]["x"] == rows[0]["y"]:  # within one block, every pair comes up twice
-        once = code_a[i] < code_b[j]
-        i, j = i[once], j[once]
-    return pa.table({
-        "amfi_code_a": np.minimum(code_a[i], code_b[j]), "amfi_code_b": np.maximum(code_a[i], code_b[j]),
-        "common_days": n[i, j].astype(np.int64), "correlation": pa.array(found[i, j], pa.float64(), from_pandas=True)})
+def _block_pair(batches: Iterator[pa.RecordBatch], min_days: int) -> Iterator[pa.RecordBatch]:
+    """Correlations of the funds of block ``x`` with those of block ``y``, given their series."""
+    sides: dict[int, list[dict]] = {}
+    for batch in batches:
+        x, y = batch.column("x")[0].as_py(), batch.column("y")[0].as_py()
+        for code, block, days, returns in zip(*(batch.column(c) for c in ("amfi_code", "block", "days", "returns"))):
+            sides.setdefault(block.as_py(), []).append(
+                {"amfi_code": code.as_py(), "days": days.values.to_numpy(), "returns": returns.values.to_numpy()})
+    a, b = ([side[i:i + TILE_FUNDS] for i in range(0, len(side), TILE_FUNDS)] for side in (sides.get(x, []), sides.get(y, [])))
+    for p, one in enumerate(a):
+        for q, two in enumerate(b):
+            if x == y and q < p:
+                continue
+            code_a, code_b = (np.array([r["amfi_code"] for r in side], np.int64) for side in (one, two))
+            n, found = correlate(one, two, min_days)
+            i, j = np.nonzero(n >= min_days)
+            if x == y and p == q:  # within one tile, every pair comes up twice
+                once = code_a[i] < code_b[j]
+                i, j = i[once], j[once]
+            yield pa.RecordBatch.from_pydict({
+                "amfi_code_a": np.minimum(code_a[i], code_b[j]), "amfi_code_b": np.maximum(code_a[i], code_b[j]),
+                "common_days": n[i, j].astype(np.int64), "correlation": pa.array(found[i, j], pa.float64(), from_pandas=True)})
 
 
 def return_correlations(returns: DataFrame, min_days: int = MIN_OBSERVATIONS, block_funds: int = BLOCK_FUNDS) -> DataFrame:
     """Correlation of daily returns for every pair of funds with at least ``min_days`` common dates.
 
-    Each fund's series is packed into one row. Funds fall into blocks of about ``block_funds``, and
-    each pair of blocks is solved by matrix products, instead of joining all funds on every date.
+    Each fund's series is packed into one row. Funds fall into blocks of at most about ``block_funds``, and
+    each pair of blocks is solved by matrix products, instead of joining all funds on every date. Up to
+    ``BLOCKS * block_funds`` funds, what is shuffled grows with the number of funds, not with that of their pairs.
     """
     series = (returns.where("daily_return is not null").groupBy("amfi_code")
-              .agg(F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))).alias("series")))
+              .agg(F.sort_array(F.collect_list(F.struct(F.unix_date("date").alias("day"), "daily_return"))).alias("series"))
+              .select("amfi_code", F.col("series.day").alias("days"), F.col("series.daily_return").alias("returns")))
     n_funds = returns.agg(F.count_distinct("amfi_code")).first()[0]
-    blocks = max(1, ceil(n_funds / block_funds))
+    blocks = max(BLOCKS, ceil(n_funds / block_funds))
     block = F.pmod(F.xxhash64("amfi_code"), F.lit(blocks)).cast("int")
     sent = series.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    sent = sent.select("amfi_code", "block", "series", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+    sent = sent.select("amfi_code", "block", "days", "returns", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"))
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _block_pair(batches, min_days)
+
     return sent.groupBy("x", "y").applyInArrow(
-        lambda funds: _block_pair(funds, min_days), "amfi_code_a bigint, amfi_code_b bigint, common_days bigint, correlation double")
+        solve, "amfi_code_a bigint, amfi_code_b bigint, common_days bigint, correlation double")
 
 
 def performance_reconciliation(performance: DataFrame, cagr: DataFrame, sharpe: DataFrame, sortino: DataFrame,

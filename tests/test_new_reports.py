@@ -131,6 +131,19 @@ def test_correlations_do_not_depend_on_blocks(spark):
         assert abs(got[2, 5].correlation - np.corrcoef(series[2][3:], series[5][:57])[0, 1]) < 1e-12
 
 
+def test_series_are_sent_to_few_blocks(spark, monkeypatch):
+    """Three thousand funds: each series goes to eight pairs of blocks, however the blocks are cut into tiles."""
+    monkeypatch.setattr(comparison, "TILE_FUNDS", 100)
+    day = dt.date(2024, 1, 1)
+    values = np.random.default_rng(2).normal(size=(3000, 3))
+    rows = [(code, day + dt.timedelta(i), float(v)) for code, series in enumerate(values) for i, v in enumerate(series)]
+    found = comparison.return_correlations(spark.createDataFrame(rows, "amfi_code bigint, date date, daily_return double"), 3)
+    assert "sequence(0, 7" in found._jdf.queryExecution().analyzed().toString()
+    got = found.toPandas().set_index(["amfi_code_a", "amfi_code_b"]).correlation
+    assert len(got) == 3000 * 2999 // 2 and got.index.is_unique
+    np.testing.assert_allclose(got[5, 2999], np.corrcoef(values[5], values[2999])[0, 1], atol=1e-12)
+
+
 def test_csv_import_keeps_text_and_order(spark, scratch, data_root):
     source, texts = f"{data_root}/odd", [' a, "b"\nc ', "1d", "N/A", None]
     for name in CLEANED_DATASETS:
