@@ -303,6 +303,16 @@ def test_passages_between_differing_words_are_found_one_by_one(spark):
     assert {texts[r.doc_id - 1][r.first:r.last] for r in rows} == {" ".join(w) for w in (one, two, distinct_words(6, 60))}
 
 
+def test_passages_are_found_where_earlier_documents_have_only_parts_of_them(spark):
+    texts = []
+    for case in range(0, 400, 10):
+        shared = distinct_words(case, 50)
+        parts = [shared[:35], shared[15:], shared, shared]
+        texts += [" ".join(distinct_words(1000 + case + k, 30) + part + distinct_words(2000 + case + k, 30)) for k, part in enumerate(parts)]
+    rows = passages.repeated_passages(documents(spark, texts)).collect()
+    assert sorted((r.doc_id, r.other_id, r.words) for r in rows) == [(k, k - 1, 50) for k in range(4, len(texts) + 1, 4)]
+
+
 def longest_similar_stretch(a: list[str], b: list[str]) -> int:
     """Words of ``a`` from one equal word to another, at least 0.8 of them equal to those at the same places in ``b``."""
     same = [x == y for x, y in zip(a, b)]
