@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -141,6 +142,32 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
             assert rows[i].token_ids == library.encode(text or "") and rows[i].text == (text or "")
 
 
+def test_decoded_ids_equal_the_library():
+    with open(PIECES, "rb") as file:
+        decoder = sentence_pieces.Decoder(file.read())
+    library, draw = decoder.library, random.Random(3)
+    size = library.get_piece_size()
+    # made-up ids: any pieces, bytes that form no character (3 to 258) and control pieces (1 and 2)
+    made_up = [[draw.randrange(low, high) for _ in range(draw.randint(0, 6))]
+               for low, high in ((259, size), (0, 1), (3, 259), (0, 300), (0, size)) for _ in range(300)]
+    single = [[i] for i in range(size)] + [[300, i] for i in range(size)]
+    for ids in (made_up, single, *([row] for row in made_up)):
+        assert decoder.decode(pa.array(ids, pa.list_(pa.int32()))).to_pylist() == library.decode(ids)
+    for outside in (-1, size):
+        with pytest.raises(IndexError):
+            decoder.decode(pa.array([[300, outside]], pa.list_(pa.int32())))
+
+
+def test_ordinary_texts_are_decoded_from_the_table_of_pieces():
+    with open(PIECES, "rb") as file:
+        decoder = sentence_pieces.Decoder(file.read())
+    texts = ["", "one", "  two  spaces\n", "é🙂 ñandú", "漢字", prose(1, 300)]
+    ids = pa.array(decoder.library.encode(texts), pa.list_(pa.int32()))
+    decoder.library = None  # it takes far longer, since it handles every id by itself
+    assert decoder.decode(ids).to_pylist() == texts
+    assert decoder.decode(ids[2:5]).to_pylist() == texts[2:5] and decoder.decode(ids[:0]).to_pylist() == []
+
+
 def test_transfer_matrices_combine_in_any_order():
     draw = random.Random(5)
     a, b, c = ({((0, draw.randint(0, 3)), (0, draw.randint(0, 3))): -float(draw.randint(1, 9)) for _ in range(9)} for _ in "abc")
